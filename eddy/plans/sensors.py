@@ -54,7 +54,8 @@ def _vc_sum():
     return F.sum(F.col("vc").cast("long"))
 
 
-_ARRIVAL_RANK = F.struct("arrival_ts", "reading_id")
+def _arrival_rank():
+    return F.struct("arrival_ts", "reading_id")
 
 
 # --- event-time windows -----------------------------------------------------
@@ -67,7 +68,7 @@ def sensor_tumbling_sum(spark: SparkSession, root: str, size_s: int = 5) -> Data
         aggs={
             "readings": F.count(F.lit(1)),
             "vc_sum": _vc_sum(),
-            "first_ts": F.min_by("ts", _ARRIVAL_RANK),
+            "first_ts": F.min_by("ts", _arrival_rank()),
         },
     )
 
@@ -110,8 +111,8 @@ def sensor_window_first_last(spark: SparkSession, root: str, size_s: int = 10,
         r, keys=["sensor_id"], time=F.timestamp_seconds("ts"), size_s=size_s, slide_s=slide_s,
         aggs={
             "readings": F.count(F.lit(1)),
-            "first_ts": F.min_by("ts", _ARRIVAL_RANK),
-            "last_ts": F.max_by("ts", _ARRIVAL_RANK),
+            "first_ts": F.min_by("ts", _arrival_rank()),
+            "last_ts": F.max_by("ts", _arrival_rank()),
         },
     )
 

@@ -254,3 +254,15 @@ SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(ws)) AS window_st
        word, count(*) AS count
 FROM b GROUP BY ws, word
 """
+
+
+KEYED_CLICK_FAMILIES_SQL = "WITH " + _KEYED_SQL + """
+SELECT row_key, {'user_id': arg_max(user_id, (arrival_ts, msg_id)),
+                 'product_id': arg_max(product_id, (arrival_ts, msg_id)),
+                 'click_count': arg_max(click_count, (arrival_ts, msg_id))} AS cf
+FROM vk GROUP BY row_key
+"""
+
+CLICK_MESSAGES_SQL = "WITH " + _CLICKS_SQL + """
+SELECT msg_id, user_id, product_id, click_count FROM vc
+"""

@@ -40,15 +40,17 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for durable state, as configured on the session."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared folder for durable state, as configured on the session.
+
+    ``spark.checkpoint.dir`` wins; otherwise the context's checkpoint
+    folder.  If neither is set, a folder below the session's warehouse
+    (where its tables live) becomes the checkpoint folder.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_eddy_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach "
-            "(for example an object-store or HDFS path)"
-        )
     return root.rstrip("/")
 
 
