@@ -1,11 +1,16 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 from eddy.session import build_session
 
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_dir(name: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
     return os.path.join(root, name)
