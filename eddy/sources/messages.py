@@ -67,30 +67,24 @@ def decode_keyed_clicks(messages: DataFrame) -> DataFrame:
     )
 
 
-_NO_NULL = "\u0000"
-
-
 def decode_people(messages: DataFrame) -> DataFrame:
     """``people`` CSV payloads ``user_id,user_name,age``.
 
     Double-quoted fields may hold commas; quotes are removed; no trimming.
-    Valid: exactly three fields, the third empty or a 32-bit integer.
+    Valid: exactly three fields, the third empty or a 32-bit integer.  The
+    CSV parser reads empty fields as null and ignores extra fields, so the
+    field count comes from the commas outside quoted text.
     """
-    schema = "f0 STRING, f1 STRING, f2 STRING, f3 STRING"
-    opts = {"sep": ",", "quote": '"', "nullValue": _NO_NULL, "emptyValue": "",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "mode": "PERMISSIVE"}
-    parsed = F.from_csv(F.col("payload"), schema, opts)
-    age_text = parsed["f2"]
-    valid = (
-        parsed["f0"].isNotNull() & parsed["f1"].isNotNull() & age_text.isNotNull()
-        & parsed["f3"].isNull()
-        & ((age_text == F.lit("")) | int32_or_null(age_text).isNotNull())
-    )
+    parsed = F.from_csv(F.col("payload"), "f0 STRING, f1 STRING, f2 STRING",
+                        {"sep": ",", "quote": '"', "mode": "PERMISSIVE"})
+    unquoted = F.regexp_replace(F.col("payload"), r'"[^"]*"', "")
+    fields = F.size(F.split(unquoted, ",", -1))
+    age_text = F.coalesce(parsed["f2"], F.lit(""))
+    valid = (fields == 3) & ((age_text == F.lit("")) | int32_or_null(age_text).isNotNull())
     return topic(messages, "people").select(
         "msg_id", "arrival_ts", "payload",
-        parsed["f0"].alias("user_id"),
-        parsed["f1"].alias("user_name"),
+        F.coalesce(parsed["f0"], F.lit("")).alias("user_id"),
+        F.coalesce(parsed["f1"], F.lit("")).alias("user_name"),
         F.when(age_text != F.lit(""), int32_or_null(age_text)).alias("age"),
         F.coalesce(valid, F.lit(False)).alias(VALID),
     )

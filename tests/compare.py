@@ -42,12 +42,12 @@ def _norm(v):
         return ("bool", v)
     if isinstance(v, int):
         return ("num", str(decimal.Decimal(v).normalize()))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return ("str", str(v))
 
 
