@@ -17,4 +17,12 @@ Layout:
   report, each taking ``(spark, table_dir)``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python workers receive this package's functions and classes by value, so
+# executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,21 +16,14 @@
 from __future__ import annotations
 
 import pickle
-import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Python workers receive this package's functions by value, so executors need
-# no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules["eddy"])
-
-
 def map_partitions(df: DataFrame, make: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
                    schema: T.StructType | str) -> DataFrame:
     """Apply ``make()`` once per partition and the function it returns to each batch."""

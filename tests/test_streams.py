@@ -78,3 +78,20 @@ def test_jdbc_append_restart_writes_each_message_once(spark, sf001):
     _feed(parts[2:], table_dir)
     final = ingest.clicks_to_jdbc_append(spark, src, url=url, checkpoint=ck)
     assert_same(final, sf001, topics.CLICK_MESSAGES_SQL)
+
+
+def test_profile_state_after_restart_equals_batch_profile(spark, sf001):
+    from eddy.plans import traffic
+
+    work = tempfile.mkdtemp(prefix="eddy-profile-")
+    parts = _split(spark, sf001, "behavior_log", "ingest_ts", work, PARTS)
+    src = os.path.join(work, "src")
+    table_dir = os.path.join(src, "behavior_log.parquet")
+    ck = os.path.join(work, "ck")
+    _feed(parts[:2], table_dir)
+    ingest.profile_state_snapshot(spark, src, checkpoint=ck, max_files_per_trigger=1).count()
+    _feed(parts[2:], table_dir)
+    final = ingest.profile_state_snapshot(spark, src, checkpoint=ck, max_files_per_trigger=1)
+    assert_same(final, sf001, traffic.USER_ACTIVITY_PROFILE_SQL)
+    some = ingest.profile_state_snapshot(spark, src, checkpoint=ck, user_ids=[99000001])
+    assert [r["user_id"] for r in some.collect()] == [99000001]
