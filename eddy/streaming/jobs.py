@@ -238,37 +238,57 @@ def _parse_delay(text: str) -> dt.timedelta:
 
 # --- upsert stores ------------------------------------------------------------------
 
-def upsert_batch(batch: DataFrame, batch_id: int, *, store: str, key: str,
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, *, store: str, key,
                  rank: Sequence[str], values: Sequence[str]) -> None:
-    """Write one micro-batch's last row per key into the store's ``batch_id`` partition."""
-    winners = batch.groupBy(key).agg(
+    """Write one micro-batch's last row per key into the store's ``batch_id`` partition.
+
+    ``key`` is a column name or a list of names; ``rank`` orders rows of a
+    key (the greatest wins), also across batches when the store is read.
+    """
+    keys = _keys(key)
+    winners = batch.groupBy(*keys).agg(
         F.max_by(F.struct(*rank, *values), F.struct(*rank)).alias("_w")
-    ).select(key, *[F.col(f"_w.{c}").alias(c) for c in (*rank, *values)])
+    ).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in (*rank, *values)])
     (winners.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store))
 
 
-def upsert_stream(updates: DataFrame, *, store: str, checkpoint: str, key: str,
+def upsert_stream(updates: DataFrame, *, store: str, checkpoint: str, key,
                   rank: Sequence[str], values: Sequence[str],
-                  available_now: bool = True) -> StreamingQuery:
-    """Upsert a stream into a keyed store; the row latest in ``rank`` order wins."""
+                  available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
+    """Upsert a stream into a keyed store; the row latest in ``rank`` order wins.
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, store=store, key=key, rank=rank, values=values)
+    An empty ``rank`` ranks rows by micro-batch: the latest batch wins, as
+    for the updated rows of a streaming aggregate.
+    """
 
-    w = updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        if rank:
+            upsert_batch(batch, batch_id, store=store, key=key, rank=rank, values=values)
+        else:
+            ranked = batch.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
+            upsert_batch(ranked, batch_id, store=store, key=key, rank=["_batch"], values=values)
+
+    w = (updates.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+         .foreachBatch(each))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()
 
 
-def read_store(spark: SparkSession, store: str, *, key: str, rank: Sequence[str],
+def read_store(spark: SparkSession, store: str, *, key, rank: Sequence[str],
                values: Sequence[str]) -> DataFrame:
     """The store's content: per key, the values of its latest row over all batches."""
+    keys = _keys(key)
+    rank = list(rank) or ["_batch"]
     rows = spark.read.parquet(store)
-    return rows.groupBy(key).agg(
+    return rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(*rank)).alias("_v")
-    ).select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    ).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 # --- JDBC ---------------------------------------------------------------------------

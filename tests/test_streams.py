@@ -95,3 +95,14 @@ def test_profile_state_after_restart_equals_batch_profile(spark, sf001):
     assert_same(final, sf001, traffic.USER_ACTIVITY_PROFILE_SQL)
     some = ingest.profile_state_snapshot(spark, src, checkpoint=ck, user_ids=[99000001])
     assert [r["user_id"] for r in some.collect()] == [99000001]
+
+
+def test_stream_windows_over_several_batches_equal_batch(spark, sf001):
+    from eddy.plans import replays, sensors
+
+    work = tempfile.mkdtemp(prefix="eddy-windows-")
+    parts = _split(spark, sf001, "sensor_readings", "arrival_ts", work, PARTS)
+    src = os.path.join(work, "src")
+    _feed(parts, os.path.join(src, "sensor_readings.parquet"))
+    got = replays.sensor_tumbling_sum_stream(spark, src, max_files_per_trigger=1)
+    assert_same(got, sf001, sensors.SENSOR_TUMBLING_SUM_SQL)
