@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.text import trimmed_comma_tokens
+from eddy.operators.changelog import as_retractions
 from eddy.session import fresh_dir, use_utc
-from eddy.sources.messages import topic
+from eddy.sources.messages import VALID, decode_clicks, topic
 from eddy.streaming import jobs
+from eddy.streaming.counters import running_counts_stream
+from eddy.streaming.profile import use_rocksdb
 from eddy.streaming.windows import interval_join_stream, read_windows, window_updates, \
     windows_to_store
 
@@ -92,3 +95,54 @@ def order_receipt_interval_join_stream(spark: SparkSession, root: str, lower_s:
     return spark.read.schema(
         "log_id BIGINT, tx_id STRING, pay_ts BIGINT, receipt_ts BIGINT, channel STRING"
     ).parquet(target)
+
+
+# --- running counts with keyed state ---------------------------------------------------------
+
+_TOKEN_ORDER = ["arrival_ts", "msg_id", "pos"]
+_COUNTED = "msg_id LONG, pos INT, word STRING, cnt LONG"
+
+
+def _raw_line_tokens(msgs: DataFrame) -> DataFrame:
+    return topic(msgs, "raw_lines").select(
+        "msg_id", "arrival_ts",
+        F.posexplode(trimmed_comma_tokens(F.col("payload"))).alias("pos", "word"),
+    ).withColumn("pos", (F.col("pos") + 1).cast("int"))
+
+
+def _counted_to_files(spark: SparkSession, tokens: DataFrame, name: str, target: str | None,
+                      checkpoint: str | None, retract: bool) -> DataFrame:
+    use_rocksdb(spark)
+    target, checkpoint = _dirs(spark, name, target, checkpoint)
+    counted = running_counts_stream(tokens, key="word", order=_TOKEN_ORDER,
+                                    columns=["msg_id", "pos", "word"], output_schema=_COUNTED)
+    out = as_retractions(counted) if retract else counted
+    jobs.run_available(jobs.file_sink(out, target, checkpoint), TIMEOUT_S)
+    if retract:
+        return spark.read.schema(
+            "msg_id LONG, pos INT, is_add BOOLEAN, word STRING, cnt LONG").parquet(target)
+    return spark.read.schema(_COUNTED).parquet(target)
+
+
+def word_count_retract_changelog_stream(spark: SparkSession, root: str,
+                                        target: str | None = None, checkpoint: str | None = None,
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw-lines word count as a retract changelog, from a keyed-state stream."""
+    use_utc(spark)
+    msgs = jobs.stream_table(spark, root, "topic_messages", max_files_per_trigger)
+    return _counted_to_files(spark, _raw_line_tokens(msgs), "word_count_retract_changelog_stream",
+                             target, checkpoint, retract=True)
+
+
+def union_streams_running_counts_stream(spark: SparkSession, root: str, dropped: str = "p_00001",
+                                        target: str | None = None,
+                                        checkpoint: str | None = None,
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw-line words and clicked products merged into one stream with running counts."""
+    use_utc(spark)
+    msgs = jobs.stream_table(spark, root, "topic_messages", max_files_per_trigger)
+    clicks = decode_clicks(msgs).where(F.col(VALID) & F.col("product_id").isNotNull()).select(
+        "msg_id", "arrival_ts", F.lit(1).alias("pos"), F.col("product_id").alias("word"))
+    merged = _raw_line_tokens(msgs).unionByName(clicks).where(F.col("word") != F.lit(dropped))
+    return _counted_to_files(spark, merged, "union_streams_running_counts_stream", target,
+                             checkpoint, retract=False).select("msg_id", "pos", "word", "cnt")

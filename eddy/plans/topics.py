@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.text import trimmed_comma_tokens
+from eddy.operators.changelog import as_retractions
 from eddy.operators.ordered import add_slice, micros_of, pick_width, row_number_in
 from eddy.operators.windows import time_windows
 from eddy.session import use_utc
@@ -218,17 +219,7 @@ def word_count_retract_changelog(spark: SparkSession, root: str,
     (``is_add`` false), then the new count is added (``is_add`` true).
     """
     counted = _running_word_counts(_raw_tokens(messages(spark, root)), slice_rows)
-    changes = F.filter(
-        F.array(
-            F.when(F.col("cnt") > 1, F.struct(F.lit(False).alias("is_add"),
-                                              (F.col("cnt") - 1).alias("c"))),
-            F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("c")),
-        ),
-        lambda x: x.isNotNull(),
-    )
-    return counted.select("msg_id", "pos", "word", F.explode(changes).alias("_ch")).select(
-        "msg_id", "pos", F.col("_ch.is_add").alias("is_add"), "word",
-        F.col("_ch.c").alias("cnt"))
+    return as_retractions(counted)
 
 
 WORD_COUNT_RETRACT_CHANGELOG_SQL = "WITH " + _RAW_TOKENS_SQL + """,

@@ -106,3 +106,14 @@ def test_stream_windows_over_several_batches_equal_batch(spark, sf001):
     _feed(parts, os.path.join(src, "sensor_readings.parquet"))
     got = replays.sensor_tumbling_sum_stream(spark, src, max_files_per_trigger=1)
     assert_same(got, sf001, sensors.SENSOR_TUMBLING_SUM_SQL)
+
+
+def test_retract_changelog_stream_over_several_batches_equals_batch(spark, sf001):
+    from eddy.plans import replays
+
+    work = tempfile.mkdtemp(prefix="eddy-retract-")
+    parts = _split(spark, sf001, "topic_messages", "msg_id", work, PARTS)
+    src = os.path.join(work, "src")
+    _feed(parts, os.path.join(src, "topic_messages.parquet"))
+    got = replays.word_count_retract_changelog_stream(spark, src, max_files_per_trigger=1)
+    assert_same(got, sf001, topics.WORD_COUNT_RETRACT_CHANGELOG_SQL)
