@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import trimmed_comma_tokens
 from eddy.operators.changelog import as_retractions
+from eddy.operators.ordered import add_slice, dedupe_by, micros_of, pick_width, running
+from eddy.plans.sensors import ARRIVAL, late_emissions, late_status
 from eddy.session import fresh_dir, use_utc
 from eddy.sources.messages import VALID, decode_clicks, topic
 from eddy.streaming import jobs
@@ -146,3 +148,85 @@ def union_streams_running_counts_stream(spark: SparkSession, root: str, dropped:
     merged = _raw_line_tokens(msgs).unionByName(clicks).where(F.col("word") != F.lit(dropped))
     return _counted_to_files(spark, merged, "union_streams_running_counts_stream", target,
                              checkpoint, retract=False).select("msg_id", "pos", "word", "cnt")
+
+
+# --- late data across micro-batches ----------------------------------------------------------
+
+_CLASSIFIED = ["reading_id", "sensor_id", "ts", "vc", "arrival_ts", "max_earlier_ts", "_ws",
+               "status"]
+
+
+def _overwrite_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def classify_late_batch(batch: DataFrame, batch_id: int, *, store: str, size_s: int,
+                        delay_s: int, allowance_s: int) -> None:
+    """Classify one micro-batch of readings against the per-event watermark.
+
+    The largest event time of all earlier micro-batches is kept as one
+    mark per batch in ``<store>/marks``; within the batch the largest
+    earlier event time comes from the skew-safe running maximum.  A
+    replayed batch reads only the marks of batches before it and
+    overwrites its own rows and mark, so a restart changes nothing.
+    """
+    spark = batch.sparkSession
+    marks = f"{store}/marks"
+    prev = None
+    if jobs._is_dir(spark, marks):
+        prev = spark.read.parquet(marks).where(F.col("batch_id") < F.lit(batch_id)).agg(
+            F.max("max_ts")).first()[0]
+    rows = batch.dropDuplicates(["reading_id"])
+    pos = micros_of("arrival_ts", "timestamp")
+    sliced = dedupe_by(add_slice(rows, pos, pick_width(rows, pos)), [], "reading_id")
+    m = running(sliced, keys=[], order=ARRIVAL, value=F.col("ts"), out="_m_in", how="max",
+                inclusive=False)
+    m = m.withColumn("max_earlier_ts", F.greatest("_m_in", F.lit(prev).cast("long")))
+    _overwrite_batch(late_status(m, size_s, delay_s, allowance_s).select(*_CLASSIFIED),
+                     batch_id, f"{store}/rows")
+    top = rows.agg(F.max("ts")).first()[0]
+    mark = max([x for x in (prev, top) if x is not None], default=None)
+    _overwrite_batch(spark.createDataFrame([(mark,)], "max_ts LONG"), batch_id, marks)
+
+
+def _late_store(spark: SparkSession, root: str, name: str, size_s: int, delay_s: int,
+                allowance_s: int, store: str | None, checkpoint: str | None,
+                max_files_per_trigger: int | None) -> DataFrame:
+    use_utc(spark)
+    store, checkpoint = _dirs(spark, name, store, checkpoint)
+    stream = jobs.stream_table(spark, root, "sensor_readings", max_files_per_trigger)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        classify_late_batch(batch, batch_id, store=store, size_s=size_s, delay_s=delay_s,
+                            allowance_s=allowance_s)
+
+    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+         .trigger(availableNow=True).start())
+    jobs.run_available(q, TIMEOUT_S)
+    rows = spark.read.parquet(f"{store}/rows")
+    first = rows.groupBy("reading_id").agg(
+        F.min_by(F.struct(*_CLASSIFIED), "batch_id").alias("_r")).select("_r.*")
+    return first
+
+
+def sensor_late_updates_stream(spark: SparkSession, root: str, size_s: int = 5,
+                               delay_s: int = 2, allowance_s: int = 2,
+                               store: str | None = None, checkpoint: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Late-update window emissions from a stream, the watermark carried across batches."""
+    c = _late_store(spark, root, "sensor_late_updates_stream", size_s, delay_s, allowance_s,
+                    store, checkpoint, max_files_per_trigger)
+    return late_emissions(c, size_s)
+
+
+def sensor_late_side_output_stream(spark: SparkSession, root: str, size_s: int = 5,
+                                   delay_s: int = 2, allowance_s: int = 2,
+                                   store: str | None = None, checkpoint: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The late side output from a stream, the watermark carried across batches."""
+    c = _late_store(spark, root, "sensor_late_side_output_stream", size_s, delay_s,
+                    allowance_s, store, checkpoint, max_files_per_trigger)
+    return c.where(F.col("status") == "dropped").select(
+        "reading_id", "sensor_id", "ts", "vc", F.timestamp_seconds("_ws").alias("window_start"),
+        "max_earlier_ts")

@@ -12,7 +12,7 @@ most readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import clock_label, millis_label
@@ -359,9 +359,13 @@ FROM m
 """
 
 
-def _late_classified(spark: SparkSession, root: str, size_s: int, delay_s: int,
-                     allowance_s: int, slice_rows: int) -> DataFrame:
-    m = _with_max_earlier(spark, root, slice_rows)
+def late_status(m: DataFrame, size_s: int, delay_s: int, allowance_s: int) -> DataFrame:
+    """Classify readings carrying ``max_earlier_ts`` against their window's deadlines.
+
+    Adds ``_ws`` (window start, epoch seconds) and ``status``: 'on_time'
+    before the watermark passes the window end plus ``delay_s``, 'late'
+    within the further ``allowance_s``, else 'dropped'.
+    """
     start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size_s))
     end = start + F.lit(size_s)
     me = F.col("max_earlier_ts")
@@ -373,22 +377,17 @@ def _late_classified(spark: SparkSession, root: str, size_s: int, delay_s: int,
     return m.withColumn("_ws", start).withColumn("status", status)
 
 
-def sensor_late_updates(spark: SparkSession, root: str, size_s: int = 5, delay_s: int = 2,
-                        allowance_s: int = 2, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Window results re-emitted for each late reading within the allowed lateness.
+def _late_classified(spark: SparkSession, root: str, size_s: int, delay_s: int,
+                     allowance_s: int, slice_rows: int) -> DataFrame:
+    return late_status(_with_max_earlier(spark, root, slice_rows), size_s, delay_s, allowance_s)
 
-    Emission 0 covers a window's on-time readings; emission k adds the
-    first k late updates in arrival order.  Readings past the allowance are
-    never counted (see :func:`sensor_late_side_output`).  Every window is
-    emitted, as at end of input all pending windows fire.
-    """
-    c = _late_classified(spark, root, size_s, delay_s, allowance_s, slice_rows)
+
+def late_emissions(c: DataFrame, size_s: int) -> DataFrame:
+    """Window emissions of classified readings: the on-time result, then one per late update."""
     keys = ["sensor_id", "_ws"]
     on_time = c.where(F.col("status") == "on_time").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n0"), _vc_sum().alias("_s0"))
     late = c.where(F.col("status") == "late")
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys).orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, 0)
     late_run = late.select(
         *keys,
@@ -413,6 +412,19 @@ def sensor_late_updates(spark: SparkSession, root: str, size_s: int = 5, delay_s
     )
 
 
+def sensor_late_updates(spark: SparkSession, root: str, size_s: int = 5, delay_s: int = 2,
+                        allowance_s: int = 2, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Window results re-emitted for each late reading within the allowed lateness.
+
+    Emission 0 covers a window's on-time readings; emission k adds the
+    first k late updates in arrival order.  Readings past the allowance are
+    never counted (see :func:`sensor_late_side_output`).  Every window is
+    emitted, as at end of input all pending windows fire.
+    """
+    c = _late_classified(spark, root, size_s, delay_s, allowance_s, slice_rows)
+    return late_emissions(c, size_s)
+
+
 _LATE_BASE_SQL = """
 WITH r AS (SELECT DISTINCT * FROM sensor_readings),
 m AS (SELECT *, max(ts) OVER (ORDER BY arrival_ts, reading_id

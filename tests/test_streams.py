@@ -117,3 +117,22 @@ def test_retract_changelog_stream_over_several_batches_equals_batch(spark, sf001
     _feed(parts, os.path.join(src, "topic_messages.parquet"))
     got = replays.word_count_retract_changelog_stream(spark, src, max_files_per_trigger=1)
     assert_same(got, sf001, topics.WORD_COUNT_RETRACT_CHANGELOG_SQL)
+
+
+def test_late_data_stream_over_several_batches_equals_batch(spark, sf001):
+    from eddy.plans import replays, sensors
+
+    work = tempfile.mkdtemp(prefix="eddy-late-")
+    parts = _split(spark, sf001, "sensor_readings", "arrival_ts", work, PARTS)
+    src = os.path.join(work, "src")
+    table_dir = os.path.join(src, "sensor_readings.parquet")
+    store, ck = os.path.join(work, "store"), os.path.join(work, "ck")
+    _feed(parts[:2], table_dir)
+    replays.sensor_late_updates_stream(spark, src, store=store, checkpoint=ck,
+                                       max_files_per_trigger=1).count()
+    _feed(parts[2:], table_dir)
+    got = replays.sensor_late_updates_stream(spark, src, store=store, checkpoint=ck,
+                                             max_files_per_trigger=1)
+    assert_same(got, sf001, sensors.SENSOR_LATE_UPDATES_SQL)
+    side = replays.sensor_late_side_output_stream(spark, src, max_files_per_trigger=1)
+    assert_same(side, sf001, sensors.SENSOR_LATE_SIDE_OUTPUT_SQL)
