@@ -59,7 +59,8 @@ class ProfileProcessor(StatefulProcessor):
         kept += [(int(r.item_id), pd.Timestamp(r.ingest_ts).to_pydatetime(), int(r.seq))
                  for r in items.itertuples()]
         kept = sorted(kept, key=lambda x: (pd.Timestamp(x[1]), x[2]))[-RECENT_KEEP:]
-        self.recent.put(kept)
+        if kept:
+            self.recent.put(kept)
 
         for behavior, n in batch["behavior"].dropna().value_counts().items():
             cur = self.counts.getValue((behavior,))[0] if self.counts.containsKey((behavior,)) else 0

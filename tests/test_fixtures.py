@@ -202,3 +202,16 @@ def test_unique_visitors_count_first_views_only(spark):
     assert got == [(1, 1), (2, 2), (6, 3)]
     pv = rows_of(traffic.page_view_running_count(spark, root, slice_rows=1), "seq", "pv_count")
     assert pv == [(1, 1), (2, 2), (3, 3), (5, 4), (6, 5)]
+
+
+def test_profile_state_of_user_without_items(spark):
+    from eddy.plans import ingest
+
+    def ev(seq, user, item, t):
+        return (seq, user, item, 1, "pv", "web", BASE + t, ts(BASE + t))
+
+    root = write_tables(spark, {"behavior_log": [ev(1, 10, None, 0), ev(2, 11, 5, 1),
+                                                  ev(3, 10, None, 2)]})
+    got = {r["user_id"]: (r["events"], r["recent_items"])
+           for r in ingest.profile_state_snapshot(spark, root).collect()}
+    assert got == {10: (2, []), 11: (1, [5])}
