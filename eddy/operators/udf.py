@@ -9,8 +9,8 @@
 * :class:`Aggregate` / :func:`fold_groups` -- a mergeable aggregate with
   create, add, merge and result steps.  Partial accumulators are built per
   partition (``mapInPandas``), so each key sends at most one accumulator
-  per partition through the shuffle, and merged per key
-  (``applyInPandas``): a hot key never gathers its rows in one place.
+  per partition through the shuffle, then merged after a hash exchange on
+  the key: a hot key never gathers its rows in one place.
 """
 
 from __future__ import annotations
@@ -80,18 +80,31 @@ class Aggregate:
 
 
 def fold_groups(df: DataFrame, keys: Sequence[str], agg: Aggregate,
-                result_schema: str) -> DataFrame:
+                result_schema: str, chunk_rows: int = 1_000_000) -> DataFrame:
     """Fold each key's rows with ``agg``; output ``keys`` plus the result fields.
 
     ``result_schema`` lists the result fields as DDL (``"n BIGINT, r DOUBLE"``).
+    Arrow batches are pooled into chunks of up to ``chunk_rows`` rows before
+    grouping, so ``add`` sees large slices and memory stays bounded.
     """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType([*key_fields, T.StructField("_acc", T.BinaryType())])
 
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pool, size = [], 0
+        for pdf in batches:
+            pool.append(pdf)
+            size += len(pdf)
+            if size >= chunk_rows:
+                yield pd.concat(pool, ignore_index=True)
+                pool, size = [], 0
+        if pool:
+            yield pd.concat(pool, ignore_index=True)
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
-        for pdf in batches:
+        for pdf in chunks(batches):
             for key, rows in pdf.groupby(keys, dropna=False, sort=False):
                 k = key if isinstance(key, tuple) else (key,)
                 accs[k] = agg.add(accs.get(k, agg.create()), rows)
@@ -100,14 +113,22 @@ def fold_groups(df: DataFrame, keys: Sequence[str], agg: Aggregate,
 
     out_fields = T._parse_datatype_string(result_schema)
     final_schema = T.StructType([*key_fields, *out_fields.fields])
+    names = [f.name for f in final_schema.fields]
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for blob in pdf["_acc"]:
-            acc = agg.merge(acc, pickle.loads(blob))
-        res = agg.result(acc)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(res)
-        return pd.DataFrame([row], columns=[f.name for f in final_schema.fields])
-
-    return df.mapInPandas(partial, partial_schema).groupBy(*keys).applyInPandas(final, final_schema)
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                k = tuple(row[: len(keys)])
+                acc = pickle.loads(row[len(keys)])
+                merged[k] = agg.merge(merged[k], acc) if k in merged else acc
+        out = []
+        for k, acc in merged.items():
+            res = agg.result(acc)
+            out.append({**dict(zip(keys, k)), **res})
+        yield pd.DataFrame(out, columns=names)
+
+    # All accumulators of a key meet in one partition after the hash exchange;
+    # each partition then merges its keys in one pass.
+    partials = df.mapInPandas(partial, partial_schema)
+    return partials.repartition(*keys).mapInPandas(final, final_schema)
