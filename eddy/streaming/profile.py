@@ -1,9 +1,9 @@
 """A running per-user profile kept in keyed stream state, and a reader of that state.
 
-:class:`ProfileProcessor` keeps, per user, a value state (event count, last
-behaviour in arrival order, first and last event time), a list state (the
-last three item ids with their arrival position) and a map state (events per
-behaviour).  Each micro-batch folds the user's new rows into the state and
+:class:`ProfileProcessor` keeps, per user, one value state with the event
+count, the last behaviour in arrival order, the first and last event time,
+the last three item ids with their arrival position (oldest first) and the
+events per behaviour.  Each micro-batch folds the user's new rows into the state and
 emits the updated profile.  The state is committed with the stream's
 checkpoint; :func:`read_profile_state` reads it back as a table with the
 state-store data source, so a profile can be looked up without the job.
@@ -20,29 +20,38 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-SUMMARY_SCHEMA = ("events LONG, last_behavior STRING, last_ingest TIMESTAMP, last_seq LONG, "
-                  "first_ts LONG, last_ts LONG")
-RECENT_SCHEMA = "item_id LONG, ingest_ts TIMESTAMP, seq LONG"
+STATE_SCHEMA = ("events LONG, last_behavior STRING, last_ingest TIMESTAMP, last_seq LONG, "
+                "first_ts LONG, last_ts LONG, "
+                "recent ARRAY<STRUCT<item_id: LONG, ingest_ts: TIMESTAMP, seq: LONG>>, "
+                "counts MAP<STRING, LONG>")
 PROFILE_SCHEMA = ("user_id LONG, events LONG, last_behavior STRING, recent_items ARRAY<LONG>, "
                   "behavior_counts MAP<STRING, LONG>, first_ts LONG, last_ts LONG")
 RECENT_KEEP = 3
 
 
 class ProfileProcessor(StatefulProcessor):
-    """Folds a user's behaviour events into value, list and map state."""
+    """Folds a user's behaviour events into one value state per user.
+
+    Every state call is a round trip to the state store, so the whole
+    profile -- counters, last behaviour, time range, the recent items and
+    the counts per behaviour -- is one value read and written once per user
+    and micro-batch.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.summary = handle.getValueState("summary", SUMMARY_SCHEMA)
-        self.recent = handle.getListState("recent", RECENT_SCHEMA)
-        self.counts = handle.getMapState("counts", "behavior STRING", "n LONG")
+        self.profile = handle.getValueState("profile", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
         batch = batch.sort_values(["ingest_ts", "seq"], kind="stable")
-        if self.summary.exists():
-            events, last_b, last_i, last_s, first_ts, last_ts = self.summary.get()
+        saved = self.profile.get()
+        if saved is not None:
+            events, last_b, last_i, last_s, first_ts, last_ts, recent, counts = saved
+            recent = [tuple(r) for r in (recent or [])]
+            counts = dict(counts or {})
         else:
             events, last_b, last_i, last_s, first_ts, last_ts = 0, None, None, None, None, None
+            recent, counts = [], {}
         events += len(batch)
         tail = batch.iloc[-1]
         tail_pos = (pd.Timestamp(tail["ingest_ts"]), int(tail["seq"]))
@@ -52,24 +61,18 @@ class ProfileProcessor(StatefulProcessor):
         lo, hi = int(batch["ts"].min()), int(batch["ts"].max())
         first_ts = lo if first_ts is None else min(first_ts, lo)
         last_ts = hi if last_ts is None else max(last_ts, hi)
-        self.summary.update((events, last_b, last_i, last_s, first_ts, last_ts))
-
-        kept = list(self.recent.get()) if self.recent.exists() else []
-        items = batch[batch["item_id"].notna()]
-        kept += [(int(r.item_id), pd.Timestamp(r.ingest_ts).to_pydatetime(), int(r.seq))
-                 for r in items.itertuples()]
-        kept = sorted(kept, key=lambda x: (pd.Timestamp(x[1]), x[2]))[-RECENT_KEEP:]
-        if kept:
-            self.recent.put(kept)
 
+        items = batch[batch["item_id"].notna()].tail(RECENT_KEEP)
+        recent += [(int(r.item_id), pd.Timestamp(r.ingest_ts).to_pydatetime(), int(r.seq))
+                   for r in items.itertuples()]
+        recent = sorted(recent, key=lambda x: (pd.Timestamp(x[1]), x[2]))[-RECENT_KEEP:]
         for behavior, n in batch["behavior"].dropna().value_counts().items():
-            cur = self.counts.getValue((behavior,))[0] if self.counts.containsKey((behavior,)) else 0
-            self.counts.updateValue((behavior,), (int(cur + n),))
-        counts = {k[0]: int(v[0]) for k, v in self.counts.iterator()}
+            counts[behavior] = int(counts.get(behavior, 0)) + int(n)
 
+        self.profile.update((events, last_b, last_i, last_s, first_ts, last_ts, recent, counts))
         yield pd.DataFrame([{
             "user_id": key[0], "events": events, "last_behavior": last_b,
-            "recent_items": [x[0] for x in kept], "behavior_counts": counts,
+            "recent_items": [x[0] for x in recent], "behavior_counts": counts,
             "first_ts": first_ts, "last_ts": last_ts,
         }])
 
@@ -95,23 +98,19 @@ def profile_updates(events: DataFrame) -> DataFrame:
 def read_profile_state(spark: SparkSession, checkpoint: str,
                        user_ids: Sequence[int] | None = None) -> DataFrame:
     """The committed profiles in a profile job's checkpoint, optionally for some users."""
-    reader = spark.read.format("statestore").option("path", checkpoint)
-    summary = reader.option("stateVarName", "summary").load().select(
-        F.col("key.user_id").alias("user_id"), "value.*")
-    recent = reader.option("stateVarName", "recent").load().groupBy(
-        F.col("key.user_id").alias("user_id")).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(
-            "list_element.ingest_ts", "list_element.seq", "list_element.item_id"))),
-            lambda x: x["item_id"]).alias("recent_items"))
-    counts = reader.option("stateVarName", "counts").load().groupBy(
-        F.col("key.user_id").alias("user_id")).agg(F.map_from_entries(F.collect_list(F.struct(
-            "user_map_key.behavior", "user_map_value.n"))).alias("behavior_counts"))
-    profile = summary.join(recent, "user_id", "left").join(counts, "user_id", "left").select(
-        "user_id", "events", "last_behavior",
-        F.coalesce("recent_items", F.array().cast("array<bigint>")).alias("recent_items"),
-        F.coalesce("behavior_counts", F.create_map().cast("map<string,bigint>")).alias(
+    state = spark.read.format("statestore").option("path", checkpoint).option(
+        "stateVarName", "profile").load()
+    profile = state.select(
+        F.col("key.user_id").alias("user_id"),
+        F.col("value.events").alias("events"),
+        F.col("value.last_behavior").alias("last_behavior"),
+        F.transform(F.coalesce("value.recent", F.array()),
+                    lambda x: x["item_id"]).alias("recent_items"),
+        F.coalesce("value.counts", F.create_map().cast("map<string,bigint>")).alias(
             "behavior_counts"),
-        "first_ts", "last_ts")
+        F.col("value.first_ts").alias("first_ts"),
+        F.col("value.last_ts").alias("last_ts"),
+    )
     if user_ids is not None:
         wanted = spark.createDataFrame([(int(u),) for u in user_ids], "user_id LONG")
         profile = profile.join(F.broadcast(wanted), "user_id", "left_semi")
