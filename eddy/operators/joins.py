@@ -61,10 +61,14 @@ def as_of(
     ``how='left'`` keeps facts with no qualifying version (nulls); ``inner``
     drops them.  Adds ``take`` columns of the version and, if
     ``version_time_as`` is given, the version's time under that name.
-    The validity table is broadcast when it has at most ``broadcast_rows``
-    rows; otherwise both sides are cut into ``bucket_seconds`` time buckets
-    (a version is repeated in each bucket its range touches) and joined on
-    ``(key, bucket)``.
+
+    Both sides are cut into ``bucket_seconds`` time buckets: a version is
+    repeated in each bucket its validity range shares with the facts, and
+    the join is an equi-join on ``(key, bucket)`` plus the range test, so no
+    fact is compared with versions of other buckets and a key with few
+    values still spreads over many buckets.  The repeated versions are
+    broadcast when there are at most ``broadcast_rows`` of them; otherwise
+    both sides are shuffled on ``(key, bucket)``.
     """
     valid = versions_with_validity(versions, key=key, version_time=version_time, prefer=prefer)
     picked = valid.select(
@@ -73,36 +77,31 @@ def as_of(
         "valid_to",
         *[F.col(c).alias(f"_take_{c}") for c in take],
     )
-    f = facts.withColumn("_ft", fact_time)
+    width = F.lit(int(bucket_seconds) * 1_000_000)
+
+    def bucket(ts: Column) -> Column:
+        return F.floor(F.unix_micros(ts) / width).cast("long")
+
+    f = facts.withColumn("_ft", fact_time).withColumn("_b", bucket(F.col("_ft")))
+    lo, hi = f.agg(F.min("_b"), F.max("_b")).first()
+    lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
+    first = F.greatest(bucket(F.col("valid_from")), F.lit(lo))
+    last = F.least(F.coalesce(bucket(F.col("valid_to")), F.lit(hi)), F.lit(hi))
+    spread = picked.where(first <= last).withColumn("_vb", F.explode(F.sequence(first, last)))
+    if spread.count() <= broadcast_rows:
+        spread = F.broadcast(spread)
     in_range = (F.col("_ft") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("_ft") < F.col("valid_to"))
     )
-    n_versions = picked.count()
-    if n_versions <= broadcast_rows:
-        cond = (F.col(key) == F.col("_vk")) & in_range
-        joined = f.join(F.broadcast(picked), cond, how)
-    else:
-        width = F.lit(int(bucket_seconds) * 1_000_000)
-
-        def bucket(ts: Column) -> Column:
-            return F.floor(F.unix_micros(ts) / width).cast("long")
-
-        top = f.agg(F.max(bucket(F.col("_ft")))).first()[0]
-        last = F.coalesce(bucket(F.col("valid_to")), F.lit(top if top is not None else 0))
-        spread = picked.withColumn(
-            "_b", F.explode(F.sequence(bucket(F.col("valid_from")), F.greatest(last, bucket(F.col("valid_from")))))
-        )
-        fb = f.withColumn("_b", bucket(F.col("_ft")))
-        cond = (F.col(key) == F.col("_vk")) & (fb["_b"] == spread["_b"]) & in_range
-        joined = fb.join(spread, cond, how).drop(spread["_b"]).drop(fb["_b"])
-    out = joined
+    cond = (F.col(key) == F.col("_vk")) & (F.col("_b") == F.col("_vb")) & in_range
+    out = f.join(spread, cond, how)
     for c in take:
         out = out.withColumnRenamed(f"_take_{c}", c)
     if version_time_as:
         out = out.withColumnRenamed("valid_from", version_time_as)
     else:
         out = out.drop("valid_from")
-    return out.drop("_vk", "valid_to", "_ft")
+    return out.drop("_vk", "valid_to", "_ft", "_b", "_vb")
 
 
 def interval_join(
@@ -163,5 +162,5 @@ def exclude_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFra
     spark = df.sparkSession
     if not values:
         return df
-    small = spark.createDataFrame([(v,) for v in values], f"_x string")
+    small = spark.createDataFrame([(v,) for v in values], "_x string")
     return df.join(F.broadcast(small), df[column] == small["_x"], "left_anti")
