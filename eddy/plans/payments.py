@@ -34,18 +34,24 @@ def payments(spark: SparkSession, root: str) -> DataFrame:
 # --- declared table and windowed SQL ------------------------------------------------
 
 ORDER_TABLE_DDL = """
-CREATE OR REPLACE TEMPORARY VIEW {name}
+CREATE OR REPLACE TEMPORARY VIEW {name}_files
   (log_id BIGINT, order_id BIGINT, event STRING, tx_id STRING, user_id BIGINT,
    product STRING, amount DECIMAL(32,2), currency STRING, ts BIGINT)
 USING parquet OPTIONS (path '{path}')
 """
 
+ORDER_EVENT_TIME_DDL = """
+CREATE OR REPLACE TEMPORARY VIEW {name} AS
+SELECT *, timestamp_seconds(ts) AS event_time FROM {name}_files
+"""
+
 ORDER_WINDOW_QUERY = """
 SELECT window.start AS window_start,
        count(DISTINCT product) AS products,
        CAST(sum(amount) AS DECIMAL(38,2)) AS amount,
        count(*) AS orders
-FROM (SELECT *, timestamp_seconds(ts) AS event_time FROM {name} WHERE event = 'create')
+FROM {name}
+WHERE event = 'create'
 GROUP BY window(event_time, '{size} seconds')
 """
 
@@ -54,13 +60,14 @@ def order_window_summary(spark: SparkSession, root: str, size_s: int = 5,
                          name: str = "order_events") -> DataFrame:
     """Tumbling event-time summary of created orders, in SQL over a declared table.
 
-    The input is first declared as a table with a schema; the query adds
-    the event-time column and groups by ``window``.  ``count(DISTINCT)`` is
+    The input is first declared as a table with a schema over the files and
+    an event-time column; the query groups it by ``window``.  ``count(DISTINCT)`` is
     planned as a two-level aggregate, so no window's product set is ever
     gathered in one place.
     """
     use_utc(spark)
     spark.sql(ORDER_TABLE_DDL.format(name=name, path=table_path(root, "order_log")))
+    spark.sql(ORDER_EVENT_TIME_DDL.format(name=name))
     return spark.sql(ORDER_WINDOW_QUERY.format(name=name, size=int(size_s)))
 
 
