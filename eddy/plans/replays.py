@@ -18,7 +18,7 @@ from eddy.plans.sensors import ARRIVAL, late_emissions, late_status
 from eddy.session import fresh_dir, use_utc
 from eddy.sources.messages import VALID, decode_clicks, topic
 from eddy.streaming import jobs
-from eddy.streaming.counters import running_counts_stream
+from eddy.streaming.counters import COUNT_WINDOW_OUTPUT, count_windows_stream, running_counts_stream
 from eddy.streaming.profile import use_rocksdb
 from eddy.streaming.windows import interval_join_stream, read_windows, window_updates, \
     windows_to_store
@@ -230,3 +230,42 @@ def sensor_late_side_output_stream(spark: SparkSession, root: str, size_s: int =
     return c.where(F.col("status") == "dropped").select(
         "reading_id", "sensor_id", "ts", "vc", F.timestamp_seconds("_ws").alias("window_start"),
         "max_earlier_ts")
+
+
+# --- count windows with keyed state ----------------------------------------------------------
+
+def _count_windows(spark: SparkSession, root: str, name: str, size: int, slide: int,
+                   target: str | None, checkpoint: str | None,
+                   max_files_per_trigger: int | None) -> DataFrame:
+    use_utc(spark)
+    use_rocksdb(spark)
+    target, checkpoint = _dirs(spark, name, target, checkpoint)
+    readings = jobs.without_redeliveries(
+        jobs.stream_table(spark, root, "sensor_readings", max_files_per_trigger),
+        key="reading_id", arrival="arrival_ts")
+    out = count_windows_stream(readings, size, slide)
+    jobs.run_available(jobs.file_sink(out, target, checkpoint), TIMEOUT_S)
+    return spark.read.schema(COUNT_WINDOW_OUTPUT).parquet(target)
+
+
+def sensor_count_window_sliding_stream(spark: SparkSession, root: str, size: int = 5,
+                                       slide: int = 2, target: str | None = None,
+                                       checkpoint: str | None = None,
+                                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """At every second reading of a sensor, the sum of its last five, from a keyed-state stream."""
+    rows = _count_windows(spark, root, "sensor_count_window_sliding_stream", size, slide, target,
+                          checkpoint, max_files_per_trigger)
+    return rows.where(F.col("kind") == "sliding").select(
+        "sensor_id", "n", "reading_id", "readings", "vc_sum")
+
+
+def sensor_count_window_tumbling_stream(spark: SparkSession, root: str, size: int = 5,
+                                        target: str | None = None,
+                                        checkpoint: str | None = None,
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Full groups of five readings per sensor, from a keyed-state stream."""
+    rows = _count_windows(spark, root, "sensor_count_window_tumbling_stream", size, 2, target,
+                          checkpoint, max_files_per_trigger)
+    return rows.where(F.col("kind") == "tumbling").select(
+        "sensor_id", F.col("n").alias("window_no"), "first_reading_id",
+        F.col("reading_id").alias("last_reading_id"), "vc_sum")

@@ -136,3 +136,20 @@ def test_late_data_stream_over_several_batches_equals_batch(spark, sf001):
     assert_same(got, sf001, sensors.SENSOR_LATE_UPDATES_SQL)
     side = replays.sensor_late_side_output_stream(spark, src, max_files_per_trigger=1)
     assert_same(side, sf001, sensors.SENSOR_LATE_SIDE_OUTPUT_SQL)
+
+
+def test_count_windows_stream_restart_equals_batch(spark, sf001):
+    from eddy.plans import replays, sensors
+
+    work = tempfile.mkdtemp(prefix="eddy-countwin-")
+    parts = _split(spark, sf001, "sensor_readings", "arrival_ts", work, PARTS)
+    src = os.path.join(work, "src")
+    table_dir = os.path.join(src, "sensor_readings.parquet")
+    target, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    _feed(parts[:2], table_dir)
+    replays.sensor_count_window_sliding_stream(spark, src, target=target, checkpoint=ck,
+                                               max_files_per_trigger=1).count()
+    _feed(parts[2:], table_dir)
+    got = replays.sensor_count_window_sliding_stream(spark, src, target=target, checkpoint=ck,
+                                                     max_files_per_trigger=1)
+    assert_same(got, sf001, sensors.SENSOR_COUNT_WINDOW_SLIDING_SQL)
