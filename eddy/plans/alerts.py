@@ -42,16 +42,16 @@ FROM n WHERE l2 IS NOT NULL AND t2 - ts < 10
 """
 
 
-def rack_temperature_warnings(spark: SparkSession, root: str, hot: float = 100.0,
-                              within_ms: int = 10_000, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Two directly consecutive hot temperature events of a rack within ten seconds.
+def warnings_of(events: DataFrame, hot: float = 100.0, within_ms: int = 10_000,
+                slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Warnings of rack events: two directly consecutive hot temperatures within a bound.
 
-    Adjacency is over all of the rack's events, so a power event between
-    two hot readings breaks the pair.
+    Adjacency is over all of the rack's events in ``(ts_ms, event_id)``
+    order, so a power event between two hot readings breaks the pair.
     """
-    t = read_table(spark, root, "rack_telemetry")
-    prev = preceded_by(t, keys=["rack_id"], time="ts_ms", tiebreak="event_id", bound=within_ms,
-                       fields=["event_id", "kind", "temperature", "ts_ms"], slice_rows=slice_rows)
+    prev = preceded_by(events, keys=["rack_id"], time="ts_ms", tiebreak="event_id",
+                       bound=within_ms, fields=["event_id", "kind", "temperature", "ts_ms"],
+                       slice_rows=slice_rows)
     p = F.col("prev1")
 
     def is_hot(kind, temp):
@@ -72,6 +72,12 @@ def rack_temperature_warnings(spark: SparkSession, root: str, hot: float = 100.0
     )
 
 
+def rack_temperature_warnings(spark: SparkSession, root: str, hot: float = 100.0,
+                              within_ms: int = 10_000, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Two directly consecutive hot temperature events of a rack within ten seconds."""
+    return warnings_of(read_table(spark, root, "rack_telemetry"), hot, within_ms, slice_rows)
+
+
 RACK_TEMPERATURE_WARNINGS_SQL = """
 WITH p AS (SELECT *, lag(event_id) OVER w AS pe, lag(kind) OVER w AS pk,
                   lag(temperature) OVER w AS pt, lag(ts_ms) OVER w AS pts
@@ -83,13 +89,13 @@ FROM p WHERE pk = 'temperature' AND kind = 'temperature' AND pt >= 100 AND tempe
 """
 
 
-def rack_temperature_alerts(spark: SparkSession, root: str, within_ms: int = 20_000,
-                            slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Two adjacent warnings of a rack within twenty seconds, the second hotter."""
-    w = rack_temperature_warnings(spark, root, slice_rows=slice_rows)
-    prev = preceded_by(w, keys=["rack_id"], time="warning_ts_ms", tiebreak="second_event_id",
-                       bound=within_ms, fields=["second_event_id", "warning_ts_ms",
-                                                "avg_temperature"], slice_rows=slice_rows)
+def alerts_of(warnings: DataFrame, within_ms: int = 20_000,
+              slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Alerts: two adjacent warnings of a rack within a bound, the second hotter."""
+    prev = preceded_by(warnings, keys=["rack_id"], time="warning_ts_ms",
+                       tiebreak="second_event_id", bound=within_ms,
+                       fields=["second_event_id", "warning_ts_ms", "avg_temperature"],
+                       slice_rows=slice_rows)
     p = F.col("prev1")
     cond = (
         p.isNotNull()
@@ -106,6 +112,13 @@ def rack_temperature_alerts(spark: SparkSession, root: str, within_ms: int = 20_
     )
 
 
+def rack_temperature_alerts(spark: SparkSession, root: str, within_ms: int = 20_000,
+                            slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Two adjacent warnings of a rack within twenty seconds, the second hotter."""
+    return alerts_of(rack_temperature_warnings(spark, root, slice_rows=slice_rows), within_ms,
+                     slice_rows)
+
+
 RACK_TEMPERATURE_ALERTS_SQL = f"""
 WITH w AS ({RACK_TEMPERATURE_WARNINGS_SQL}),
 p AS (SELECT *, lag(second_event_id) OVER v AS pid, lag(warning_ts_ms) OVER v AS pts,

@@ -153,3 +153,20 @@ def test_count_windows_stream_restart_equals_batch(spark, sf001):
     got = replays.sensor_count_window_sliding_stream(spark, src, target=target, checkpoint=ck,
                                                      max_files_per_trigger=1)
     assert_same(got, sf001, sensors.SENSOR_COUNT_WINDOW_SLIDING_SQL)
+
+
+def test_rack_pattern_stream_restart_equals_batch(spark, sf001):
+    from eddy.plans import alerts, replays
+
+    work = tempfile.mkdtemp(prefix="eddy-racks-")
+    parts = _split(spark, sf001, "rack_telemetry", "event_id", work, PARTS)
+    src = os.path.join(work, "src")
+    table_dir = os.path.join(src, "rack_telemetry.parquet")
+    store, ck = os.path.join(work, "store"), os.path.join(work, "ck")
+    _feed(parts[:2], table_dir)
+    replays.rack_temperature_warnings_stream(spark, src, store=store, checkpoint=ck,
+                                             max_files_per_trigger=1).count()
+    _feed(parts[2:], table_dir)
+    got = replays.rack_temperature_warnings_stream(spark, src, store=store, checkpoint=ck,
+                                                   max_files_per_trigger=1)
+    assert_same(got, sf001, alerts.RACK_TEMPERATURE_WARNINGS_SQL)
