@@ -53,11 +53,6 @@ def time_windows(
     )
 
 
-def null_if_none_sum(value: Column, alias: str) -> Column:
-    """SQL ``sum`` (null when every value is null), widened to 64 bits."""
-    return F.sum(value.cast("long")).alias(alias)
-
-
 def count_tumbling(
     df: DataFrame,
     *,

@@ -109,14 +109,15 @@ FROM vc WHERE product_id IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def keyed_click_winners(keyed: DataFrame) -> DataFrame:
-    """The last message per row_key in arrival order ``(arrival_ts, msg_id)``.
+def keyed_click_winners(spark: SparkSession, root: str) -> DataFrame:
+    """The last keyed-click message per row_key in arrival order ``(arrival_ts, msg_id)``.
 
-    ``max_by`` is a partial aggregate, so even the hottest row keys reduce
-    to one row per partition before the shuffle.
+    The batch form of the upsert stores.  ``max_by`` is a partial aggregate,
+    so even the hottest row keys reduce to one row per partition before the
+    shuffle.
     """
     rank = F.struct("arrival_ts", "msg_id")
-    return keyed.groupBy("row_key").agg(
+    return valid_keyed_clicks(spark, root).groupBy("row_key").agg(
         F.max_by(F.struct("user_id", "product_id", "click_count"), rank).alias("_w")
     ).select("row_key", "_w.user_id", "_w.product_id", "_w.click_count")
 

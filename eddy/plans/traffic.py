@@ -27,7 +27,6 @@ from eddy.sources.tables import read_table
 
 ARRIVAL = ["ingest_ts", "seq"]
 SLICE_ROWS = 1_000_000
-USUAL_BEHAVIORS = ("pv", "cart", "fav", "buy")
 
 
 def behavior_log(spark: SparkSession, root: str) -> DataFrame:
