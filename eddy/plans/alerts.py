@@ -19,6 +19,12 @@ def login_failure_bursts(spark: SparkSession, root: str, times: int = 3, within_
     a match, so matches overlap.
     """
     fails = read_table(spark, root, "login_log").where(F.col("status") == F.lit("fail"))
+    return bursts_of(fails, times, within_s, slice_rows)
+
+
+def bursts_of(fails: DataFrame, times: int = 3, within_s: int = 10,
+              slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Runs of ``times`` consecutive failures of a user spanning less than ``within_s``."""
     nxt = followed_by(fails, keys=["user_id"], time="ts", tiebreak="log_id", bound=within_s,
                       steps=times - 1, fields=["log_id", "ts"], slice_rows=slice_rows)
     last = F.col(f"next{times - 1}")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from eddy.functions.text import trimmed_comma_tokens
 from eddy.operators.changelog import as_retractions
 from eddy.operators.ordered import add_slice, dedupe_by, micros_of, pick_width, running
-from eddy.plans.alerts import alerts_of, warnings_of
+from eddy.plans.alerts import alerts_of, bursts_of, warnings_of
 from eddy.plans.sensors import ARRIVAL, late_emissions, late_status
 from eddy.session import fresh_dir, use_utc
 from eddy.sources.messages import VALID, decode_clicks, topic
 from eddy.streaming import jobs
 from eddy.streaming.counters import COUNT_WINDOW_OUTPUT, count_windows_stream, running_counts_stream
+from eddy.streaming.patterns import run_pattern_stream
 from eddy.streaming.profile import use_rocksdb
 from eddy.streaming.windows import interval_join_stream, read_windows, window_updates, \
     windows_to_store
@@ -275,72 +276,8 @@ def sensor_count_window_tumbling_stream(spark: SparkSession, root: str, size: in
 # --- event patterns across micro-batches -----------------------------------------------------
 
 _RACK_COLS = ["event_id", "rack_id", "kind", "temperature", "power", "ts_ms"]
-_RACK_STATE = ("part STRING, event_id LONG, rack_id INT, kind STRING, temperature DOUBLE, "
-               "power DOUBLE, ts_ms LONG, max_ts LONG")
-_STATE_COLS = ["part", *_RACK_COLS, "max_ts"]
-
-
-def _rack_state_before(spark: SparkSession, path: str, batch_id: int | None) -> DataFrame | None:
-    """The state written by the newest micro-batch before ``batch_id`` (all, if None)."""
-    if not jobs._is_dir(spark, path):
-        return None
-    df = spark.read.schema(_RACK_STATE + ", batch_id LONG").parquet(path)
-    if batch_id is not None:
-        df = df.where(F.col("batch_id") < F.lit(batch_id))
-    top = df.agg(F.max("batch_id")).first()[0]
-    return None if top is None else df.where(F.col("batch_id") == F.lit(top)).drop("batch_id")
-
-
-def _last_per_rack(events: DataFrame) -> DataFrame:
-    rank = F.struct("ts_ms", "event_id")
-    return events.groupBy("rack_id").agg(F.max_by(F.struct(*_RACK_COLS), rank).alias("_e")).select(
-        "_e.*")
-
-
-def _released_warnings(ready: DataFrame, last: DataFrame | None, slice_rows: int) -> DataFrame:
-    """Warnings whose second event is among ``ready``, each rack continuing from ``last``."""
-    pool = ready if last is None else ready.unionByName(last)
-    found = warnings_of(pool, slice_rows=slice_rows)
-    return found.join(ready.select(F.col("event_id").alias("second_event_id")),
-                      "second_event_id", "left_semi")
-
-
-def release_rack_batch(batch: DataFrame, batch_id: int, *, store: str, delay_ms: int,
-                       slice_rows: int) -> None:
-    """Release the events the watermark has passed and match warnings among them.
-
-    The watermark is the largest event time seen minus ``delay_ms``.  Events
-    after it wait in the state as 'pending'; each rack's last released
-    event ('last') continues the adjacency into the next micro-batch, and a
-    'mark' row carries the largest time seen.  A replayed batch reads only
-    the state of the batch before it and overwrites its own outputs.
-    """
-    spark = batch.sparkSession
-    state = _rack_state_before(spark, f"{store}/state", batch_id)
-    new = batch.select(*_RACK_COLS)
-    pending = last = None
-    seen = None
-    if state is not None:
-        pending = state.where(F.col("part") == "pending").select(*_RACK_COLS)
-        last = state.where(F.col("part") == "last").select(*_RACK_COLS)
-        seen = state.where(F.col("part") == "mark").agg(F.max("max_ts")).first()[0]
-    pool = new if pending is None else new.unionByName(pending)
-    top = new.agg(F.max("ts_ms")).first()[0]
-    seen = max([x for x in (seen, top) if x is not None], default=None)
-    mark = None if seen is None else seen - delay_ms
-    due = F.col("ts_ms") <= F.lit(mark) if mark is not None else F.lit(False)
-    ready = pool.where(due)
-    waiting = pool.where(~due)
-    _overwrite_batch(_released_warnings(ready, last, slice_rows), batch_id, f"{store}/warnings")
-    carried = ready if last is None else ready.unionByName(last)
-    rows = (waiting.withColumn("part", F.lit("pending"))
-            .unionByName(_last_per_rack(carried).withColumn("part", F.lit("last")))
-            .withColumn("max_ts", F.lit(None).cast("long")))
-    marker = spark.createDataFrame([("mark", seen)], "part STRING, max_ts LONG")
-    for c in _RACK_COLS:
-        marker = marker.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
-    state_rows = rows.select(*_STATE_COLS).unionByName(marker.select(*_STATE_COLS))
-    _overwrite_batch(state_rows, batch_id, f"{store}/state")
+_WARNING_COLS = ["rack_id", "first_event_id", "second_event_id", "warning_ts_ms",
+                 "avg_temperature"]
 
 
 def rack_temperature_warnings_stream(spark: SparkSession, root: str, delay_ms: int = 60_000,
@@ -349,27 +286,18 @@ def rack_temperature_warnings_stream(spark: SparkSession, root: str, delay_ms: i
                                      slice_rows: int = 1_000_000) -> DataFrame:
     """Rack temperature warnings from a stream, matched in event-time order.
 
-    At end of input the events still pending are released as well, as a
-    finite input closes all open matches.
+    Events are released once the watermark (largest time seen minus
+    ``delay_ms``) passes them; each rack carries its last released event.
+    At end of input the events still waiting are released as well.
     """
     use_utc(spark)
     store, checkpoint = _dirs(spark, "rack_temperature_warnings_stream", store, checkpoint)
     events = jobs.stream_table(spark, root, "rack_telemetry", max_files_per_trigger)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        release_rack_batch(batch, batch_id, store=store, delay_ms=delay_ms, slice_rows=slice_rows)
-
-    q = (events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
-         .trigger(availableNow=True).start())
-    jobs.run_available(q, TIMEOUT_S)
-    cols = ["rack_id", "first_event_id", "second_event_id", "warning_ts_ms", "avg_temperature"]
-    found = spark.read.parquet(f"{store}/warnings").select(*cols)
-    state = _rack_state_before(spark, f"{store}/state", None)
-    if state is None:
-        return found
-    pending = state.where(F.col("part") == "pending").select(*_RACK_COLS)
-    last = state.where(F.col("part") == "last").select(*_RACK_COLS)
-    return found.unionByName(_released_warnings(pending, last, slice_rows).select(*cols))
+    return run_pattern_stream(
+        events, store=store, checkpoint=checkpoint, key="rack_id", time="ts_ms",
+        tiebreak="event_id", cols=_RACK_COLS, delay=delay_ms, carry=1,
+        match=lambda pool: warnings_of(pool, slice_rows=slice_rows),
+        end_col="second_event_id", match_cols=_WARNING_COLS, timeout_s=TIMEOUT_S)
 
 
 def rack_temperature_alerts_stream(spark: SparkSession, root: str, delay_ms: int = 60_000,
@@ -377,3 +305,27 @@ def rack_temperature_alerts_stream(spark: SparkSession, root: str, delay_ms: int
     """Escalating rack warnings over the warnings matched by the stream."""
     return alerts_of(rack_temperature_warnings_stream(
         spark, root, delay_ms=delay_ms, max_files_per_trigger=max_files_per_trigger))
+
+
+_LOGIN_COLS = ["log_id", "user_id", "status", "ts"]
+_BURST_COLS = ["user_id", "first_log_id", "second_log_id", "third_log_id", "first_ts", "last_ts"]
+
+
+def login_failure_bursts_stream(spark: SparkSession, root: str, delay_s: int = 60,
+                                store: str | None = None, checkpoint: str | None = None,
+                                max_files_per_trigger: int | None = None,
+                                slice_rows: int = 1_000_000) -> DataFrame:
+    """Three failed logins within ten seconds, matched on a stream in event-time order.
+
+    Each user carries its last two released failures, so a burst spanning
+    micro-batches is found when its third failure is released.
+    """
+    use_utc(spark)
+    store, checkpoint = _dirs(spark, "login_failure_bursts_stream", store, checkpoint)
+    fails = jobs.stream_table(spark, root, "login_log", max_files_per_trigger).where(
+        F.col("status") == F.lit("fail"))
+    return run_pattern_stream(
+        fails, store=store, checkpoint=checkpoint, key="user_id", time="ts", tiebreak="log_id",
+        cols=_LOGIN_COLS, delay=delay_s, carry=2,
+        match=lambda pool: bursts_of(pool, slice_rows=slice_rows),
+        end_col="third_log_id", match_cols=_BURST_COLS, timeout_s=TIMEOUT_S)

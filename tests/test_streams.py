@@ -170,3 +170,14 @@ def test_rack_pattern_stream_restart_equals_batch(spark, sf001):
     got = replays.rack_temperature_warnings_stream(spark, src, store=store, checkpoint=ck,
                                                    max_files_per_trigger=1)
     assert_same(got, sf001, alerts.RACK_TEMPERATURE_WARNINGS_SQL)
+
+
+def test_login_burst_stream_over_several_batches_equals_batch(spark, sf001):
+    from eddy.plans import alerts, replays
+
+    work = tempfile.mkdtemp(prefix="eddy-logins-")
+    parts = _split(spark, sf001, "login_log", "log_id", work, PARTS)
+    src = os.path.join(work, "src")
+    _feed(parts, os.path.join(src, "login_log.parquet"))
+    got = replays.login_failure_bursts_stream(spark, src, max_files_per_trigger=1)
+    assert_same(got, sf001, alerts.LOGIN_FAILURE_BURSTS_SQL)
