@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import trimmed_comma_tokens
 from eddy.operators.changelog import as_retractions
-from eddy.operators.ordered import add_slice, dedupe_by, micros_of, pick_width, running
+from eddy.operators.ordered import (
+    add_slice,
+    dedupe_by,
+    micros_of,
+    neighbor,
+    pick_width,
+    row_number_in,
+    running,
+)
 from eddy.plans.alerts import alerts_of, bursts_of, warnings_of
 from eddy.plans.sensors import ARRIVAL, late_emissions, late_status
 from eddy.session import fresh_dir, use_utc
@@ -329,3 +337,111 @@ def login_failure_bursts_stream(spark: SparkSession, root: str, delay_s: int = 6
         cols=_LOGIN_COLS, delay=delay_s, carry=2,
         match=lambda pool: bursts_of(pool, slice_rows=slice_rows),
         end_col="third_log_id", match_cols=_BURST_COLS, timeout_s=TIMEOUT_S)
+
+
+# --- inactivity timers across micro-batches --------------------------------------------------
+
+_TIMER_STATE = ("part STRING, reading_id LONG, sensor_id STRING, ts LONG, arrival_ts TIMESTAMP, "
+                "cnt LONG, max_ts LONG, batch_id LONG")
+_TIMER_COLS = ["part", "reading_id", "sensor_id", "ts", "arrival_ts", "cnt", "max_ts"]
+
+
+def _timer_state(spark: SparkSession, store: str, batch_id: int | None) -> DataFrame | None:
+    path = f"{store}/state"
+    if not jobs._is_dir(spark, path):
+        return None
+    df = spark.read.schema(_TIMER_STATE).parquet(path)
+    if batch_id is not None:
+        df = df.where(F.col("batch_id") < F.lit(batch_id))
+    top = df.agg(F.max("batch_id")).first()[0]
+    return None if top is None else df.where(F.col("batch_id") == F.lit(top)).drop("batch_id")
+
+
+def timeout_batch(batch: DataFrame, batch_id: int, *, store: str, gap_ms: int,
+                  delay_ms: int) -> None:
+    """Decide the timers of one micro-batch of readings.
+
+    A reading's timer is decided when the next reading of its sensor
+    arrives: it fires if that reading met a watermark at or past
+    ``ts + gap``.  Each sensor's last reading stays undecided ('open') in
+    the state with its running count; a 'mark' row carries the largest
+    event time seen, so the per-event watermark continues across batches.
+    """
+    spark = batch.sparkSession
+    state = _timer_state(spark, store, batch_id)
+    prev = None
+    opened = None
+    if state is not None:
+        prev = state.where(F.col("part") == "mark").agg(F.max("max_ts")).first()[0]
+        opened = state.where(F.col("part") == "open")
+    rows = batch.dropDuplicates(["reading_id"]).select("reading_id", "sensor_id", "ts",
+                                                        "arrival_ts")
+    pos = micros_of("arrival_ts", "timestamp")
+    sliced = dedupe_by(add_slice(rows, pos, pick_width(rows, pos)), [], "reading_id")
+    m = running(sliced, keys=[], order=ARRIVAL, value=F.col("ts"), out="_m_in", how="max",
+                inclusive=False)
+    m = m.withColumn("_me", F.greatest("_m_in", F.lit(prev).cast("long"))).withColumn(
+        "_wm", F.col("_me") * F.lit(1000) - F.lit(delay_ms + 1))
+    counted = row_number_in(m, keys=["sensor_id"], order=ARRIVAL, out="_pos")
+    if opened is not None:
+        base = opened.select("sensor_id", F.col("cnt").alias("_base"))
+        counted = counted.join(base, "sensor_id", "left")
+    else:
+        counted = counted.withColumn("_base", F.lit(None).cast("long"))
+    current = counted.select("reading_id", "sensor_id", "ts", "arrival_ts",
+                             (F.coalesce("_base", F.lit(0)) + F.col("_pos")).alias("cnt"), "_wm")
+    pool = current
+    if opened is not None:
+        pool = current.unionByName(opened.select(
+            "reading_id", "sensor_id", "ts", "arrival_ts", "cnt",
+            F.lit(None).cast("long").alias("_wm")))
+    pos2 = micros_of("arrival_ts", "timestamp")
+    pool = add_slice(pool, pos2, pick_width(pool, pos2))
+    nxt = neighbor(pool, keys=["sensor_id"], order=ARRIVAL, fields=["_wm"], out="_next",
+                   direction="next")
+    decided = nxt.where(F.col("_next").isNotNull())
+    fired = decided.where(F.col("_next._wm") >= F.col("ts") * F.lit(1000) + F.lit(gap_ms))
+    _overwrite_batch(fired.select("reading_id", "sensor_id", "ts", "cnt"), batch_id,
+                     f"{store}/fired")
+    still_open = nxt.where(F.col("_next").isNull()).select(
+        F.lit("open").alias("part"), "reading_id", "sensor_id", "ts", "arrival_ts", "cnt",
+        F.lit(None).cast("long").alias("max_ts"))
+    top = rows.agg(F.max("ts")).first()[0]
+    seen = max([x for x in (prev, top) if x is not None], default=None)
+    mark = spark.createDataFrame([("mark", seen)], "part STRING, max_ts LONG").select(
+        "part", F.lit(None).cast("long").alias("reading_id"),
+        F.lit(None).cast("string").alias("sensor_id"), F.lit(None).cast("long").alias("ts"),
+        F.lit(None).cast("timestamp").alias("arrival_ts"), F.lit(None).cast("long").alias("cnt"),
+        "max_ts")
+    _overwrite_batch(still_open.select(*_TIMER_COLS).unionByName(mark.select(*_TIMER_COLS)),
+                     batch_id, f"{store}/state")
+
+
+def sensor_inactivity_timeout_stream(spark: SparkSession, root: str, gap_ms: int = 1000,
+                                     delay_ms: int = 60_000, store: str | None = None,
+                                     checkpoint: str | None = None,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Inactivity timers from a stream; at end of input every open timer fires."""
+    use_utc(spark)
+    store, checkpoint = _dirs(spark, "sensor_inactivity_timeout_stream", store, checkpoint)
+    readings = jobs.without_redeliveries(
+        jobs.stream_table(spark, root, "sensor_readings", max_files_per_trigger),
+        key="reading_id", arrival="arrival_ts")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        timeout_batch(batch, batch_id, store=store, gap_ms=gap_ms, delay_ms=delay_ms)
+
+    q = (readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+         .trigger(availableNow=True).start())
+    jobs.run_available(q, TIMEOUT_S)
+    cols = ["reading_id", "sensor_id", "ts", "cnt"]
+    fired_path = f"{store}/fired"
+    fired = spark.read.parquet(fired_path).select(*cols) if jobs._is_dir(
+        spark, fired_path) else None
+    state = _timer_state(spark, store, None)
+    pending = None if state is None else state.where(F.col("part") == "open").select(*cols)
+    parts = [d for d in (fired, pending) if d is not None]
+    out = parts[0]
+    for d in parts[1:]:
+        out = out.unionByName(d)
+    return out.dropDuplicates(["reading_id"])

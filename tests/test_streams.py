@@ -181,3 +181,20 @@ def test_login_burst_stream_over_several_batches_equals_batch(spark, sf001):
     _feed(parts, os.path.join(src, "login_log.parquet"))
     got = replays.login_failure_bursts_stream(spark, src, max_files_per_trigger=1)
     assert_same(got, sf001, alerts.LOGIN_FAILURE_BURSTS_SQL)
+
+
+def test_inactivity_timer_stream_restart_equals_batch(spark, sf001):
+    from eddy.plans import replays, sensors
+
+    work = tempfile.mkdtemp(prefix="eddy-timers-")
+    parts = _split(spark, sf001, "sensor_readings", "arrival_ts", work, PARTS)
+    src = os.path.join(work, "src")
+    table_dir = os.path.join(src, "sensor_readings.parquet")
+    store, ck = os.path.join(work, "store"), os.path.join(work, "ck")
+    _feed(parts[:2], table_dir)
+    replays.sensor_inactivity_timeout_stream(spark, src, store=store, checkpoint=ck,
+                                             max_files_per_trigger=1).count()
+    _feed(parts[2:], table_dir)
+    got = replays.sensor_inactivity_timeout_stream(spark, src, store=store, checkpoint=ck,
+                                                   max_files_per_trigger=1)
+    assert_same(got, sf001, sensors.SENSOR_INACTIVITY_TIMEOUT_SQL)
