@@ -445,3 +445,35 @@ def sensor_inactivity_timeout_stream(spark: SparkSession, root: str, gap_ms: int
     for d in parts[1:]:
         out = out.unionByName(d)
     return out.dropDuplicates(["reading_id"])
+
+
+# --- delayed notices -------------------------------------------------------------------------
+
+def sensor_delayed_notice_stream(spark: SparkSession, root: str, delay_s: int = 5,
+                                 horizon: str = "10 minutes", store: str | None = None,
+                                 checkpoint: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One notice per sensor and instant ``delay_s`` after each arrival, from a stream.
+
+    Requests are counted per sensor and arrival instant, the column the
+    stream is watermarked on (``horizon`` behind the latest arrival), so a
+    notice's state is dropped once it can get no more requests; the fire
+    time is the arrival instant plus ``delay_s``, and updated counts are
+    upserted per notice.
+    """
+    use_utc(spark)
+    store, checkpoint = _dirs(spark, "sensor_delayed_notice_stream", store, checkpoint)
+    readings = jobs.without_redeliveries(
+        jobs.stream_table(spark, root, "sensor_readings", max_files_per_trigger),
+        key="reading_id", arrival="arrival_ts", horizon=horizon)
+    counts = readings.groupBy("sensor_id", "arrival_ts").agg(
+        F.count(F.lit(1)).alias("requests")).select(
+        "sensor_id",
+        (F.col("arrival_ts") + F.make_dt_interval(secs=F.lit(delay_s))).alias("fire_ts"),
+        "requests")
+    q = jobs.upsert_stream(counts, store=store, checkpoint=checkpoint,
+                           key=["sensor_id", "fire_ts"], rank=[], values=["requests"],
+                           output_mode="update")
+    jobs.run_available(q, TIMEOUT_S)
+    return jobs.read_store(spark, store, key=["sensor_id", "fire_ts"], rank=[],
+                           values=["requests"])

@@ -198,3 +198,14 @@ def test_inactivity_timer_stream_restart_equals_batch(spark, sf001):
     got = replays.sensor_inactivity_timeout_stream(spark, src, store=store, checkpoint=ck,
                                                    max_files_per_trigger=1)
     assert_same(got, sf001, sensors.SENSOR_INACTIVITY_TIMEOUT_SQL)
+
+
+def test_delayed_notice_stream_over_several_batches_equals_batch(spark, sf001):
+    from eddy.plans import replays, sensors
+
+    work = tempfile.mkdtemp(prefix="eddy-notices-")
+    parts = _split(spark, sf001, "sensor_readings", "arrival_ts", work, PARTS)
+    src = os.path.join(work, "src")
+    _feed(parts, os.path.join(src, "sensor_readings.parquet"))
+    got = replays.sensor_delayed_notice_stream(spark, src, max_files_per_trigger=1)
+    assert_same(got, sf001, sensors.SENSOR_DELAYED_NOTICE_SQL)
