@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import shards
+from eddy.llm import shards, warc
 from eddy.session import fresh_dir
 
 END_OF_DOCUMENT = 2
@@ -25,3 +25,12 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     shards.write_shards(docs, target, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_OF_DOCUMENT)
     return shards.read_documents(spark, target, docs).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and read every record back, chunk by chunk."""
+    target = fresh_dir(spark, "page_archives")
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), target)
+    return warc.read_archives(spark, target).where("last").select(
+        "page_id", F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"),
+        "record_type", "refers_to")
