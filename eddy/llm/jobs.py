@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import shards, warc
+from eddy.llm import packing, shards, warc
 from eddy.session import fresh_dir
 
 END_OF_DOCUMENT = 2
@@ -34,3 +34,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, target).where("last").select(
         "page_id", F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place all documents in training sequences of 2048 tokens."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(docs, fresh_dir(spark, "packed_documents"), tokenizer).drop("ids")

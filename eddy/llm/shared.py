@@ -34,5 +34,5 @@ def stored(frame: DataFrame, folder: str) -> DataFrame:
     It outlives lost executors and is computed once.
     """
     spark: SparkSession = frame.sparkSession
-    frame.write.parquet(folder)
+    frame.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
