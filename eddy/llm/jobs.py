@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import packing, shards, warc
+from eddy.llm import packing, personal_data, shards, warc
 from eddy.session import fresh_dir
 
 END_OF_DOCUMENT = 2
@@ -41,3 +41,22 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(docs, fresh_dir(spark, "packed_documents"), tokenizer).drop("ids")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs).select("doc_id", "spans")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    kinds = ("email", "ip", "card", "phone")
+    basic = F.filter("spans", lambda s: s["rank"] < len(kinds))
+    return found.select(
+        "doc_id",
+        *map(number, kinds),
+        F.sha2(joined(basic), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
