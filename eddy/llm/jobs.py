@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import packing, personal_data, shards, warc
+from eddy.llm import packing, personal_data, repeated_passages, shards, warc
 from eddy.session import fresh_dir
 
 END_OF_DOCUMENT = 2
@@ -60,3 +60,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *map(number, kinds),
         F.sha2(joined(basic), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the passages of 13 words or more that an earlier one has."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    kept = repeated_passages.remove_repeated(docs, fresh_dir(spark, "unrepeated_documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
