@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import packing, personal_data, repeated_passages, shards, warc
+from eddy.llm import packing, personal_data, repeated_passages, shards, simhash, warc
 from eddy.session import fresh_dir
 
 END_OF_DOCUMENT = 2
@@ -67,3 +67,10 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     kept = repeated_passages.remove_repeated(docs, fresh_dir(spark, "unrepeated_documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the near-duplicate group of every document by SimHash."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = simhash.near_duplicates(docs, fresh_dir(spark, "near_duplicate_documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
