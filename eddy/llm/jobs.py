@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import packing, personal_data, repeated_passages, shards, simhash, warc
+from eddy.llm import language, neighbours, packing, personal_data, repeated_passages, shards, simhash, warc
 from eddy.session import fresh_dir
 
 END_OF_DOCUMENT = 2
@@ -74,3 +74,18 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = simhash.near_duplicates(docs, fresh_dir(spark, "near_duplicate_documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language from the other two thirds of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the five nearest embeddings of every fiftieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    found = neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
