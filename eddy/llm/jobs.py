@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, neighbours, packing, personal_data, repeated_passages, shards, simhash, warc
+from eddy.llm import language, neighbours, packing, personal_data, quality, repeated_passages, shards, simhash, warc
+from eddy.llm.shared import stored
 from eddy.session import fresh_dir
 
 END_OF_DOCUMENT = 2
@@ -89,3 +90,14 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
     found = neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document and judge it by fixed limits, then by learned rules."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    measured = stored(quality.add_statistics(docs).drop("text"), fresh_dir(spark, "document_quality"))
+    rules = quality.learn_from_labels(measured, spark.read.parquet(f"{folder}/labels.parquet"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & quality.verdict(rules)).alias("kept"))
