@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, neighbours, packing, personal_data, quality, repeated_passages, shards, simhash, warc
+from eddy.llm import language, neighbours, packing, personal_data, quality, repeated_passages, sentence_pieces, shards, simhash, warc
 from eddy.llm.shared import stored
 from eddy.session import fresh_dir
 
@@ -101,3 +101,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & quality.verdict(rules)).alias("kept"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document as SentencePiece ids and tell whether they decode to its text."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, model), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -18,7 +18,7 @@ from eddy.llm.words import expand
 
 #: Remembered words of a worker: about 100 MB.
 REMEMBERED = 600_000
-#: White space beyond ASCII; texts that hold any are encoded in one piece.
+#: White space beyond ASCII, which pre-tokenisers group with ASCII white space.
 WIDE_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
 
 _encoders: dict[str, Encoder] = {}
@@ -27,6 +27,9 @@ _encoders: dict[str, Encoder] = {}
 class Encoder:
     """Ids of texts as flat arrays."""
 
+    #: Texts that this pattern matches are encoded in one piece.
+    uncut = WIDE_SPACE
+
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
@@ -34,13 +37,16 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def compute(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of pieces that aren't remembered."""
+        return [one.ids for one in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def ids(self, pieces: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each piece."""
         found = list(map(self.known.get, pieces))
         new = [i for i, ids in enumerate(found) if ids is None]
-        encoded = self.tokenizer.encode_batch_fast([pieces[i] for i in new], add_special_tokens=False)
-        for i, one in zip(new, encoded, strict=True):
-            found[i] = np.array(one.ids, "<u4").tobytes()
+        for i, one in zip(new, self.compute([pieces[i] for i in new]), strict=True):
+            found[i] = np.array(one, "<u4").tobytes()
             if len(self.known) < REMEMBERED and len(pieces[i]) < 64:
                 self.known[pieces[i]] = found[i]
         return found
@@ -54,7 +60,7 @@ class Encoder:
         space = (data == 32) | ((data >= 9) & (data <= 13))
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = space[1:] & ~space[:-1]
-        for i in np.flatnonzero(pc.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)):
+        for i in np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)):
             cut[offsets[i] : offsets[i + 1]] = False
         cut[offsets] = True
         cuts = np.flatnonzero(cut).astype(np.int32)
