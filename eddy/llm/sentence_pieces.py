@@ -37,6 +37,7 @@ class PieceEncoder(Encoder):
     """Encodes with a byte-pair model that has byte pieces and changes no characters."""
 
     uncut = SPACE
+    cut_at_marks = False
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -52,7 +53,7 @@ class PieceEncoder(Encoder):
         self.data = [model.id_to_piece(i).replace(SPACE, " ").encode() if i not in special else b"" for i in numbers]
         for byte, i in enumerate(self.byte_ids):
             self.data[i] = bytes([byte])
-        self.known: dict[str, bytes] = {}
+        self.forget()
         self.parts: dict[str, list[int]] = {}
         self.neighbours = lru_cache(1 << 18)(self.are_neighbours)
 

@@ -2,13 +2,17 @@
 
 Natural text repeats its words, so each worker remembers the ids of words it
 has met and hands only new ones to the tokenizer.  That is exact because
-pre-tokenisers that split at white space never look across such a cut; the
-cut is made before a white-space character that follows another character.
+pre-tokenisers never look across the places where texts are cut: before a
+white-space character that follows another character, and between a letter and
+a punctuation mark.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +20,9 @@ import pyarrow.compute as pc
 
 from eddy.llm.words import expand
 
-#: Remembered words of a worker: about 100 MB.
-REMEMBERED = 600_000
+#: A worker remembers new words until it has this many: about 200 MB.
+REMEMBERED = 1_000_000
+MARKS = np.frombuffer(b",.;:!?", np.uint8)
 #: White space beyond ASCII, which pre-tokenisers group with ASCII white space.
 WIDE_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
 
@@ -29,27 +34,42 @@ class Encoder:
 
     #: Texts that this pattern matches are encoded in one piece.
     uncut = WIDE_SPACE
+    #: Whether a mark after a letter always begins a new token.
+    cut_at_marks = True
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.forget()
 
-    def compute(self, pieces: list[str]) -> list[list[int]]:
+    def forget(self) -> None:
+        """Start with no remembered pieces."""
+        self.known: dict[str, int] = {}
+        self.flat, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def compute(self, pieces: list[str]) -> Iterator[list[int]]:
         """Ids of pieces that aren't remembered."""
-        return [one.ids for one in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def ids(self, pieces: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each piece."""
-        found = list(map(self.known.get, pieces))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, one in zip(new, self.compute([pieces[i] for i in new]), strict=True):
-            found[i] = np.array(one, "<u4").tobytes()
-            if len(self.known) < REMEMBERED and len(pieces[i]) < 64:
-                self.known[pieces[i]] = found[i]
-        return found
+        return (one.ids for one in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+
+    def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of many pieces, and where each piece's begin there and how many it has."""
+        at = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(at < 0)
+        flat, sizes = self.flat, self.sizes
+        if len(new):
+            missing = [pieces[i] for i in new.tolist()]
+            more, ids = np.empty(len(new), np.int64), array("I")
+            for i, one in enumerate(self.compute(missing)):
+                more[i] = len(one)
+                ids.extend(one)
+            at[new] = len(sizes) + np.arange(len(new))
+            flat, sizes = np.concatenate([flat, np.frombuffer(ids, "<u4")]), np.concatenate([sizes, more])
+            if len(self.known) < REMEMBERED:
+                self.known.update(zip(missing, at[new].tolist(), strict=True))
+                self.flat, self.sizes = flat, sizes
+        return flat, (np.cumsum(sizes) - sizes)[at], sizes[at]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, joined, and how many each has; a null text is empty."""
@@ -60,6 +80,9 @@ class Encoder:
         space = (data == 32) | ((data >= 9) & (data <= 13))
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = space[1:] & ~space[:-1]
+        if self.cut_at_marks:
+            letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+            cut[1:-1] |= letter[:-1] & np.isin(data[1:], MARKS)
         for i in np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)):
             cut[offsets[i] : offsets[i + 1]] = False
         cut[offsets] = True
@@ -67,11 +90,10 @@ class Encoder:
         if len(cuts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer).dictionary_encode()
-        ids = self.ids(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, starts, sizes = self.look_up(pieces.dictionary.to_pylist())
         codes = pieces.indices.to_numpy()
         lengths = sizes[codes]
-        flat = expand(np.frombuffer(b"".join(ids), "<u4"), (np.cumsum(sizes) - sizes)[codes], lengths)
+        flat = expand(flat, starts[codes], lengths)
         done = np.concatenate(([0], np.cumsum(lengths)))[np.searchsorted(cuts, offsets)]
         return flat, np.diff(done)
 
