@@ -49,8 +49,9 @@ def strip_one_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-INT32_TEXT = r"^[+-]?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
+# \A and \z, since $ also matches before a final line break.
+INT32_TEXT = r"\A[+-]?[0-9]+\z"
+DIGITS_TEXT = r"\A[0-9]+\z"
 
 
 def int32_or_null(text: Column, pattern: str = INT32_TEXT) -> Column:

@@ -19,9 +19,11 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def map_partitions(df: DataFrame, make: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
@@ -91,44 +93,47 @@ def fold_groups(df: DataFrame, keys: Sequence[str], agg: Aggregate,
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType([*key_fields, T.StructField("_acc", T.BinaryType())])
 
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         pool, size = [], 0
-        for pdf in batches:
-            pool.append(pdf)
-            size += len(pdf)
+        for batch in batches:
+            pool.append(batch)
+            size += batch.num_rows
             if size >= chunk_rows:
-                yield pd.concat(pool, ignore_index=True)
+                yield frame(pa.Table.from_batches(pool))
                 pool, size = [], 0
         if pool:
-            yield pd.concat(pool, ignore_index=True)
+            yield frame(pa.Table.from_batches(pool))
+
+    def frame(table: pa.Table) -> pd.DataFrame:
+        rows = table.to_pandas()
+        for k in keys:  # pandas would turn 64-bit integers beside nulls into floats
+            rows[k] = pd.Series(table[k].to_pylist(), dtype=object)
+        return rows
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for pdf in chunks(batches):
             for key, rows in pdf.groupby(keys, dropna=False, sort=False):
-                k = key if isinstance(key, tuple) else (key,)
+                k = tuple(None if pd.isna(part) else part for part in (key if isinstance(key, tuple) else (key,)))
                 accs[k] = agg.add(accs.get(k, agg.create()), rows)
-        out = [(*k, pickle.dumps(a)) for k, a in accs.items()]
-        yield pd.DataFrame(out, columns=[*keys, "_acc"])
+        yield batch_of([{**dict(zip(keys, k)), "_acc": pickle.dumps(a)} for k, a in accs.items()], partial_schema)
 
     out_fields = T._parse_datatype_string(result_schema)
     final_schema = T.StructType([*key_fields, *out_fields.fields])
-    names = [f.name for f in final_schema.fields]
 
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batch_of(rows: list[dict], schema: T.StructType) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict = {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                k = tuple(row[: len(keys)])
-                acc = pickle.loads(row[len(keys)])
+        for batch in batches:
+            for row in batch.to_pylist():
+                acc = pickle.loads(row.pop("_acc"))
+                k = tuple(row.values())
                 merged[k] = agg.merge(merged[k], acc) if k in merged else acc
-        out = []
-        for k, acc in merged.items():
-            res = agg.result(acc)
-            out.append({**dict(zip(keys, k)), **res})
-        yield pd.DataFrame(out, columns=names)
+        yield batch_of([{**dict(zip(keys, k)), **agg.result(acc)} for k, acc in merged.items()], final_schema)
 
     # All accumulators of a key meet in one partition after the hash exchange;
     # each partition then merges its keys in one pass.
-    partials = df.mapInPandas(partial, partial_schema)
-    return partials.repartition(*keys).mapInPandas(final, final_schema)
+    partials = df.mapInArrow(partial, partial_schema)
+    return partials.repartition(*keys).mapInArrow(final, final_schema)

@@ -28,7 +28,7 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     integer, ``product_id`` a string or null.  ``click_count`` is a JSON
     integer or a digit string, otherwise null (the row is kept).
     """
-    obj = J.parse_object(F.col("payload"))
+    obj = F.col("_object")
     valid = (
         obj.isNotNull()
         & J.is_string(obj, "user_id")
@@ -36,7 +36,8 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
         & J.is_string_or_null(obj, "product_id")
     )
     event_time = F.timestamp_seconds(J.long_field(obj, "ts"))
-    return topic(messages, "user_clicks").select(
+    parsed = topic(messages, "user_clicks").withColumn("_object", J.parse_object(F.col("payload")))
+    return parsed.select(
         "msg_id", "arrival_ts", "payload",
         J.string_field(obj, "user_id").alias("user_id"),
         J.string_field(obj, "product_id").alias("product_id"),
@@ -50,14 +51,15 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
 
 def decode_keyed_clicks(messages: DataFrame) -> DataFrame:
     """``user_clicks_keyed`` JSON payloads keyed by a non-null string ``row_key``."""
-    obj = J.parse_object(F.col("payload"))
+    obj = F.col("_object")
     valid = (
         obj.isNotNull()
         & J.is_string(obj, "row_key")
         & J.is_string_or_null(obj, "user_id")
         & J.is_string_or_null(obj, "product_id")
     )
-    return topic(messages, "user_clicks_keyed").select(
+    parsed = topic(messages, "user_clicks_keyed").withColumn("_object", J.parse_object(F.col("payload")))
+    return parsed.select(
         "msg_id", "arrival_ts", "payload",
         J.string_field(obj, "row_key").alias("row_key"),
         J.string_field(obj, "user_id").alias("user_id"),
@@ -134,10 +136,11 @@ def decode_json_words(lines: DataFrame) -> DataFrame:
     Valid: one complete object, ``word`` a string, ``count`` a 32-bit JSON
     integer or a string of base-10 digits within 32 bits.
     """
-    obj = J.parse_object(F.col("line"))
+    obj = F.col("_object")
     count = J.int_or_digit_string(obj, "count")
     valid = obj.isNotNull() & J.is_string(obj, "word") & count.isNotNull()
-    return files_ending(lines, ".json").select(
+    parsed = files_ending(lines, ".json").withColumn("_object", J.parse_object(F.col("line")))
+    return parsed.select(
         "file_name", "line_no", "line",
         J.string_field(obj, "word").alias("word"),
         count.alias("count"),
