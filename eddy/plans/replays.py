@@ -33,8 +33,6 @@ from eddy.streaming.profile import use_rocksdb
 from eddy.streaming.windows import interval_join_stream, read_windows, window_updates, \
     windows_to_store
 
-TIMEOUT_S = 900.0
-
 
 def _dirs(spark: SparkSession, name: str, store: str | None, checkpoint: str | None):
     base = fresh_dir(spark, name)
@@ -57,7 +55,7 @@ def sensor_tumbling_sum_stream(spark: SparkSession, root: str, size_s: int = 5,
         aggs={"readings": F.count(F.lit(1)), "vc_sum": F.sum(F.col("vc").cast("long")),
               "first_ts": F.min_by("ts", F.struct("arrival_ts", "reading_id"))})
     windows_to_store(updates, keys=["sensor_id"], values=values, store=store,
-                     checkpoint=checkpoint, timeout_s=TIMEOUT_S)
+                     checkpoint=checkpoint)
     return read_windows(spark, store, keys=["sensor_id"], values=values).select(
         "sensor_id", "window_start", "window_end", *values)
 
@@ -76,7 +74,7 @@ def word_count_arrival_windows_stream(spark: SparkSession, root: str, size_s: in
     updates = window_updates(tokens, keys=["word"], time="arrival_ts", size_s=size_s,
                              slide_s=None, delay=delay, aggs={"count": F.count(F.lit(1))})
     windows_to_store(updates, keys=["word"], values=["count"], store=store,
-                     checkpoint=checkpoint, timeout_s=TIMEOUT_S)
+                     checkpoint=checkpoint)
     return read_windows(spark, store, keys=["word"], values=["count"]).select(
         "window_start", "window_end", "word", "count")
 
@@ -103,7 +101,7 @@ def order_receipt_interval_join_stream(spark: SparkSession, root: str, lower_s:
     out = pairs.select(F.col("l.log_id").alias("log_id"), F.col("l.tx_id").alias("tx_id"),
                        F.col("l.pay_ts").alias("pay_ts"), F.col("r.receipt_ts").alias("receipt_ts"),
                        F.col("r.channel").alias("channel"))
-    jobs.run_available(jobs.file_sink(out, target, checkpoint), TIMEOUT_S)
+    jobs.run_available(jobs.file_sink(out, target, checkpoint))
     return spark.read.schema(
         "log_id BIGINT, tx_id STRING, pay_ts BIGINT, receipt_ts BIGINT, channel STRING"
     ).parquet(target)
@@ -129,7 +127,7 @@ def _counted_to_files(spark: SparkSession, tokens: DataFrame, name: str, target:
     counted = running_counts_stream(tokens, key="word", order=_TOKEN_ORDER,
                                     columns=["msg_id", "pos", "word"], output_schema=_COUNTED)
     out = as_retractions(counted) if retract else counted
-    jobs.run_available(jobs.file_sink(out, target, checkpoint), TIMEOUT_S)
+    jobs.run_available(jobs.file_sink(out, target, checkpoint))
     if retract:
         return spark.read.schema(
             "msg_id LONG, pos INT, is_add BOOLEAN, word STRING, cnt LONG").parquet(target)
@@ -213,7 +211,7 @@ def _late_store(spark: SparkSession, root: str, name: str, size_s: int, delay_s:
 
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
          .trigger(availableNow=True).start())
-    jobs.run_available(q, TIMEOUT_S)
+    jobs.run_available(q)
     rows = spark.read.parquet(f"{store}/rows")
     first = rows.groupBy("reading_id").agg(
         F.min_by(F.struct(*_CLASSIFIED), "batch_id").alias("_r")).select("_r.*")
@@ -252,9 +250,9 @@ def _count_windows(spark: SparkSession, root: str, name: str, size: int, slide:
     target, checkpoint = _dirs(spark, name, target, checkpoint)
     readings = jobs.without_redeliveries(
         jobs.stream_table(spark, root, "sensor_readings", max_files_per_trigger),
-        key="reading_id", arrival="arrival_ts")
+        key="reading_id")
     out = count_windows_stream(readings, size, slide)
-    jobs.run_available(jobs.file_sink(out, target, checkpoint), TIMEOUT_S)
+    jobs.run_available(jobs.file_sink(out, target, checkpoint))
     return spark.read.schema(COUNT_WINDOW_OUTPUT).parquet(target)
 
 
@@ -305,7 +303,7 @@ def rack_temperature_warnings_stream(spark: SparkSession, root: str, delay_ms: i
         events, store=store, checkpoint=checkpoint, key="rack_id", time="ts_ms",
         tiebreak="event_id", cols=_RACK_COLS, delay=delay_ms, carry=1,
         match=lambda pool: warnings_of(pool, slice_rows=slice_rows),
-        end_col="second_event_id", match_cols=_WARNING_COLS, timeout_s=TIMEOUT_S)
+        end_col="second_event_id", match_cols=_WARNING_COLS)
 
 
 def rack_temperature_alerts_stream(spark: SparkSession, root: str, delay_ms: int = 60_000,
@@ -336,7 +334,7 @@ def login_failure_bursts_stream(spark: SparkSession, root: str, delay_s: int = 6
         fails, store=store, checkpoint=checkpoint, key="user_id", time="ts", tiebreak="log_id",
         cols=_LOGIN_COLS, delay=delay_s, carry=2,
         match=lambda pool: bursts_of(pool, slice_rows=slice_rows),
-        end_col="third_log_id", match_cols=_BURST_COLS, timeout_s=TIMEOUT_S)
+        end_col="third_log_id", match_cols=_BURST_COLS)
 
 
 # --- inactivity timers across micro-batches --------------------------------------------------
@@ -426,14 +424,14 @@ def sensor_inactivity_timeout_stream(spark: SparkSession, root: str, gap_ms: int
     store, checkpoint = _dirs(spark, "sensor_inactivity_timeout_stream", store, checkpoint)
     readings = jobs.without_redeliveries(
         jobs.stream_table(spark, root, "sensor_readings", max_files_per_trigger),
-        key="reading_id", arrival="arrival_ts")
+        key="reading_id")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         timeout_batch(batch, batch_id, store=store, gap_ms=gap_ms, delay_ms=delay_ms)
 
     q = (readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
          .trigger(availableNow=True).start())
-    jobs.run_available(q, TIMEOUT_S)
+    jobs.run_available(q)
     cols = ["reading_id", "sensor_id", "ts", "cnt"]
     fired_path = f"{store}/fired"
     fired = spark.read.parquet(fired_path).select(*cols) if jobs._is_dir(
@@ -450,22 +448,20 @@ def sensor_inactivity_timeout_stream(spark: SparkSession, root: str, gap_ms: int
 # --- delayed notices -------------------------------------------------------------------------
 
 def sensor_delayed_notice_stream(spark: SparkSession, root: str, delay_s: int = 5,
-                                 horizon: str = "10 minutes", store: str | None = None,
+                                 store: str | None = None,
                                  checkpoint: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """One notice per sensor and instant ``delay_s`` after each arrival, from a stream.
 
-    Requests are counted per sensor and arrival instant, the column the
-    stream is watermarked on (``horizon`` behind the latest arrival), so a
-    notice's state is dropped once it can get no more requests; the fire
-    time is the arrival instant plus ``delay_s``, and updated counts are
-    upserted per notice.
+    Requests are counted per sensor and arrival instant, however late a file
+    brings them; the fire time is the arrival instant plus ``delay_s``, and
+    updated counts are upserted per notice.
     """
     use_utc(spark)
     store, checkpoint = _dirs(spark, "sensor_delayed_notice_stream", store, checkpoint)
     readings = jobs.without_redeliveries(
         jobs.stream_table(spark, root, "sensor_readings", max_files_per_trigger),
-        key="reading_id", arrival="arrival_ts", horizon=horizon)
+        key="reading_id")
     counts = readings.groupBy("sensor_id", "arrival_ts").agg(
         F.count(F.lit(1)).alias("requests")).select(
         "sensor_id",
@@ -474,6 +470,6 @@ def sensor_delayed_notice_stream(spark: SparkSession, root: str, delay_s: int =
     q = jobs.upsert_stream(counts, store=store, checkpoint=checkpoint,
                            key=["sensor_id", "fire_ts"], rank=[], values=["requests"],
                            output_mode="update")
-    jobs.run_available(q, TIMEOUT_S)
+    jobs.run_available(q)
     return jobs.read_store(spark, store, key=["sensor_id", "fire_ts"], rank=[],
                            values=["requests"])

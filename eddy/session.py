@@ -25,6 +25,10 @@ def build_session(master: str = "local[*]", app: str = "eddy", **conf: str) -> S
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stream state may outgrow memory: it lies on disk and is uploaded in changes.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -34,7 +38,11 @@ def build_session(master: str = "local[*]", app: str = "eddy", **conf: str) -> S
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all labels and day buckets are UTC."""
+    """Pin the session time zone to UTC; all labels and day buckets are UTC.
+
+    JSON objects that repeat a field are read too, the last one counting.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

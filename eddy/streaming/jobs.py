@@ -12,8 +12,7 @@ restarted with the same folder continues where it stopped:
 * JDBC appends skip keys the table already holds, so a replayed batch
   writes nothing twice.
 
-``run_available`` runs a query over everything available now and waits for
-it with a timeout.
+``run_available`` waits until a query has read everything available now.
 """
 
 from __future__ import annotations
@@ -53,10 +52,11 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def run_available(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; stop it if it overruns."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish; stop it if it overruns a given limit."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
@@ -79,14 +79,13 @@ def file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[
 
 # --- behaviour-log ingests ----------------------------------------------------------
 
-def without_redeliveries(events: DataFrame, key: str = "seq", arrival: str = "ingest_ts",
-                         horizon: str = "1 hour") -> DataFrame:
-    """Drop exact redeliveries (equal ``key``) from a stream with bounded state.
+def without_redeliveries(events: DataFrame, key: str = "seq") -> DataFrame:
+    """Drop exact redeliveries (equal ``key``) from a stream, however late they come.
 
-    Copies share the arrival time, so de-duplication state only needs to
-    live for ``horizon`` past the arrival watermark.
+    The keys seen stay in the state store, since a file may bring events of any age;
+    a watermark would drop old events together with old keys.
     """
-    return events.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark([key])
+    return events.dropDuplicates([key])
 
 
 def ingest_stream(events: DataFrame, target: str, checkpoint: str,
@@ -201,7 +200,6 @@ def ensure_click_table(spark: SparkSession, database: str, table: str, path: str
                        db_location: str) -> str:
     """Create the database and the partitioned click table if missing; return its name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{db_location}'")
-    spark.sql(f"USE {database}")
     full = f"{database}.{table}"
     spark.sql(CLICK_TABLE_DDL.format(table=full, path=path))
     return full
@@ -209,7 +207,7 @@ def ensure_click_table(spark: SparkSession, database: str, table: str, path: str
 
 def clicks_ingest(spark: SparkSession, decoded: DataFrame, *, table: str, path: str,
                   rejects: str, checkpoint: str, delay: str = "5 seconds",
-                  timeout_s: float = 600.0, end_of_input: bool = True) -> list[tuple[str, str]]:
+                  timeout_s: float | None = None, end_of_input: bool = True) -> list[tuple[str, str]]:
     """Stream valid clicks into the partitioned table and rejects aside; commit partitions.
 
     The watermark is the largest event time seen minus ``delay``; an hour

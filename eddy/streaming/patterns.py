@@ -107,7 +107,7 @@ def release_batch(batch: DataFrame, batch_id: int, *, store: str, key: str, time
 def run_pattern_stream(events: DataFrame, *, store: str, checkpoint: str, key: str, time: str,
                        tiebreak: str, cols: Sequence[str], delay: int, carry: int,
                        match: Matcher, end_col: str, match_cols: Sequence[str],
-                       timeout_s: float = 900.0) -> DataFrame:
+                       timeout_s: float | None = None) -> DataFrame:
     """Run the pattern over the available input; return all matches, the end flush included."""
     spark = events.sparkSession
 
