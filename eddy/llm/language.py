@@ -54,21 +54,19 @@ def count_trigrams(docs: DataFrame) -> DataFrame:
     """How often each trigram occurs in the texts of each language (``lang``, ``gram``, ``n``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in by_size(batches, "text"):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 grams, _ = trigrams(batch["text"].filter(pc.equal(batch["lang"], lang)))
                 found, n = np.unique(grams, return_counts=True)
-                totals.setdefault(lang, np.zeros(1 << 24, np.int32))[found] += n.astype(np.int32)
-                if len(totals) > 8:  # 64 MB each
-                    yield from rows(totals)
-        yield from rows(totals)
-
-    def rows(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        while totals:
-            lang, n = totals.popitem()
-            gram = np.flatnonzero(n)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(gram), pa.string()), "gram": gram.astype(np.int32), "n": n[gram].astype(np.int64)})
+                if lang in totals:
+                    before, times = totals[lang]
+                    found, of = np.unique(np.concatenate([before, found]), return_inverse=True)
+                    n = np.bincount(of, np.concatenate([times, n])).astype(np.int64)
+                totals[lang] = found, n
+        for lang, (found, n) in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(found.astype(np.int32)), pa.array(n)],
+                                             ["lang", "gram", "n"])
 
     counted = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("text").cast("string"), F.col("lang").cast("string"))
     return counted.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

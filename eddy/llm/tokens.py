@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 
 from eddy.llm.words import expand
 
-#: A worker remembers new words until it has this many: about 200 MB.
-REMEMBERED = 1_000_000
+#: A worker remembers new words until it has this many: about 100 MB.
+REMEMBERED = 500_000
 MARKS = np.frombuffer(b",.;:!?", np.uint8)
 #: White space beyond ASCII, which pre-tokenisers group with ASCII white space.
 WIDE_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"

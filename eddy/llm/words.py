@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: UTF-8 bytes of text that are worked on at once, unless one text is longer.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def by_size(batches: Iterator[pa.RecordBatch], column: str,
