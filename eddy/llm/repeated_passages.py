@@ -35,7 +35,7 @@ ROWS = 2
 #: At most so many slices a row: a bit per cell is 256 MB a row.
 MOST_SLICES = 512
 #: Windows that a task gathers before it sends them on.
-GATHERED = 3_000_000
+GATHERED = 2_000_000
 
 
 def window_keys(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
