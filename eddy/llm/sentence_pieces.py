@@ -15,6 +15,7 @@ Texts are cut there first, and the ids of such parts are remembered.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -54,8 +55,8 @@ class PieceEncoder(Encoder):
         for byte, i in enumerate(self.byte_ids):
             self.data[i] = bytes([byte])
         self.forget()
-        self.parts: dict[str, list[int]] = {}
-        self.neighbours = lru_cache(1 << 18)(self.are_neighbours)
+        self.parts: dict[str, bytes] = {}
+        self.neighbours = lru_cache(1 << 17)(self.are_neighbours)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by joining the best pair (the first of equals) again and again."""
@@ -106,28 +107,27 @@ class PieceEncoder(Encoder):
             end -= len(back[end])
         return pieces[::-1]
 
-    def part_ids(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = []
+    def part_ids(self, part: str) -> bytes:
+        held_ids = self.parts.get(part)
+        if held_ids is None:
+            ids = array("I")
             for piece in self.stream(part):
                 held = self.scores.get(piece)
-                ids += [held[1]] if held else [self.byte_ids[b] for b in piece.encode()]
+                ids.extend([held[1]] if held else [self.byte_ids[b] for b in piece.encode()])
+            held_ids = ids.tobytes()
             if len(self.parts) < REMEMBERED and len(part) < 64:
-                self.parts[part] = ids
-        return ids
+                self.parts[part] = held_ids
+        return held_ids
 
-    def compute(self, pieces: list[str]) -> list[list[int]]:
-        out = []
+    def compute(self, pieces: list[str]) -> Iterator[array]:
         for text in pieces:
             text = text.replace(" ", SPACE)
-            ids, start = [], 0
+            ids, start = b"", 0
             for i in range(1, len(text)):
                 if text[i - 1 : i + 1] not in self.joined:
                     ids += self.part_ids(text[start:i])
                     start = i
-            out.append(ids + self.part_ids(text[start:]))
-        return out
+            yield array("I", ids + self.part_ids(text[start:]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As for any encoder; a text that isn't empty starts with a space."""
