@@ -26,37 +26,50 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-# The global order's per-slice summary is broadcast; this bounds its size.
-MAX_SLICES = 200_000
+# Bounds the table of slice bounds in a plan and the broadcast summary of the global order.
+MAX_SLICES = 20_000
 
 
-def pick_width(
-    df: DataFrame,
-    position: Column,
-    target_rows: int = 1_000_000,
-    min_width: int = 1,
-    max_slices: int = MAX_SLICES,
-) -> int:
-    """Slice width (in units of ``position``) for about ``target_rows`` rows a slice.
-
-    One cheap aggregate over a single column gives the span and the count;
-    the width is chosen so that the slice count is at most ``max_slices``
-    and at least ``count / target_rows`` (assuming rows spread over the
-    span), never below ``min_width``.
-    """
-    lo, hi, n = df.agg(F.min(position), F.max(position), F.count(position)).first()
-    if n is None or n == 0 or lo is None:
-        return max(1, int(min_width))
-    span = int(hi) - int(lo) + 1
-    slices = max(1, min(max_slices, n // max(1, target_rows)))
-    width = math.ceil(span / slices)
-    width = max(width, math.ceil(span / max_slices), int(min_width), 1)
-    return int(width)
+def slice_bounds(
+    df: DataFrame, position: Column, target_rows: int = 1_000_000, min_width: int = 1
+) -> list[int]:
+    """Positions at which slices of about ``target_rows`` rows begin, but for the first slice.
 
-
-def add_slice(df: DataFrame, position: Column, width: int, name: str = SLICE) -> DataFrame:
-    """Add the slice number ``floor(position / width)`` as column ``name``."""
-    return df.withColumn(name, F.floor(position / F.lit(int(width))).cast("long"))
+    The bounds are approximate quantiles, so busy hours get narrow slices and
+    a stray early or late row doesn't widen the others.  Slices are at least
+    ``min_width`` wide.  Beyond ``MAX_SLICES`` slices grow instead.  Tables of
+    up to ``target_rows`` rows have one slice, and no bounds.
+    """
+    rows = df.select(position.cast("long").alias("at"))
+    slices = min(MAX_SLICES, math.ceil(rows.agg(F.count("at")).first()[0] / max(1, target_rows)))
+    if slices < 2:
+        return []
+    shares = [i / slices for i in range(1, slices)]
+    bounds: list[int] = []
+    for at in rows.agg(F.percentile_approx("at", shares, max(10_000, 4 * slices))).first()[0]:
+        if not bounds or at - bounds[-1] >= max(1, min_width):
+            bounds.append(at)
+    return bounds
+
+
+def slice_number(position: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at or before ``position``, by binary search."""
+    if not bounds:
+        return F.lit(0).cast("long")
+    table = F.lit(bounds).cast("array<bigint>")
+    steps = F.lit([1 << i for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(table, at + step - 1) <= position, at + step).otherwise(at),
+    ).cast("long")
+
+
+def add_slices(
+    df: DataFrame, position: Column, target_rows: int = 1_000_000, name: str = SLICE
+) -> DataFrame:
+    """Add the number of each row's slice along ``position`` as column ``name``."""
+    return df.withColumn(name, slice_number(position, slice_bounds(df, position, target_rows)))
 
 
 def micros_of(column: str, unit: str) -> Column:
@@ -109,7 +122,7 @@ def running(
 
     ``inclusive`` counts the row itself; otherwise only earlier rows count
     (null when there are none).  ``df`` must carry ``slice_col``, which must
-    not decrease along ``order`` within a key (see :func:`add_slice`).
+    not decrease along ``order`` within a key (see :func:`add_slices`).
     Nulls in ``value`` are skipped, as in SQL aggregates.
     """
     part = [*keys, slice_col]
@@ -204,19 +217,23 @@ def sessions(
     session.  The label is the session's first ``time``.  Rows exactly
     ``gap`` apart stay in one session.
     """
-    order = [time, tiebreak]
-    with_prev = neighbor(df, keys=keys, order=order, fields=[time], out="_prev",
-                         direction="prev", slice_col=slice_col)
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev").isNull() | ((F.col(time) - F.col(f"_prev.{time}")) > F.lit(gap)),
-            F.col(time),
-        ),
-    ).drop("_prev")
-    labelled = running(starts, keys=keys, order=order, value=F.col("_start"), out=out,
-                       how="max", slice_col=slice_col)
-    return labelled.drop("_start")
+    part = [*keys, slice_col]
+    w = Window.partitionBy(*part).orderBy(time, tiebreak)
+    at = F.col(time)
+    # Null in a slice's first row, whose session may have begun in an earlier slice.
+    rows = df.withColumn("_start", F.when(at - F.lag(time).over(w) > F.lit(gap), at))
+    local = rows.withColumn(
+        "_local", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = rows.groupBy(*part).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_start").alias("_inner"))
+    across = Window.partitionBy(*keys).orderBy(slice_col)
+    pause = F.col("_first") - F.lag("_last").over(across)
+    opened = summary.withColumn("_edge", F.when(pause.isNull() | (pause > F.lit(gap)), F.col("_first")))
+    earlier = F.max(F.greatest("_inner", "_edge")).over(
+        across.rowsBetween(Window.unboundedPreceding, -1))
+    carried = opened.select(*part, F.coalesce("_edge", earlier).alias("_carried"))
+    return local.join(carried, part).withColumn(out, F.coalesce("_local", "_carried")).drop(
+        "_start", "_local", "_carried")
 
 
 def with_following(
@@ -224,7 +241,8 @@ def with_following(
     *,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_of: Column,
+    bound: int,
+    bounds: list[int],
     fields: Sequence[str],
     steps: int,
     prefix: str = "next",
@@ -232,29 +250,21 @@ def with_following(
 ) -> DataFrame:
     """Attach the next (or previous) ``steps`` rows of a key for bounded patterns.
 
-    For patterns whose matches span less than a bound ``B`` in time, rows
-    farther than ``B`` away never match.  ``slice_of`` must number slices at
-    least ``B`` wide.  Each row is copied into its neighbour slice, so a
-    slice sees every row up to one slice beyond it, and ``lead``/``lag``
-    run per ``(key, slice)`` with no key ever gathered in one task.  A
-    returned neighbour is always the true one; a null means the true
-    neighbour (if any) lies more than one slice away, so it cannot match.
+    For patterns whose matches span at most ``bound`` in time (the first
+    column of ``order``), rows farther away never match.  ``bounds`` are
+    those of slices at least ``bound`` wide.  Only rows within ``bound`` of a
+    slice's edge are copied into the neighbour slice, and ``lead``/``lag`` run
+    per ``(key, slice)`` with no key ever gathered in one task.  A returned
+    neighbour is always the true one; a null means the true neighbour (if
+    any) lies beyond the bound, so it cannot match.
     Adds columns ``{prefix}1 .. {prefix}{steps}``, structs of ``fields``.
     """
-    shift = -1 if direction == "next" else 1
-    home = df.withColumn("_home", slice_of).withColumn("_native", F.lit(True))
-    spill = home.withColumn("_home", F.col("_home") + F.lit(shift)).withColumn(
-        "_native", F.lit(False)
-    )
-    both = home.unionByName(spill)
+    time, shift = F.col(order[0]), F.lit(-bound if direction == "next" else bound)
+    home = slice_number(time, bounds)
+    both = df.withColumn("_own", home).withColumn(
+        "_home", F.explode(F.array_distinct(F.array("_own", slice_number(time + shift, bounds)))))
     w = Window.partitionBy(*keys, "_home").orderBy(*order)
     rec = F.struct(*[F.col(f) for f in fields])
-    cols = []
-    for i in range(1, steps + 1):
-        fn = F.lead(rec, i) if direction == "next" else F.lag(rec, i)
-        cols.append(fn.over(w).alias(f"{prefix}{i}"))
-    return (
-        both.select("*", *cols)
-        .where(F.col("_native"))
-        .drop("_home", "_native")
-    )
+    step = F.lead if direction == "next" else F.lag
+    found = [step(rec, i).over(w).alias(f"{prefix}{i}") for i in range(1, steps + 1)]
+    return both.select("*", *found).where("_own = _home").drop("_own", "_home")

@@ -12,15 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.ordered import pick_width, with_following
-
-
-def _slices(df: DataFrame, time: str, bound: int, slice_rows: int) -> Column:
-    width = pick_width(df, F.col(time), target_rows=slice_rows, min_width=bound)
-    return F.floor(F.col(time) / F.lit(width)).cast("long")
+from eddy.operators.ordered import slice_bounds, with_following
 
 
 def followed_by(
@@ -38,12 +33,12 @@ def followed_by(
 
     Rows must already be reduced to the events the pattern is about (for
     a "repeated" pattern, other events may come between and are skipped).
-    A neighbour is null when the key has no further row within one slice;
-    since slices are at least ``bound`` wide, such a row cannot complete a
-    match that ends within ``bound``.
+    A neighbour may be null when it lies more than ``bound`` away, as such a
+    row cannot complete a match that ends within ``bound``.
     """
     return with_following(
-        df, keys=keys, order=[time, tiebreak], slice_of=_slices(df, time, bound, slice_rows),
+        df, keys=keys, order=[time, tiebreak], bound=bound,
+        bounds=slice_bounds(df, F.col(time), slice_rows, bound),
         fields=fields, steps=steps, prefix="next", direction="next",
     )
 
@@ -60,6 +55,7 @@ def preceded_by(
 ) -> DataFrame:
     """Each row with the directly preceding row of its key as ``prev1``."""
     return with_following(
-        df, keys=keys, order=[time, tiebreak], slice_of=_slices(df, time, bound, slice_rows),
+        df, keys=keys, order=[time, tiebreak], bound=bound,
+        bounds=slice_bounds(df, F.col(time), slice_rows, bound),
         fields=fields, steps=1, prefix="prev", direction="prev",
     )

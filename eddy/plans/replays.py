@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from eddy.functions.text import trimmed_comma_tokens
 from eddy.operators.changelog import as_retractions
 from eddy.operators.ordered import (
-    add_slice,
+    add_slices,
     dedupe_by,
     micros_of,
     neighbor,
-    pick_width,
     row_number_in,
     running,
 )
@@ -187,7 +186,7 @@ def classify_late_batch(batch: DataFrame, batch_id: int, *, store: str, size_s:
             F.max("max_ts")).first()[0]
     rows = batch.dropDuplicates(["reading_id"])
     pos = micros_of("arrival_ts", "timestamp")
-    sliced = dedupe_by(add_slice(rows, pos, pick_width(rows, pos)), [], "reading_id")
+    sliced = dedupe_by(add_slices(rows, pos), [], "reading_id")
     m = running(sliced, keys=[], order=ARRIVAL, value=F.col("ts"), out="_m_in", how="max",
                 inclusive=False)
     m = m.withColumn("max_earlier_ts", F.greatest("_m_in", F.lit(prev).cast("long")))
@@ -375,7 +374,7 @@ def timeout_batch(batch: DataFrame, batch_id: int, *, store: str, gap_ms: int,
     rows = batch.dropDuplicates(["reading_id"]).select("reading_id", "sensor_id", "ts",
                                                         "arrival_ts")
     pos = micros_of("arrival_ts", "timestamp")
-    sliced = dedupe_by(add_slice(rows, pos, pick_width(rows, pos)), [], "reading_id")
+    sliced = dedupe_by(add_slices(rows, pos), [], "reading_id")
     m = running(sliced, keys=[], order=ARRIVAL, value=F.col("ts"), out="_m_in", how="max",
                 inclusive=False)
     m = m.withColumn("_me", F.greatest("_m_in", F.lit(prev).cast("long"))).withColumn(
@@ -394,7 +393,7 @@ def timeout_batch(batch: DataFrame, batch_id: int, *, store: str, gap_ms: int,
             "reading_id", "sensor_id", "ts", "arrival_ts", "cnt",
             F.lit(None).cast("long").alias("_wm")))
     pos2 = micros_of("arrival_ts", "timestamp")
-    pool = add_slice(pool, pos2, pick_width(pool, pos2))
+    pool = add_slices(pool, pos2)
     nxt = neighbor(pool, keys=["sensor_id"], order=ARRIVAL, fields=["_wm"], out="_next",
                    direction="next")
     decided = nxt.where(F.col("_next").isNotNull())

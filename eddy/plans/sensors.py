@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from eddy.functions.time import clock_label, millis_label
 from eddy.operators.joins import as_of
 from eddy.operators.ordered import (
-    add_slice,
+    add_slices,
     dedupe_by,
     micros_of,
     neighbor,
-    pick_width,
     row_number_in,
     running,
     sessions,
@@ -46,8 +45,7 @@ def distinct_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def _in_arrival_slices(df: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
     pos = micros_of("arrival_ts", "timestamp")
-    width = pick_width(df, pos, target_rows=slice_rows)
-    return dedupe_by(add_slice(df, pos, width), keys, "reading_id")
+    return dedupe_by(add_slices(df, pos, slice_rows), keys, "reading_id")
 
 
 def _vc_sum():
@@ -197,8 +195,7 @@ FROM b GROUP BY sensor_id, ws
 # --- sessions ---------------------------------------------------------------
 
 def _session_rows(df: DataFrame, time_col: str, gap: int, slice_rows: int) -> DataFrame:
-    width = pick_width(df, F.col(time_col), target_rows=slice_rows, min_width=gap)
-    sliced = dedupe_by(add_slice(df, F.col(time_col), width), ["sensor_id"], "reading_id")
+    sliced = dedupe_by(add_slices(df, F.col(time_col), slice_rows), ["sensor_id"], "reading_id")
     return sessions(sliced, keys=["sensor_id"], time=time_col, tiebreak="reading_id", gap=gap)
 
 
@@ -384,31 +381,22 @@ def _late_classified(spark: SparkSession, root: str, size_s: int, delay_s: int,
 
 def late_emissions(c: DataFrame, size_s: int) -> DataFrame:
     """Window emissions of classified readings: the on-time result, then one per late update."""
-    keys = ["sensor_id", "_ws"]
-    on_time = c.where(F.col("status") == "on_time").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n0"), _vc_sum().alias("_s0"))
-    late = c.where(F.col("status") == "late")
-    w = Window.partitionBy(*keys).orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, 0)
-    late_run = late.select(
-        *keys,
-        F.row_number().over(Window.partitionBy(*keys).orderBy(*ARRIVAL)).alias("emission"),
-        F.sum(F.col("vc").cast("long")).over(w).alias("_sl"),
+    late = F.col("status") == "late"
+    # On-time readings first, so running totals are what each emission reports.
+    window = Window.partitionBy("sensor_id", "_ws")
+    w = window.orderBy(late, *ARRIVAL).rowsBetween(Window.unboundedPreceding, 0)
+    counted = c.where(F.col("status") != "dropped").select(
+        "sensor_id", "_ws", late.alias("_late"),
+        F.count(F.lit(1)).over(w).alias("readings"),
+        F.sum(F.col("vc").cast("long")).over(w).alias("vc_sum"),
+        F.count(F.when(~late, 1)).over(window).alias("_on_time"),
     )
-    updates = late_run.join(on_time, keys, "left").select(
-        *keys,
-        F.col("emission").cast("int").alias("emission"),
-        (F.coalesce("_n0", F.lit(0)) + F.col("emission")).cast("long").alias("readings"),
-        F.when(F.col("_s0").isNull() & F.col("_sl").isNull(), F.lit(None).cast("long"))
-        .otherwise(F.coalesce("_s0", F.lit(0)) + F.coalesce("_sl", F.lit(0))).alias("vc_sum"),
-    )
-    first = on_time.select(*keys, F.lit(0).alias("emission"), F.col("_n0").alias("readings"),
-                           F.col("_s0").alias("vc_sum"))
-    both = first.unionByName(updates)
-    return both.select(
+    return counted.where(F.col("_late") | (F.col("readings") == F.col("_on_time"))).select(
         "sensor_id",
         F.timestamp_seconds("_ws").alias("window_start"),
         F.timestamp_seconds(F.col("_ws") + F.lit(size_s)).alias("window_end"),
-        "emission", "readings", "vc_sum",
+        (F.col("readings") - F.col("_on_time")).cast("int").alias("emission"),
+        "readings", "vc_sum",
     )
 
 

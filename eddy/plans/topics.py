@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import trimmed_comma_tokens
 from eddy.operators.changelog import as_retractions
-from eddy.operators.ordered import add_slice, micros_of, pick_width, row_number_in
+from eddy.operators.ordered import add_slices, micros_of, row_number_in
 from eddy.operators.windows import time_windows
 from eddy.session import use_utc
 from eddy.sources.messages import (
@@ -179,7 +179,7 @@ def _raw_tokens(msgs: DataFrame) -> DataFrame:
 
 def _running_word_counts(tokens: DataFrame, slice_rows: int) -> DataFrame:
     pos = micros_of("arrival_ts", "timestamp")
-    sliced = add_slice(tokens, pos, pick_width(tokens, pos, target_rows=slice_rows))
+    sliced = add_slices(tokens, pos, slice_rows)
     return row_number_in(sliced, keys=["word"], order=TOKEN_ORDER, out="cnt")
 
 

@@ -15,10 +15,9 @@ from pyspark.sql import types as T
 
 from eddy.functions.text import dash_label
 from eddy.operators.ordered import (
-    add_slice,
+    add_slices,
     dedupe_by,
     micros_of,
-    pick_width,
     row_number_in,
     sessions,
 )
@@ -36,8 +35,7 @@ def behavior_log(spark: SparkSession, root: str) -> DataFrame:
 
 def _arrival_sliced(df: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
     pos = micros_of("ingest_ts", "timestamp")
-    width = pick_width(df, pos, target_rows=slice_rows)
-    return dedupe_by(add_slice(df, pos, width), keys, "seq")
+    return dedupe_by(add_slices(df, pos, slice_rows), keys, "seq")
 
 
 def _hour(ts_col: str = "ts"):
@@ -136,7 +134,7 @@ def unique_visitor_running_count(spark: SparkSession, root: str,
     first = pv.groupBy("user_id").agg(F.min(F.struct(*ARRIVAL)).alias("_f")).select(
         "user_id", F.col("_f.ingest_ts").alias("ingest_ts"), F.col("_f.seq").alias("seq"))
     pos = micros_of("ingest_ts", "timestamp")
-    sliced = add_slice(first, pos, pick_width(first, pos, target_rows=slice_rows))
+    sliced = add_slices(first, pos, slice_rows)
     return row_number_in(sliced, keys=[], order=ARRIVAL, out="uv_count").select(
         "seq", "user_id", "uv_count")
 
@@ -259,8 +257,7 @@ def user_activity_sessions(spark: SparkSession, root: str, gap_s: int = 5,
                            slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per-user event-time gap sessions, with event and page-view counts."""
     b = behavior_log(spark, root).where(F.col("user_id").isNotNull())
-    width = pick_width(b, F.col("ts"), target_rows=slice_rows, min_width=gap_s)
-    sliced = dedupe_by(add_slice(b, F.col("ts"), width), ["user_id"], "seq")
+    sliced = dedupe_by(add_slices(b, F.col("ts"), slice_rows), ["user_id"], "seq")
     labelled = sessions(sliced, keys=["user_id"], time="ts", tiebreak="seq", gap=gap_s)
     return labelled.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("_last"),
