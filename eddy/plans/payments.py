@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators.joins import as_of, interval_join, window_join
-from eddy.session import use_utc
+from eddy.operators.ordered import add_slices, running
+from eddy.session import fresh_dir, use_utc
+from eddy.sources.files import write_routed
 from eddy.sources.tables import read_table, table_path
 
 
@@ -118,14 +120,16 @@ SELECT log_id, order_id, currency, amount, conversion_rate, rate_time FROM j WHE
 """
 
 
-def daily_converted_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Daily paid orders and revenue converted at the rate in force at payment."""
+def first_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The first logged payment of each order."""
     pays = order_log(spark, root).where(F.col("event") == F.lit("pay"))
     first = pays.groupBy("order_id").agg(F.min_by(F.struct(*pays.columns), "log_id").alias("_p"))
-    first = first.select("_p.*")
-    priced = with_rate(spark, root, first)
+    return first.select("_p.*")
+
+
+def _daily_revenue(priced: DataFrame, *keys: str) -> DataFrame:
     converted = F.col("amount").isNotNull() & F.col("conversion_rate").isNotNull()
-    return priced.groupBy(F.to_date(F.timestamp_seconds("ts")).alias("day")).agg(
+    return priced.groupBy(F.to_date(F.timestamp_seconds("ts")).alias("day"), *keys).agg(
         F.count(F.lit(1)).alias("paid_orders"),
         F.count(F.when(converted, F.lit(1))).alias("converted_orders"),
         F.coalesce(
@@ -135,6 +139,11 @@ def daily_converted_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_converted_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily paid orders and revenue converted at the rate in force at payment."""
+    return _daily_revenue(with_rate(spark, root, first_payments(spark, root)))
+
+
 DAILY_CONVERTED_REVENUE_SQL = f"""
 WITH f AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY log_id) AS k
            FROM order_log WHERE event = 'pay'),
@@ -148,6 +157,69 @@ FROM c GROUP BY 1
 """
 
 
+def channel_revenue_attribution(spark: SparkSession, root: str,
+                                slice_rows: int = 1_000_000) -> DataFrame:
+    """Daily converted revenue by the last channel each payer came through.
+
+    Visits and payments are put in one order per user, and the latest visit is
+    carried forward, so no payment is paired with all of its user's visits.
+    """
+    visits = read_table(spark, root, "behavior_log").where(
+        F.col("channel").isNotNull() & F.col("user_id").isNotNull()).select(
+        "user_id", "ts", F.struct("ts", "seq", "channel").alias("_visit"))
+    paid = first_payments(spark, root).select(
+        "user_id", "ts", F.struct("ts", "currency", "amount").alias("_paid"))
+    both = visits.unionByName(paid, allowMissingColumns=True).withColumn(
+        "_pays", F.col("_paid").isNotNull())
+    seen = running(add_slices(both, F.col("ts"), slice_rows), keys=["user_id"],
+                   order=["ts", "_pays"], value=F.col("_visit"), out="_last", how="max")
+    credited = seen.where("_pays").select("_paid.*", F.col("_last.channel").alias("channel"))
+    return _daily_revenue(with_rate(spark, root, credited), "channel")
+
+
+CHANNEL_REVENUE_ATTRIBUTION_SQL = f"""
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY log_id) AS k
+           FROM order_log WHERE event = 'pay'),
+p AS (SELECT * EXCLUDE (k) FROM f WHERE k = 1),
+j AS ({_RATE_PICK_SQL}),
+v AS (SELECT p.order_id, max((b.ts, b.seq, b.channel))[3] AS channel
+      FROM p JOIN behavior_log b ON b.user_id = p.user_id AND b.ts <= p.ts
+      WHERE b.channel IS NOT NULL GROUP BY 1)
+SELECT CAST(to_timestamp(ts) AS DATE) AS day, channel, count(*) AS paid_orders,
+       count(*) FILTER (WHERE amount IS NOT NULL AND conversion_rate IS NOT NULL) AS converted_orders,
+       coalesce(sum(amount * conversion_rate), 0)::DECIMAL(38,4) AS revenue
+FROM j LEFT JOIN v USING (order_id) WHERE rk = 1 GROUP BY 1, 2
+"""
+
+
+def order_payment_timeouts(spark: SparkSession, root: str, deadline_s: int = 600) -> DataFrame:
+    """Whether each created and never cancelled order was paid in time, late or not at all."""
+    event = F.col("event")
+    orders = order_log(spark, root).groupBy("order_id").agg(
+        F.min_by("user_id", F.when(event == "create", F.col("log_id"))).alias("user_id"),
+        F.min(F.when(event == "create", F.col("ts"))).alias("create_ts"),
+        F.min(F.when(event == "pay", F.col("ts"))).alias("pay_ts"),
+        F.count(F.when(event == "cancel", 1)).alias("_cancels"),
+    )
+    status = (F.when(F.col("pay_ts").isNull(), "unpaid")
+              .when(F.col("pay_ts") <= F.col("create_ts") + F.lit(deadline_s), "paid")
+              .otherwise("paid_late"))
+    return orders.where("create_ts IS NOT NULL AND _cancels = 0").select(
+        "order_id", "user_id", "create_ts", "pay_ts", status.alias("status"))
+
+
+ORDER_PAYMENT_TIMEOUTS_SQL = """
+WITH o AS (SELECT order_id, arg_min(user_id, log_id) FILTER (WHERE event = 'create') AS user_id,
+                  min(ts) FILTER (WHERE event = 'create') AS create_ts,
+                  min(ts) FILTER (WHERE event = 'pay') AS pay_ts
+           FROM order_log GROUP BY 1 HAVING bool_or(event = 'create') AND NOT bool_or(event = 'cancel'))
+SELECT *, CASE WHEN pay_ts IS NULL THEN 'unpaid' WHEN pay_ts <= create_ts + 600 THEN 'paid'
+               ELSE 'paid_late' END AS status
+FROM o
+"""
+
+
+
 # --- payment and receipt joins ----------------------------------------------------
 
 def order_receipt_interval_join(spark: SparkSession, root: str, lower_s: int = 0,
@@ -219,17 +291,15 @@ def reconciliation(spark: SparkSession, root: str, early_s: int = 5,
     )
 
 
-def reconciliation_outputs(spark: SparkSession, root: str):
-    """Matched pairs, and the two side outputs: unmatched payments and receipts."""
-    r = reconciliation(spark, root).cache()
-    return (r.where(F.col("status") == "matched"),
-            r.where(F.col("status") == "no_receipt"),
-            r.where(F.col("status") == "no_payment"))
-
+def order_receipt_reconciliation(spark: SparkSession, root: str,
+                                 target: str | None = None) -> DataFrame:
+    """Write matches, unmatched payments and unmatched receipts as outputs of their own.
 
-def order_receipt_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """All reconciliation rows: matched, no_receipt and no_payment."""
-    return reconciliation(spark, root)
+    They are ``status=matched``, ``status=no_receipt`` and ``status=no_payment``
+    in ``target``; all their rows are returned.
+    """
+    target = target or fresh_dir(spark, "order_receipt_reconciliation")
+    return write_routed(reconciliation(spark, root), "status", target)
 
 
 ORDER_RECEIPT_RECONCILIATION_SQL = """

@@ -27,7 +27,7 @@ from eddy.operators.ordered import (
     sessions,
 )
 from eddy.operators.windows import count_sliding, count_tumbling, time_windows
-from eddy.session import use_utc
+from eddy.session import fresh_dir, use_utc
 from eddy.sources.tables import read_table
 
 ARRIVAL = ["arrival_ts", "reading_id"]
@@ -490,19 +490,20 @@ WHERE next_id IS NULL OR next_wm >= ts * 1000 + 1000
 
 # --- timers, labels, routing, rules -----------------------------------------
 
-def sensor_delayed_notice(spark: SparkSession, root: str, delay_s: int = 5) -> DataFrame:
-    """One notice per sensor and instant, ``delay_s`` after each arrival."""
-    r = distinct_readings(spark, root)
+def sensor_delayed_notice(spark: SparkSession, root: str, delay_s: int = 5,
+                          target: str | None = None) -> DataFrame:
+    """One notice per sensor and instant, ``delay_s`` after each arrival.
+
+    All readings pass through unchanged to the main output, ``target``/main.
+    """
+    main = f"{target or fresh_dir(spark, 'sensor_delayed_notice')}/main"
+    distinct_readings(spark, root).write.parquet(main)
+    r = spark.read.parquet(main)
     fire = F.col("arrival_ts") + F.make_dt_interval(secs=F.lit(delay_s))
     return r.groupBy("sensor_id", fire.alias("fire_ts")).agg(
         F.count(F.lit(1)).alias("requests"))
 
 
-def sensor_pass_through(spark: SparkSession, root: str) -> DataFrame:
-    """The main output of the notice job: every reading, unchanged."""
-    return distinct_readings(spark, root)
-
-
 SENSOR_DELAYED_NOTICE_SQL = """
 WITH r AS (SELECT DISTINCT * FROM sensor_readings)
 SELECT sensor_id, arrival_ts + INTERVAL 5 SECOND AS fire_ts, count(*) AS requests
@@ -544,8 +545,12 @@ def sensor_level_split_outputs(spark: SparkSession, root: str, limit: int = 30):
     return main, side
 
 
-def sensor_level_side_split(spark: SparkSession, root: str, limit: int = 30) -> DataFrame:
-    """Readings tagged with the output they go to."""
+def sensor_level_side_split(spark: SparkSession, root: str, limit: int = 30,
+                            target: str | None = None) -> DataFrame:
+    """Write both outputs to ``target``/main and /side; return each reading's route."""
+    target = target or fresh_dir(spark, "sensor_level_side_split")
+    for name, rows in zip(("main", "side"), sensor_level_split_outputs(spark, root, limit), strict=True):
+        rows.write.parquet(f"{target}/{name}")
     return level_routes(spark, root, limit).select("reading_id", "sensor_id", "vc", "route")
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators.joins import exclude_values
+from eddy.session import fresh_dir
+from eddy.sources.files import write_routed
 from eddy.sources.tables import read_table
 
-STAFF_FILES = ("staff_a.csv", "staff_b.csv")
-
 
 def staff(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "staff")
@@ -21,19 +21,9 @@ def departments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "departments")
 
 
-def both_staff_files(spark: SparkSession, root: str) -> DataFrame:
-    """The two staff files as one set; the union keeps every row."""
-    s = staff(spark, root)
-    parts = [s.where(F.col("source_file") == F.lit(name)) for name in STAFF_FILES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def dept_salary_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Salary totals per department of both staff files, with the department name."""
-    totals = both_staff_files(spark, root).groupBy("dept_id").agg(
+    """Salary totals per department over all staff files together, with the department name."""
+    totals = staff(spark, root).groupBy("dept_id").agg(
         F.sum(F.col("salary").cast("long")).alias("total_salary"))
     return totals.join(departments(spark, root), "dept_id", "inner").select(
         "dept_id", "dept_name", "total_salary")
@@ -96,9 +86,11 @@ def staff_salary_outputs(spark: SparkSession, root: str, limit: int = 10000):
             routed.where(F.col("route") == "side").drop("route"))
 
 
-def staff_high_salary_split(spark: SparkSession, root: str, limit: int = 10000) -> DataFrame:
-    """Every staff row once, tagged with the output it is routed to."""
-    return salary_routes(spark, root, limit).select("staff_id", "name", "salary", "route")
+def staff_high_salary_split(spark: SparkSession, root: str, limit: int = 10000,
+                            target: str | None = None) -> DataFrame:
+    """Write staff to the outputs ``route=main`` and ``route=side`` in ``target``; return both."""
+    routed = salary_routes(spark, root, limit).select("staff_id", "name", "salary", "route")
+    return write_routed(routed, "route", target or fresh_dir(spark, "staff_high_salary_split"))
 
 
 STAFF_HIGH_SALARY_SPLIT_SQL = """

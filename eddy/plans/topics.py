@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import trimmed_comma_tokens
 from eddy.operators.changelog import as_retractions
-from eddy.operators.ordered import add_slices, micros_of, row_number_in
+from eddy.operators.ordered import add_slices, micros_of, neighbor, row_number_in
 from eddy.operators.windows import time_windows
 from eddy.session import use_utc
 from eddy.sources.messages import (
@@ -168,6 +168,21 @@ def people_rows(spark: SparkSession, root: str) -> DataFrame:
         "msg_id", "user_id", "user_name", "age")
 
 
+def people_profile_history(spark: SparkSession, root: str,
+                           slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Versions of each user's name and age, each valid until the user's next change."""
+    order = ["arrival_ts", "msg_id"]
+    people = decode_people(messages(spark, root)).where(F.col(VALID)).select(
+        *order, "user_id", "user_name", "age")
+    sliced = add_slices(people, micros_of("arrival_ts", "timestamp"), slice_rows)
+    before = neighbor(sliced, keys=["user_id"], order=order, fields=["user_name", "age"], out="_before")
+    changed = before.where(~F.col("_before").eqNullSafe(F.struct("user_name", "age"))).drop("_before")
+    after = neighbor(changed, keys=["user_id"], order=order, fields=["arrival_ts"], out="_after",
+                     direction="next")
+    return after.select("user_id", "msg_id", "user_name", "age", F.col("arrival_ts").alias("valid_from"),
+                        F.col("_after.arrival_ts").alias("valid_to"))
+
+
 # --- running counts over merged token streams -----------------------------------
 
 def _raw_tokens(msgs: DataFrame) -> DataFrame:

@@ -253,12 +253,16 @@ FROM basics LEFT JOIN recent USING (user_id) LEFT JOIN bm USING (user_id)
 """
 
 
+def _session_events(spark: SparkSession, root: str, gap_s: int, slice_rows: int) -> DataFrame:
+    b = behavior_log(spark, root).where(F.col("user_id").isNotNull())
+    sliced = dedupe_by(add_slices(b, F.col("ts"), slice_rows), ["user_id"], "seq")
+    return sessions(sliced, keys=["user_id"], time="ts", tiebreak="seq", gap=gap_s)
+
+
 def user_activity_sessions(spark: SparkSession, root: str, gap_s: int = 5,
                            slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per-user event-time gap sessions, with event and page-view counts."""
-    b = behavior_log(spark, root).where(F.col("user_id").isNotNull())
-    sliced = dedupe_by(add_slices(b, F.col("ts"), slice_rows), ["user_id"], "seq")
-    labelled = sessions(sliced, keys=["user_id"], time="ts", tiebreak="seq", gap=gap_s)
+    labelled = _session_events(spark, root, gap_s, slice_rows)
     return labelled.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("_last"),
         F.count(F.lit(1)).alias("events"),
@@ -282,6 +286,76 @@ FROM s GROUP BY user_id, sid
 """
 
 
+def session_pageview_funnel(spark: SparkSession, root: str, gap_s: int = 5,
+                            slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """How many items each session viewed, then put in the cart, then bought."""
+    item, at, behavior = ["user_id", "session_start", "item_id"], F.struct("ts", "seq"), F.col("behavior")
+    events = _session_events(spark, root, gap_s, slice_rows).withColumn(
+        "_viewed", F.min(F.when(behavior == "pv", at)).over(Window.partitionBy(*item)))
+    items = events.groupBy(*item).agg(
+        F.min("_viewed").alias("_viewed"),
+        F.min(F.when((behavior == "cart") & (at > F.col("_viewed")), at)).alias("_carted"),
+        F.max(F.when(behavior == "buy", at)).alias("_bought"),
+    )
+    known = F.col("item_id").isNotNull()
+    return items.groupBy("user_id", "session_start").agg(
+        F.count(F.when(known, F.col("_viewed"))).alias("viewed_items"),
+        F.count(F.when(known, F.col("_carted"))).alias("carted_items"),
+        F.count(F.when(known & (F.col("_bought") > F.col("_carted")), 1)).alias("bought_items"),
+    ).select("user_id", F.timestamp_seconds("session_start").alias("session_start"), "viewed_items",
+             "carted_items", "bought_items", (F.col("bought_items") > 0).alias("completed"))
+
+
+SESSION_PAGEVIEW_FUNNEL_SQL = """
+WITH b AS (SELECT DISTINCT * FROM behavior_log WHERE user_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) <= 5
+                     THEN 0 ELSE 1 END AS brk FROM b),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts, seq) AS sid FROM g),
+v AS (SELECT user_id, sid, item_id, min((ts, seq)) AS k FROM s
+      WHERE behavior = 'pv' AND item_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT s.user_id, s.sid, s.item_id, min((s.ts, s.seq)) AS k FROM s JOIN v USING (user_id, sid, item_id)
+      WHERE behavior = 'cart' AND (s.ts, s.seq) > v.k GROUP BY ALL),
+p AS (SELECT DISTINCT s.user_id, s.sid, s.item_id FROM s JOIN c USING (user_id, sid, item_id)
+      WHERE behavior = 'buy' AND (s.ts, s.seq) > c.k),
+n AS (SELECT user_id, sid, to_timestamp(min(ts)) AS session_start FROM s GROUP BY ALL)
+SELECT n.user_id, session_start, count(v.item_id) AS viewed_items, count(c.item_id) AS carted_items,
+       count(p.item_id) AS bought_items, count(p.item_id) > 0 AS completed
+FROM n LEFT JOIN v USING (user_id, sid) LEFT JOIN c USING (user_id, sid, item_id)
+       LEFT JOIN p USING (user_id, sid, item_id)
+GROUP BY n.user_id, n.sid, session_start
+"""
+
+
+# --- most viewed items ------------------------------------------------------------
+
+def hot_items_sliding_top(spark: SparkSession, root: str, size_s: int = 3600, slide_s: int = 300,
+                          top: int = 10) -> DataFrame:
+    """The most viewed items of the past hour, renewed every five minutes.
+
+    Views are counted once per item and slide; each window adds up its slides.
+    """
+    views = behavior_log(spark, root).where(
+        (F.col("behavior") == F.lit("pv")) & F.col("item_id").isNotNull())
+    slides = views.select("seq", "item_id", (F.col("ts") - F.pmod("ts", F.lit(slide_s))).alias("_slide")) \
+        .distinct().groupBy("_slide", "item_id").agg(F.count(F.lit(1)).alias("_views"))
+    starts = F.sequence(F.col("_slide") - F.lit(size_s - slide_s), F.col("_slide"), F.lit(slide_s).cast("long"))
+    counted = slides.select(F.explode(starts).alias("_start"), "item_id", "_views").groupBy(
+        "_start", "item_id").agg(F.sum("_views").alias("views"))
+    place = F.row_number().over(Window.partitionBy("_start").orderBy(F.desc("views"), "item_id"))
+    return counted.withColumn("place", place).where(F.col("place") <= F.lit(top)).select(
+        F.timestamp_seconds("_start").alias("window_start"), "place", "item_id", "views")
+
+
+HOT_ITEMS_SLIDING_TOP_SQL = """
+WITH v AS (SELECT DISTINCT seq, ts, item_id FROM behavior_log WHERE behavior = 'pv' AND item_id IS NOT NULL),
+w AS (SELECT unnest(range(ts - ts % 300 - 3300, ts - ts % 300 + 1, 300)) AS s, item_id FROM v),
+c AS (SELECT s, item_id, count(*) AS views FROM w GROUP BY ALL)
+SELECT to_timestamp(s) AS window_start,
+       row_number() OVER (PARTITION BY s ORDER BY views DESC, item_id)::INT AS place, item_id, views
+FROM c QUALIFY place <= 10
+"""
+
+
 # --- window cascade ---------------------------------------------------------------
 
 def window_cascade_counts(spark: SparkSession, root: str, inner_s: int = 1000,
