@@ -12,7 +12,7 @@ reduced with a small window over the slices of a key, and the result is
 joined back.  A hot key therefore spreads over as many tasks as it has
 slices, and the global order (no key) over all slices; only the summary, at
 most one row per slice, meets in one place.  Slices come from
-:func:`pick_width`, which sizes them from the data so that no slice holds
+:func:`slice_bounds`, which cuts at quantiles so that no slice holds much
 more than a target number of rows of all keys together.
 """
 
@@ -55,7 +55,8 @@ def slice_bounds(
 def slice_number(position: Column, bounds: list[int]) -> Column:
     """How many of the sorted ``bounds`` are at or before ``position``, by binary search."""
     if not bounds:
-        return F.lit(0).cast("long")
+        # Always 0, but no literal: joins on a constant would lose their key.
+        return position.cast("long") % F.lit(1)
     table = F.lit(bounds).cast("array<bigint>")
     steps = F.lit([1 << i for i in reversed(range(len(bounds).bit_length()))])
     return F.aggregate(
