@@ -51,6 +51,9 @@ class PieceEncoder(Encoder):
         self.longest = max(map(len, self.scores))
         #: Pairs of characters that some piece holds; elsewhere all paths meet.
         self.joined = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
+        self.together = np.zeros((256, 256), bool)
+        for left, right in self.joined:
+            self.together[left.replace(SPACE, " ").encode()[-1], right.replace(SPACE, " ").encode()[0]] = True
         self.data = [model.id_to_piece(i).replace(SPACE, " ").encode() if i not in special else b"" for i in numbers]
         for byte, i in enumerate(self.byte_ids):
             self.data[i] = bytes([byte])

@@ -4,7 +4,8 @@ Natural text repeats its words, so each worker remembers the ids of words it
 has met and hands only new ones to the tokenizer.  That is exact because
 pre-tokenisers never look across the places where texts are cut: before a
 white-space character that follows another character, and between a letter and
-a punctuation mark.
+a punctuation mark.  An encoder whose tokens may reach across such a place names
+the pairs of bytes where they do, and texts stay whole there.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ class Encoder:
     uncut = WIDE_SPACE
     #: Whether a mark after a letter always begins a new token.
     cut_at_marks = True
+    #: For each two bytes: whether a token may hold them together, though texts would be cut there.
+    together: np.ndarray | None = None
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
@@ -83,6 +86,9 @@ class Encoder:
         if self.cut_at_marks:
             letter = ((data | 32) >= 97) & ((data | 32) <= 122)
             cut[1:-1] |= letter[:-1] & np.isin(data[1:], MARKS)
+        if self.together is not None:
+            at = np.flatnonzero(cut)
+            cut[at] = ~self.together[data[at - 1], data[at]]
         for i in np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)):
             cut[offsets[i] : offsets[i + 1]] = False
         cut[offsets] = True

@@ -92,6 +92,9 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
 
     rng = random.Random(5)
     made_up = ["".join(rng.choices("theinrs -.\n", k=400)) for _ in range(20)]
+    # Some pieces hold a mark and the carriage return behind it.
+    made_up += ["Dear all,\r\nhello.\r\n", "é;\r\n{\r\n  x();\r\n}\r\n\r\n",
+                *("".join(rng.choices("then ,.;:(){}\"'*/\r\n", k=400)) for _ in range(20))]
     docs = spark.createDataFrame([*ROWS, *((i, t, "", "") for i, t in enumerate([*made_up, "▁ a", "aaaa" * 200]))], DOCS)
     model = SentencePieceProcessor(model_file=PIECES)
     coded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, PIECES), PIECES)
