@@ -8,7 +8,9 @@ word.
 
 Patterns are written so that a match is tried once per run of characters, which
 keeps very long runs linear: it may start where no such run goes on, or right
-where the last match ended (``\\G``).
+where the last match ended (``\\G``).  Words behind an account number can look like
+a part of it.  So its pattern takes only the first characters and looks ahead for
+the rest; the country's length and the checksum then tell where it ends.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ class Kind(NamedTuple):
     needs: str  # cheap condition without which there is no match
     score: float
     context: str
+    taken: int = 0  # characters that a match takes, if the value (group 1) is looked ahead for
 
 
 def digits(value: Column) -> Column:
@@ -46,11 +49,17 @@ KINDS = (
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", 0.6, r"\bip\b|address|host|server"),
     Kind("card", r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9])++", "", 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.7, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         "", 0.8, "iban|account|bank"),
+    Kind("iban", r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))[A-Z]{2}[0-9]{2}",
+         "", 0.8, "iban|account|bank", 4),
     Kind("national_phone", r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9.-]*[0-9])",
          "", 0.2, "phone|tel|call|mobile|fax"),
 )
+#: Countries by the length of their account numbers; those of other countries may have any.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH DE GB GE IE ME RS", 23: "AE GI IL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT",
+    26: "IS TR", 27: "FR GR IT MC SM", 28: "AL AZ BY CY DO GT HU LB PL", 29: "BR PS QA UA", 30: "JO KW MU", 31: "MT",
+}
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 
 
@@ -72,6 +81,21 @@ def mod_97(account: Column) -> Column:
     return F.aggregate(codes, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
 
 
+def is_account(value: Column) -> Column:
+    """Whether an account number has its country's length and the right checksum."""
+    length = F.length(F.regexp_replace(value, " ", ""))
+    lengths = F.create_map(*(F.lit(x) for n, countries in ACCOUNT_LENGTHS.items() for c in countries.split() for x in (c, n)))
+    expected = F.coalesce(lengths[F.substring(value, 1, 2)], length)
+    return length.between(15, 34) & (length == expected) & (mod_97(value) == 1)
+
+
+def account(found: Column) -> Column:
+    """The longest account number that ``found`` starts with and that ends with a word; null if there is none."""
+    words = F.split(found, " ")
+    starts = F.transform(F.sequence(F.size(words), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+    return F.get(F.filter(starts, is_account), F.lit(0))
+
+
 def confirmed(kind: str, value: Column) -> Column:
     """Whether a proposed value holds up; null, after the last match, doesn't."""
     if kind == "ip":
@@ -81,8 +105,6 @@ def confirmed(kind: str, value: Column) -> Column:
         return F.length(number).between(14, 19) & passes_luhn(number)
     if kind == "phone":
         return F.length(digits(value)).between(10, 15)
-    if kind == "iban":
-        return F.length(F.regexp_replace(value, " ", "")).between(15, 34) & (mod_97(value) == 1)
     return value.isNotNull()
 
 
@@ -93,6 +115,8 @@ def spans_of(rank: int, kind: Kind, text: Column, found: Column) -> Column:
     """Confirmed spans of one kind, from all that its pattern ``found``."""
     # A match's position follows from the texts between matches.
     between = F.split(text, kind.pattern, -1)
+    if kind.name == "iban":
+        found = F.transform(found, account)
     pairs = F.arrays_zip(between.alias("before"), found.alias("value"))
     none = F.array().cast(f"array<{SPAN}>")
 
@@ -103,12 +127,13 @@ def spans_of(rank: int, kind: Kind, text: Column, found: Column) -> Column:
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(context.rlike(kind.context), RAISE).otherwise(0.0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), score.alias("score"))
-        kept = F.coalesce(confirmed(kind.name, pair["value"]), F.lit(False)) & (score >= ACCEPTED)
-        return F.struct(F.coalesce(end, done["at"]).alias("at"),
+        kept = F.coalesce(confirmed(kind.name, pair["value"]), F.lit(False)) & (score >= ACCEPTED) & (start >= done["free"])
+        return F.struct(F.coalesce(start + kind.taken if kind.taken else end, done["at"]).alias("at"),
+                        F.when(kept, end).otherwise(done["free"]).alias("free"),
                         F.when(kept, F.concat(done["spans"], F.array(span).cast(f"array<{SPAN}>")))
                         .otherwise(done["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), none.alias("spans"))
     return F.when(F.size(found) > 0, F.aggregate(pairs, start, add, lambda done: done["spans"])).otherwise(none)
 
 
@@ -124,7 +149,7 @@ def find_personal_data(docs: DataFrame, column: str = "text", into: str = "spans
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
     rows = docs.select(F.struct(*columns).alias("row"), text.alias("text"))
     found = rows.select("row", "text", *(
-        F.when(F.contains("text", F.lit(k.needs)), F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)))
+        F.when(F.contains("text", F.lit(k.needs)), F.regexp_extract_all("text", F.lit(k.pattern), F.lit(int(k.taken > 0))))
         .otherwise(F.array().cast("array<string>")).alias(k.name) for k in KINDS))
     each = [spans_of(rank, k, F.col("text"), F.col(k.name)) for rank, k in enumerate(KINDS)]
     return found.select("row.*", F.array_sort(F.concat(*each)).alias(into))

@@ -48,6 +48,25 @@ def test_personal_data_is_found_where_plain_patterns_find_it(spark):
     assert got[8] == []
 
 
+def test_account_numbers_end_where_their_checksum_holds(spark):
+    # All account numbers here are made up for the test or printed as examples in the standard.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "PL61109010140000071219812874", "GB82 WEST 1234 5698 7654 32",
+                "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "NO93 8601 1117 947"]
+    behind = ["", " BIC", " I paid", " USD", " 2024 PAID", " PAYMENT DUE", ", BIC", " BE68 5390 0754 7034"]
+    before = ["", "to ", "REF ", "ID10 PAID FROM "]
+    texts = [(b, a, e) for a in accounts for e in behind for b in before]
+    docs = documents(spark, enumerate("".join(t) for t in texts))
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"] if s["kind"] == "iban"]
+             for r in personal_data.find_personal_data(docs).collect()}
+    for i, (b, a, e) in enumerate(texts):
+        end = len(b + a)
+        assert found[i] == [(len(b), end)] + [(end + 1, end + len(e))] * e.startswith(" BE68"), texts[i]
+    docs = documents(spark, [(1, "pay ES91 2100 0418 4502 0005 1332 BIC X"), (2, "pay ES92 2100 0418 4502 0005 1332 BIC X")])
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[1] == "pay [iban] BIC X"
+    assert "[iban]" not in masked[2]
+
+
 def test_masking_replaces_spans_only(spark):
     docs = documents(spark, [(1, "to a@b.cd and 4539 1488 0343 6467."), (2, None), (3, "clean  text")])
     rows = {r["doc_id"]: r for r in personal_data.mask_personal_data(docs).collect()}
