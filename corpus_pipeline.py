@@ -30,10 +30,17 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    found = simhash.near_duplicates(docs, fresh_dir(spark, "without_near_duplicates"))
-    return docs.join(found.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(
-        *(F.col(f"`{c}`") for c in docs.columns))
+    """Keep one row of each near-duplicate group: that with the smallest id, or any if none has one.
+
+    Ids may be null or repeated, so rows are grouped by a number of their own.  It
+    is stored with them, since Spark may number them otherwise when it reads again.
+    """
+    folder = fresh_dir(spark, "without_near_duplicates")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), f"{folder}/groups")
+    named = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

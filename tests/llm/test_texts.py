@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eddy.llm import components, language, personal_data, quality, repeated_passages, simhash
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -146,6 +147,18 @@ def test_near_duplicates_form_groups(spark, tmp_path):
         assert got[i] == (own, min(group))
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(8)
+    copied, nameless, other, single = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    rows = [(7, copied), (7, copied), (9, copied), (None, copied), (None, nameless), (None, nameless),
+            (9, other), (3, single), (3, other), (None, single)]
+    docs = documents(spark, rows).repartition(3)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == sorted(
+        [("7", copied), ("None", nameless), ("3", other), ("3", single)])
+
+
 def test_components_of_paths_and_stars(spark, tmp_path):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 160)] + [(7, 7), (159, 200)]
     found = components.connected(spark.createDataFrame(links, "a long, b long"), f"file://{tmp_path}/a").collect()
