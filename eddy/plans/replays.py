@@ -1,9 +1,8 @@
 """Streaming runs of windowed reports and joins, equal to their batch forms.
 
 Each job reads its tables as file streams (one micro-batch per new file),
-keeps windows and join state under an event-time watermark, and returns the
-final content of its output.  With a watermark delay above the input's
-lateness nothing is dropped and the result equals the batch job.
+keeps windows and join state however old they are, and returns the final
+content of its output.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ def _dirs(spark: SparkSession, name: str, store: str | None, checkpoint: str | N
 
 
 def sensor_tumbling_sum_stream(spark: SparkSession, root: str, size_s: int = 5,
-                               delay: str = "6 hours", store: str | None = None,
+                               store: str | None = None,
                                checkpoint: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Five-second sensor windows (count, level sum, first arrived ts) from a stream."""
@@ -49,7 +48,7 @@ def sensor_tumbling_sum_stream(spark: SparkSession, root: str, size_s: int = 5,
         "event_time", F.timestamp_seconds("ts"))
     values = ["readings", "vc_sum", "first_ts"]
     updates = window_updates(
-        stream, keys=["sensor_id"], time="event_time", size_s=size_s, slide_s=None, delay=delay,
+        stream, keys=["sensor_id"], time="event_time", size_s=size_s, slide_s=None,
         distinct_by="reading_id",
         aggs={"readings": F.count(F.lit(1)), "vc_sum": F.sum(F.col("vc").cast("long")),
               "first_ts": F.min_by("ts", F.struct("arrival_ts", "reading_id"))})
@@ -60,7 +59,7 @@ def sensor_tumbling_sum_stream(spark: SparkSession, root: str, size_s: int = 5,
 
 
 def word_count_arrival_windows_stream(spark: SparkSession, root: str, size_s: int = 5,
-                                      delay: str = "10 minutes", store: str | None = None,
+                                      store: str | None = None,
                                       checkpoint: str | None = None,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw-line word counts per five-second arrival window, from a stream."""
@@ -71,7 +70,7 @@ def word_count_arrival_windows_stream(spark: SparkSession, root: str, size_s: in
     tokens = msgs.select("arrival_ts", F.explode(trimmed_comma_tokens(F.col("payload"))).alias(
         "word"))
     updates = window_updates(tokens, keys=["word"], time="arrival_ts", size_s=size_s,
-                             slide_s=None, delay=delay, aggs={"count": F.count(F.lit(1))})
+                             slide_s=None, aggs={"count": F.count(F.lit(1))})
     windows_to_store(updates, keys=["word"], values=["count"], store=store,
                      checkpoint=checkpoint)
     return read_windows(spark, store, keys=["word"], values=["count"]).select(
@@ -79,7 +78,7 @@ def word_count_arrival_windows_stream(spark: SparkSession, root: str, size_s: in
 
 
 def order_receipt_interval_join_stream(spark: SparkSession, root: str, lower_s: int = 0,
-                                       upper_s: int = 2, delay: str = "6 hours",
+                                       upper_s: int = 2,
                                        target: str | None = None,
                                        checkpoint: str | None = None) -> DataFrame:
     """Payments joined to receipts 0 to 2 seconds later, as a stream-stream join."""
@@ -92,11 +91,9 @@ def order_receipt_interval_join_stream(spark: SparkSession, root: str, lower_s:
     recs = jobs.stream_table(spark, root, "receipt_log").select(
         "tx_id", "channel", F.col("ts").alias("receipt_ts"),
         F.timestamp_seconds("ts").alias("receipt_time"))
-    recs = recs.withWatermark("receipt_time", delay).dropDuplicates(
-        ["tx_id", "channel", "receipt_ts", "receipt_time"])
+    recs = recs.dropDuplicates(["tx_id", "channel", "receipt_ts", "receipt_time"])
     pairs = interval_join_stream(pays, recs, on="tx_id", left_time="pay_time",
-                                 right_time="receipt_time", lower_s=lower_s, upper_s=upper_s,
-                                 left_delay=delay, right_delay=None)
+                                 right_time="receipt_time", lower_s=lower_s, upper_s=upper_s)
     out = pairs.select(F.col("l.log_id").alias("log_id"), F.col("l.tx_id").alias("tx_id"),
                        F.col("l.pay_ts").alias("pay_ts"), F.col("r.receipt_ts").alias("receipt_ts"),
                        F.col("r.channel").alias("channel"))

@@ -1,15 +1,12 @@
 """Streaming forms of windowed aggregates and time-bounded joins.
 
-Windowed aggregates run in update mode under an event-time watermark and
-upsert each updated window into a store keyed by ``(keys, window_start)``,
-so after the input is read the store holds every window's final value --
-including windows that a watermark alone would have left open at the end
-of a finite input.  Rows later than the watermark delay are dropped, as a
-stream must; with a delay above the input's lateness the result equals the
-batch job's.
+Windowed aggregates run in update mode and upsert each updated window into a
+store keyed by ``(keys, window_start)``, so after the input is read the store
+holds every window's final value.
 
-Stream-stream joins watermark both sides; the time bounds of the join
-condition let Spark discard state older than the watermark.
+Windows and joined rows stay in the state store, since a file may bring rows of
+any age; a watermark would drop old rows.  So the result equals the batch job's,
+and the state grows with the log.
 """
 
 from __future__ import annotations
@@ -24,16 +21,13 @@ from eddy.streaming import jobs
 
 
 def window_updates(stream: DataFrame, *, keys: Sequence[str], time: str, size_s: int,
-                   slide_s: int | None, delay: str, aggs: dict[str, Column],
+                   slide_s: int | None, aggs: dict[str, Column],
                    distinct_by: str | None = None) -> DataFrame:
     """Updated window aggregates of a stream, one row per changed window and batch.
 
-    ``distinct_by`` drops repeated deliveries of a row first; copies share
-    ``time``, so that state is evicted by the same watermark.
+    ``distinct_by`` drops repeated deliveries of a row first.
     """
-    s = stream.withWatermark(time, delay)
-    if distinct_by:
-        s = s.dropDuplicates([distinct_by, time])
+    s = jobs.without_redeliveries(stream, distinct_by) if distinct_by else stream
     size = f"{int(size_s)} seconds"
     w = F.window(time, size) if not slide_s or slide_s == size_s else F.window(
         time, size, f"{int(slide_s)} seconds")
@@ -60,16 +54,9 @@ def read_windows(spark: SparkSession, store: str, *, keys: Sequence[str],
 
 
 def interval_join_stream(left: DataFrame, right: DataFrame, *, on: str, left_time: str,
-                         right_time: str, lower_s: int, upper_s: int,
-                         left_delay: str | None, right_delay: str | None) -> DataFrame:
-    """Stream-stream pairs with equal ``on`` and ``l + lower <= r <= l + upper``.
-
-    Each side is watermarked on its event-time column (a timestamp) by its
-    delay; pass ``None`` for a side the caller already watermarked.  The
-    bounds let each side's state expire.
-    """
-    l = (left.withWatermark(left_time, left_delay) if left_delay else left).alias("l")
-    r = (right.withWatermark(right_time, right_delay) if right_delay else right).alias("r")
+                         right_time: str, lower_s: int, upper_s: int) -> DataFrame:
+    """Stream-stream pairs with equal ``on`` and ``l + lower <= r <= l + upper``."""
+    l, r = left.alias("l"), right.alias("r")
     cond = (
         (F.col(f"l.{on}") == F.col(f"r.{on}"))
         & (F.col(f"r.{right_time}") >= F.col(f"l.{left_time}") + F.make_dt_interval(

@@ -9,11 +9,12 @@ nothing written twice, redeliveries across files counted once.
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from eddy.plans import ingest, topics
+from eddy.plans import ingest, payments, replays, sensors, topics
 from eddy.sources.tables import read_table
 
 PARTS = 4
@@ -108,6 +109,32 @@ def test_stream_windows_over_several_batches_equal_batch(spark, sf001):
     assert_same(got, sf001, sensors.SENSOR_TUMBLING_SUM_SQL)
 
 
+@pytest.mark.parametrize(("stream", "batch", "tables"), [
+    (replays.sensor_tumbling_sum_stream, sensors.sensor_tumbling_sum, {"sensor_readings": "reading_id"}),
+    (replays.word_count_arrival_windows_stream, topics.word_count_arrival_windows, {"topic_messages": "msg_id"}),
+    (replays.order_receipt_interval_join_stream, payments.order_receipt_interval_join,
+     {"order_log": "log_id", "receipt_log": None}),
+])
+def test_files_with_much_older_rows_may_come_later(spark, sf001, tmp_path, stream, batch, tables):
+    src, folders = str(tmp_path / "src"), [str(tmp_path / "out"), str(tmp_path / "progress")]
+
+    def feed(days):
+        for name, key in tables.items():
+            rows = read_table(spark, sf001, name)
+            moved = {c: F.col(c) + (F.lit(days * 86400) if c == "ts" else F.make_dt_interval(F.lit(days)))
+                     for c in ("ts", "arrival_ts") if c in rows.columns}
+            if key:
+                moved[key] = F.col(key) + F.lit(days * 10**9)
+            rows.withColumns(moved).coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
+
+    out = "target" if "receipt_log" in tables else "store"
+    for days in (2, 0):
+        feed(days)
+        got = stream(spark, src, **dict(zip((out, "checkpoint"), folders, strict=True)))
+    want = batch(spark, src)
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
 def test_retract_changelog_stream_over_several_batches_equals_batch(spark, sf001):
     from eddy.plans import replays
 
