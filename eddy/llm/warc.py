@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.shared import new_file, open_folder
+from eddy.llm.shared import new_file, open_folder, stored
 from eddy.llm.words import by_size
 
 CHUNK_BYTES = 1 << 20
@@ -95,9 +95,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("payload"),
                         F.sha1(html).alias("digest"))
-    # Only payloads that occur again need the join; most don't.
-    repeated = (rows.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
+    # Only payloads that occur again need the join; most don't.  They are stored, so
+    # that the join can split a payload of very many pages over several tasks.
+    repeated = stored(rows.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), f"{folder}/repeated")
     later = F.when(F.col("page_id") > F.col("first_id"), F.col("first_id"))
     archives = (rows.join(repeated, "digest", "left").withColumn("refers_to", later).drop("first_id")
                 .mapInArrow(write, "archive string"))

@@ -3,8 +3,11 @@
 import base64
 import hashlib
 import io
+import random
+import string
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from eddy.llm import neighbours, warc
 
@@ -63,3 +66,29 @@ def test_neighbours_are_exact(spark):
     assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-9 for k in got)
     assert neighbours.nearest(table.limit(0), table).count() == neighbours.nearest(table, table.limit(0)).count() == 0
     assert neighbours.nearest(table.where("vec_id < 3"), table.where("vec_id < 3")).count() == 6
+
+
+def test_pages_with_one_payload_are_written_by_several_tasks(spark, tmp_path):
+    # Limits as small as the table, so that it counts as uneven.
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        # Longer than the window in which shuffled rows are compressed.
+        error = "".join(random.Random(4).choices(string.ascii_letters, k=70_000))
+        html = F.when(F.col("id") % 3 == 0, F.lit(error)).otherwise(F.sha2(F.col("id").cast("string"), 512))
+        pages = spark.range(0, 300, 1, 8).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), html.alias("html"))
+        archives = warc.write_archives(pages, f"file://{tmp_path}")
+        chunks = warc.read_chunks(archives).where("last").select("page_id", "refers_to").collect()
+        held = [sum(r["refers_to"] == 0 for r in warc.read_chunks(archives.where(F.col("archive") == a["archive"])).collect())
+                for a in archives.collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sorted(r["page_id"] for r in chunks) == list(range(300))
+    assert sum(held) == 99
+    assert max(held) < 99
