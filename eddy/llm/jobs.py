@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, neighbours, packing, personal_data, quality, repeated_passages, sentence_pieces, shards, simhash, warc
+from eddy.llm import backoff, language, neighbours, packing, personal_data, quality, repeated_passages, sentence_pieces, shards, simhash, warc
 from eddy.llm.shared import stored
 from eddy.session import fresh_dir
 
@@ -110,3 +110,11 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     coded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, model), model)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model of six sevenths of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = backoff.score_texts(docs, ~held_out, fresh_dir(spark, "model_scores"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
