@@ -34,7 +34,7 @@ from eddy.llm.shared import new_file, open_folder, stored
 from eddy.llm.words import Words, by_size
 
 #: UTF-8 bytes of text that are scored together.
-FILE_BYTES = 24 << 20
+FILE_BYTES = 12 << 20
 #: Bytes of text for each part of the counts.
 PART_BYTES = 12 << 20
 #: The pairs of a first word that occurs more often are spread over all parts.

@@ -73,7 +73,7 @@ def grow(leaves: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         level = built.select(*columns)
         roots = roots.union(level.where("group_rows = 1").select("tree", "node"))
         records = records.union(built.select("node", "children"))
-    return roots, records.dropDuplicates(["node"])
+    return stored(roots, f"{folder}/roots"), stored(records.dropDuplicates(["node"]), f"{folder}/records")
 
 
 def taken(children: Column, digit: Column) -> Column:
@@ -82,23 +82,24 @@ def taken(children: Column, digit: Column) -> Column:
                     F.array_join(F.slice(children, digit + 2, F.lit(WIDTH)), "").alias("after"))
 
 
-def descend(requests: DataFrame, roots: DataFrame, records: DataFrame, levels: int) -> DataFrame:
+def descend(requests: DataFrame, roots: DataFrame, records: DataFrame, levels: int, folder: str) -> DataFrame:
     """Add each requested leaf's ``proof``, leaf level first, to what ``roots`` has as ``path``.
 
     ``requests`` are leaves with ``tree``, ``rank`` and ``group_rows``; ``roots`` has
-    ``tree``, ``node`` and the ``path`` of siblings from the top down.
+    ``tree``, ``node`` and the ``path`` of siblings from the top down.  ``folder`` takes the
+    nodes that each step reaches.
     """
     height = F.when(F.col("group_rows") > 1, 1).otherwise(0)
     for n in range(1, levels):
         height = height + F.when(F.col("group_rows") > WIDTH**n, 1).otherwise(0)
     trees = requests.groupBy("tree").agg(F.first("group_rows").alias("group_rows")).select("tree", height.alias("left"))
-    at = roots.join(trees, "tree").select("tree", "node", "path", "left", F.lit(0).cast("long").alias("place"))
+    at = stored(roots.join(trees, "tree").select("tree", "node", "path", "left", F.lit(0).cast("long").alias("place")), f"{folder}/0")
     lowest = at.where("left <= 1")
-    for _ in range(levels - 1):
+    for step in range(1, levels):
         inner = at.where("left > 1").join(records, "node")
-        at = inner.select("tree", "path", "left", "place", "children", F.posexplode("children").alias("digit", "node")).select(
+        at = stored(inner.select("tree", "path", "left", "place", "children", F.posexplode("children").alias("digit", "node")).select(
             "tree", "node", F.concat("path", F.array(taken(F.col("children"), F.col("digit")))).alias("path"),
-            (F.col("left") - 1).alias("left"), (F.col("place") * WIDTH + F.col("digit")).alias("place"))
+            (F.col("left") - 1).alias("left"), (F.col("place") * WIDTH + F.col("digit")).alias("place")), f"{folder}/{step}")
         lowest = lowest.union(at.where("left = 1"))
     # A tree of one leaf has no inner node.
     above = lowest.join(records, "node", "left").select(
@@ -124,15 +125,15 @@ def prove(docs: DataFrame, folder: str, fields: Sequence[str] = FIELDS, carried:
     # The null source is told from the empty one and stays first.
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     rows = docs.select("doc_id", *carried, tree.alias("tree"), row_digest(*(F.col(f"`{f}`") for f in fields)).alias("node"))
-    leaves = ranked(rows, "tree", ["doc_id", "node"], f"{folder}/leaves")
+    leaves = stored(ranked(rows, "tree", ["doc_id", "node"], f"{folder}/sorted"), f"{folder}/leaves")
     subroots, records = grow(leaves, f"{folder}/sources")
-    named = stored(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("source"), "node"), f"{folder}/subroots")
-    branches = ranked(named, "tree", ["source"], f"{folder}/branches")
+    named = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("source"), "node")
+    branches = stored(ranked(named, "tree", ["source"], f"{folder}/sorted_sources"), f"{folder}/branches")
     top, top_records = grow(branches, f"{folder}/top")
     root = top.first()
     start = top.select("tree", "node", F.array().cast("array<struct<before:string,after:string>>").alias("path"))
-    paths = descend(branches, start, top_records, heights(branches)).select(
+    paths = descend(branches, start, top_records, heights(branches), f"{folder}/to_sources").select(
         F.col("source").alias("tree"), "node", F.reverse("proof").alias("path"))
-    proven = descend(leaves, paths, records, heights(leaves))
+    proven = descend(leaves, paths, records, heights(leaves), f"{folder}/to_rows")
     return proven.join(named.select(F.col("source").alias("tree"), F.col("node").alias("subroot")), "tree").select(
         "doc_id", *carried, F.col("node").alias("leaf"), "subroot", F.lit(root["node"] if root else None).cast("string").alias("root"), "proof")
