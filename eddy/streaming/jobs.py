@@ -139,17 +139,11 @@ def clean_ingest_streams(events: DataFrame, table: str, quarantine: str, checkpo
 
 # --- click table with partition commits --------------------------------------------
 
-def _partitions_of(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """The ``(dt, hr)`` partitions holding committed files (from the sink's file list)."""
-    if not _is_dir(spark, path):
-        return []
-    files = spark.read.parquet(path).inputFiles()
-    seen = set()
-    for f in files:
-        parts = dict(p.split("=", 1) for p in f.split("/") if "=" in p)
-        if "dt" in parts and "hr" in parts:
-            seen.add((parts["dt"], parts["hr"]))
-    return sorted(seen)
+def _names(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
 
 
 def _touch(spark: SparkSession, path: str) -> None:
@@ -160,78 +154,94 @@ def _touch(spark: SparkSession, path: str) -> None:
         fs.create(p, True).close()
 
 
-def commit_partitions(spark: SparkSession, table: str, path: str,
-                      watermark: dt.datetime | None, everything: bool = False) -> list[tuple[str, str]]:
-    """Register every partition whose hour ended at or before ``watermark``.
+def _hour_of(folder: str) -> dt.datetime:
+    d, h = folder.rstrip("/").split("/")[-2:]
+    return dt.datetime.strptime(f"{d[3:]} {h[3:]}", "%Y-%m-%d %H").replace(tzinfo=dt.timezone.utc)
 
-    A committed partition is added to the catalog (idempotently) and gets
-    a ``_SUCCESS`` marker file.  ``everything`` commits all partitions, as
-    at the end of a finite input.
-    """
-    done = []
-    for d, h in _partitions_of(spark, path):
-        start = dt.datetime.strptime(f"{d} {h}", "%Y-%m-%d %H").replace(tzinfo=dt.timezone.utc)
-        end = start + dt.timedelta(hours=1)
-        if everything or (watermark is not None and end <= watermark):
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt='{d}', hr='{h}')")
-            _touch(spark, f"{path}/dt={d}/hr={h}/_SUCCESS")
-            done.append((d, h))
-    return done
+
+def event_watermark(spark: SparkSession, path: str, delay: dt.timedelta) -> dt.datetime | None:
+    """Largest event time in the table less ``delay``; only the newest hour is read for it."""
+    hours = _names(spark, f"{path}/dt=*/hr=*")
+    while hours:
+        newest = spark.read.parquet(path).where(
+            (F.col("dt") == hours[-1].split("/dt=")[1][:10]) & (F.col("hr") == hours[-1][-2:])).agg(F.max("ts")).first()[0]
+        if newest is not None:
+            return dt.datetime.fromtimestamp(newest, dt.timezone.utc) - delay
+        hours.pop()  # left by an attempt that failed
+    return None
 
 
-def _max_event_time(query: StreamingQuery) -> dt.datetime | None:
-    best = None
-    for p in query.recentProgress:
-        mx = (p.get("eventTime") or {}).get("max") if isinstance(p, dict) else None
-        if mx:
-            t = dt.datetime.strptime(mx.replace("Z", "+0000"), "%Y-%m-%dT%H:%M:%S.%f%z")
-            best = t if best is None or t > best else best
-    return best
+def commit_partitions(spark: SparkSession, table: str, path: str,
+                      watermark: dt.datetime | None) -> list[tuple[str, str]]:
+    """Register the partitions whose hour ended at or before ``watermark`` and mark them ``_SUCCESS``.
+
+    Marked partitions of this folder are registered again only if the catalog lacks them all,
+    as after the table moved here.  All go in one statement.
+    """
+    marked = {m.rsplit("/", 1)[0] for m in _names(spark, f"{path}/dt=*/hr=*/_SUCCESS")}
+    ended = {h for h in _names(spark, f"{path}/dt=*/hr=*")
+             if watermark and _hour_of(h) + dt.timedelta(hours=1) <= watermark}
+    known = marked and spark.sql(f"SHOW PARTITIONS {table}").limit(1).count()
+    due = sorted(ended - marked if known else ended | marked)
+    if due:
+        parts = [(f"{_hour_of(h):%Y-%m-%d}", f"{_hour_of(h):%H}") for h in due]
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION (dt='{d}', hr='{h}')" for d, h in parts))
+        for h in due:
+            _touch(spark, f"{h}/_SUCCESS")
+        return parts
+    return []
 
 
 CLICK_TABLE_DDL = """
 CREATE TABLE IF NOT EXISTS {table}
-  (msg_id BIGINT, user_id STRING, product_id STRING, click_count INT, dt STRING, hr STRING)
+  (msg_id BIGINT, user_id STRING, product_id STRING, click_count INT, ts BIGINT, dt STRING, hr STRING)
 USING parquet PARTITIONED BY (dt, hr) LOCATION '{path}'
 """
 
 
 def ensure_click_table(spark: SparkSession, database: str, table: str, path: str,
                        db_location: str) -> str:
-    """Create the database and the partitioned click table if missing; return its name."""
+    """Create the database and the partitioned click table if missing; return its name.
+
+    A table of that name over another folder is moved to ``path``, without its registered
+    partitions; no file is touched.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{db_location}'")
     full = f"{database}.{table}"
-    spark.sql(CLICK_TABLE_DDL.format(table=full, path=path))
+    # Over a folder that a stream has written, Spark would create a table without partitions.
+    spark.sql(CLICK_TABLE_DDL.format(table=full, path=f"{path}_unused"))
+    told = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").first()
+    here = spark._jvm.org.apache.hadoop.fs.Path(path)
+    here = here.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(here).toString()
+    if told["data_type"].rstrip("/") != here.rstrip("/"):
+        parts = [dict(p.split("=") for p in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {full}").collect()]
+        if parts:
+            spark.sql(f"ALTER TABLE {full} DROP " + ", ".join(f"PARTITION (dt='{p['dt']}', hr='{p['hr']}')" for p in parts))
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
     return full
 
 
 def clicks_ingest(spark: SparkSession, decoded: DataFrame, *, table: str, path: str,
-                  rejects: str, checkpoint: str, delay: str = "5 seconds",
-                  timeout_s: float | None = None, end_of_input: bool = True) -> list[tuple[str, str]]:
-    """Stream valid clicks into the partitioned table and rejects aside; commit partitions.
+                  rejects: str, checkpoint: str, delay: dt.timedelta = dt.timedelta(seconds=5),
+                  timeout_s: float | None = None) -> list[tuple[str, str]]:
+    """Stream valid clicks into the partitioned table and rejects aside; commit finished hours.
 
-    The watermark is the largest event time seen minus ``delay``; an hour
-    partition is committed once the watermark passes its end.  With
-    ``end_of_input`` the finite replay closes every partition at the end.
+    The watermark is the largest event time in the table minus ``delay``, so it outlives a stop.
+    An hour is committed once the watermark passes its end; clicks that come later still
+    land in it.
     """
     from eddy.sources.messages import VALID
 
-    valid = decoded.where(F.col(VALID)).withColumn(
-        "event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay).select(
-        "msg_id", "user_id", "product_id", "click_count", "dt", "hr")
+    valid = decoded.where(F.col(VALID)).select(
+        "msg_id", "user_id", "product_id", "click_count", "ts", "dt", "hr")
     bad = decoded.where(~F.col(VALID)).select("msg_id", "arrival_ts", "payload")
     q = file_sink(valid, path, f"{checkpoint}/table", partition_by=("dt", "hr"))
     qr = file_sink(bad, rejects, f"{checkpoint}/rejects")
     run_available(q, timeout_s)
     run_available(qr, timeout_s)
-    seen = _max_event_time(q)
-    mark = seen - _parse_delay(delay) if seen else None
-    return commit_partitions(spark, table, path, mark, everything=end_of_input)
-
-
-def _parse_delay(text: str) -> dt.timedelta:
-    n, unit = text.split()
-    return dt.timedelta(**{unit if unit.endswith("s") else unit + "s": int(n)})
+    done = commit_partitions(spark, table, path, event_watermark(spark, path, delay))
+    spark.catalog.refreshTable(table)
+    return done
 
 
 # --- upsert stores ------------------------------------------------------------------
@@ -240,6 +250,15 @@ def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+#: Every so many micro-batches, the store is merged into the newest one's partition.
+MERGED = 32
+
+
+def _since(batch_id: int) -> int:
+    """The last merged partition up to ``batch_id``; it and later ones hold the whole store."""
+    return (batch_id + 1) // MERGED * MERGED - 1
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, *, store: str, key,
                  rank: Sequence[str], values: Sequence[str]) -> None:
     """Write one micro-batch's last row per key into the store's ``batch_id`` partition.
@@ -248,6 +267,10 @@ def upsert_batch(batch: DataFrame, batch_id: int, *, store: str, key,
     key (the greatest wins), also across batches when the store is read.
     """
     keys = _keys(key)
+    batch = batch.select(*keys, *rank, *values)
+    if batch_id == _since(batch_id):
+        earlier = batch.sparkSession.read.schema(batch.schema.add("batch_id", "long")).parquet(store)
+        batch = batch.union(earlier.where(F.col("batch_id").between(_since(batch_id - 1), batch_id - 1)).drop("batch_id"))
     winners = batch.groupBy(*keys).agg(
         F.max_by(F.struct(*rank, *values), F.struct(*rank)).alias("_w")
     ).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in (*rank, *values)])
@@ -279,11 +302,15 @@ def upsert_stream(updates: DataFrame, *, store: str, checkpoint: str, key,
 
 
 def read_store(spark: SparkSession, store: str, *, key, rank: Sequence[str],
-               values: Sequence[str]) -> DataFrame:
-    """The store's content: per key, the values of its latest row over all batches."""
+               values: Sequence[str], before: int | None = None) -> DataFrame:
+    """The store's content: per key, the values of its latest row over all batches (``before`` a given one)."""
     keys = _keys(key)
     rank = list(rank) or ["_batch"]
     rows = spark.read.parquet(store)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    rows = rows.where(F.col("batch_id") >= _since(-1 if newest is None else newest))
     return rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(*rank)).alias("_v")
     ).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

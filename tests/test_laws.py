@@ -9,7 +9,7 @@ import duckdb
 
 from compare import duck
 from eddy.plans import extensions, ingest, sensors, traffic
-from eddy.sources.tables import read_table
+from eddy.sources.tables import SCHEMAS, read_table
 
 
 def test_approximate_visitors_within_five_percent(spark, sf001):
@@ -75,11 +75,43 @@ def test_people_records_equal_a_csv_reader(spark, sf001):
 def test_click_limit_returns_table_rows(spark, sf001):
     rows = ingest.partitioned_clicks_limit(spark, sf001).collect()
     assert len(rows) == 5
-    table = Counter(tuple(r) for r in spark.table("eddy_clicks.user_clicks").select(
+    table = Counter(tuple(r) for r in spark.table(f"eddy_clicks.{ingest.click_table(sf001)}").select(
         "user_id", "product_id", "click_count", "dt", "hr").collect())
     assert not Counter(tuple(r) for r in rows) - table
 
 
+def test_click_table_commits_finished_hours_and_follows_its_folder(spark, tmp_path):
+    def feed(name, times):
+        # Made-up clicks for the test.
+        rows = [(int(t), "user_clicks", 0, int(t), None, None, f'{{"user_id":"u","product_id":"p","click_count":1,"ts":{t}}}') for t in times]
+        spark.createDataFrame(rows, SCHEMAS["topic_messages"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}/topic_messages.parquet")
+
+    def take(name, folder):
+        rows = ingest.clicks_to_partitioned_table(spark, f"{tmp_path}/{name}", path=f"{tmp_path}/{folder}", checkpoint=f"{tmp_path}/{folder}-progress",
+                                                  table="moving_clicks").count()
+        assert spark.table("eddy_clicks.moving_clicks").count() == rows
+        hours = [r[0] for r in spark.sql("SHOW PARTITIONS eddy_clicks.moving_clicks").collect()]
+        assert all((tmp_path / folder / h / "_SUCCESS").exists() for h in hours)
+        return rows, len(hours)
+
+    feed("a", [0, 10, 3600, 3604])
+    assert take("a", "first") == (4, 0)  # five seconds behind, the first hour may still grow
+    feed("a", [3605])
+    assert take("a", "first") == (5, 1)
+    assert take("a", "first") == (5, 1)
+    feed("a", [20, 9000])
+    assert take("a", "first") == (7, 2)
+    feed("b", [0, 7200])
+    assert take("b", "second") == (2, 1)
+    assert take("a", "first") == (7, 2)
+
+
+def test_click_look_up_leaves_the_callers_database(spark, sf001):
+    before = spark.catalog.currentDatabase()
+    ingest.partitioned_clicks_limit(spark, sf001)
+    assert spark.catalog.currentDatabase() == before
+
+
 def test_processing_time_is_one_value_per_query(spark, sf001):
     df = sensors.processing_time_stamp(spark, sf001)
     stamps = {r["processed_at"] for r in df.select("processed_at").collect()}
