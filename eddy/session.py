@@ -38,15 +38,16 @@ def build_session(master: str = "local[*]", app: str = "eddy", **conf: str) -> S
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all labels and day buckets are UTC.
-
-    JSON objects that repeat a field are read too, the last one counting.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Pin the session time zone to UTC; all labels and day buckets are UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Read JSON objects that repeat a field too, the last one counting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable state, as configured on the session.
 

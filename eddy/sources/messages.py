@@ -36,7 +36,7 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
         & J.is_string_or_null(obj, "product_id")
     )
     event_time = F.timestamp_seconds(J.long_field(obj, "ts"))
-    parsed = topic(messages, "user_clicks").withColumn("_object", J.parse_object(F.col("payload")))
+    parsed = J.with_object(topic(messages, "user_clicks"), "payload", "_object")
     return parsed.select(
         "msg_id", "arrival_ts", "payload",
         J.string_field(obj, "user_id").alias("user_id"),
@@ -58,7 +58,7 @@ def decode_keyed_clicks(messages: DataFrame) -> DataFrame:
         & J.is_string_or_null(obj, "user_id")
         & J.is_string_or_null(obj, "product_id")
     )
-    parsed = topic(messages, "user_clicks_keyed").withColumn("_object", J.parse_object(F.col("payload")))
+    parsed = J.with_object(topic(messages, "user_clicks_keyed"), "payload", "_object")
     return parsed.select(
         "msg_id", "arrival_ts", "payload",
         J.string_field(obj, "row_key").alias("row_key"),
@@ -139,9 +139,8 @@ def decode_json_words(lines: DataFrame) -> DataFrame:
     obj = F.col("_object")
     count = J.int_or_digit_string(obj, "count")
     valid = obj.isNotNull() & J.is_string(obj, "word") & count.isNotNull()
-    parsed = files_ending(lines, ".json").withColumn("_object", J.parse_object(F.col("line")))
-    return parsed.select(
-        "file_name", "line_no", "line",
+    return J.with_object(lines, "line", "_object").select(
+        *lines.columns,
         J.string_field(obj, "word").alias("word"),
         count.alias("count"),
         F.coalesce(valid, F.lit(False)).alias(VALID),

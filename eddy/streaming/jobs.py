@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eddy.sources.files import matching
 from eddy.sources.tables import SCHEMAS
 
 
@@ -139,13 +140,6 @@ def clean_ingest_streams(events: DataFrame, table: str, quarantine: str, checkpo
 
 # --- click table with partition commits --------------------------------------------
 
-def _names(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match a pattern, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(f.getPath().toString() for f in found or [])
-
-
 def _touch(spark: SparkSession, path: str) -> None:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -161,7 +155,7 @@ def _hour_of(folder: str) -> dt.datetime:
 
 def event_watermark(spark: SparkSession, path: str, delay: dt.timedelta) -> dt.datetime | None:
     """Largest event time in the table less ``delay``; only the newest hour is read for it."""
-    hours = _names(spark, f"{path}/dt=*/hr=*")
+    hours = matching(spark, f"{path}/dt=*/hr=*")
     while hours:
         newest = spark.read.parquet(path).where(
             (F.col("dt") == hours[-1].split("/dt=")[1][:10]) & (F.col("hr") == hours[-1][-2:])).agg(F.max("ts")).first()[0]
@@ -178,8 +172,8 @@ def commit_partitions(spark: SparkSession, table: str, path: str,
     Marked partitions of this folder are registered again only if the catalog lacks them all,
     as after the table moved here.  All go in one statement.
     """
-    marked = {m.rsplit("/", 1)[0] for m in _names(spark, f"{path}/dt=*/hr=*/_SUCCESS")}
-    ended = {h for h in _names(spark, f"{path}/dt=*/hr=*")
+    marked = {m.rsplit("/", 1)[0] for m in matching(spark, f"{path}/dt=*/hr=*/_SUCCESS")}
+    ended = {h for h in matching(spark, f"{path}/dt=*/hr=*")
              if watermark and _hour_of(h) + dt.timedelta(hours=1) <= watermark}
     known = marked and spark.sql(f"SHOW PARTITIONS {table}").limit(1).count()
     due = sorted(ended - marked if known else ended | marked)
