@@ -277,60 +277,39 @@ def sensor_count_window_tumbling_stream(spark: SparkSession, root: str, size: in
 
 # --- event patterns across micro-batches -----------------------------------------------------
 
-_RACK_COLS = ["event_id", "rack_id", "kind", "temperature", "power", "ts_ms"]
-_WARNING_COLS = ["rack_id", "first_event_id", "second_event_id", "warning_ts_ms",
-                 "avg_temperature"]
-
-
-def rack_temperature_warnings_stream(spark: SparkSession, root: str, delay_ms: int = 60_000,
-                                     store: str | None = None, checkpoint: str | None = None,
+def rack_temperature_warnings_stream(spark: SparkSession, root: str, store: str | None = None,
+                                     checkpoint: str | None = None,
                                      max_files_per_trigger: int | None = None,
                                      slice_rows: int = 1_000_000) -> DataFrame:
-    """Rack temperature warnings from a stream, matched in event-time order.
-
-    Events are released once the watermark (largest time seen minus
-    ``delay_ms``) passes them; each rack carries its last released event.
-    At end of input the events still waiting are released as well.
-    """
+    """Rack temperature warnings from a stream whose events come in any order."""
     use_utc(spark)
     store, checkpoint = _dirs(spark, "rack_temperature_warnings_stream", store, checkpoint)
-    events = jobs.stream_table(spark, root, "rack_telemetry", max_files_per_trigger)
     return run_pattern_stream(
-        events, store=store, checkpoint=checkpoint, key="rack_id", time="ts_ms",
-        tiebreak="event_id", cols=_RACK_COLS, delay=delay_ms, carry=1,
-        match=lambda pool: warnings_of(pool, slice_rows=slice_rows),
-        end_col="second_event_id", match_cols=_WARNING_COLS)
+        jobs.stream_table(spark, root, "rack_telemetry", max_files_per_trigger),
+        store=store, checkpoint=checkpoint, time="ts_ms", event_id="event_id", span=10_000, width=3_600_000,
+        match=lambda events: warnings_of(events, slice_rows=slice_rows), end_time="warning_ts_ms")
 
 
-def rack_temperature_alerts_stream(spark: SparkSession, root: str, delay_ms: int = 60_000,
+def rack_temperature_alerts_stream(spark: SparkSession, root: str, store: str | None = None,
+                                   checkpoint: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Escalating rack warnings over the warnings matched by the stream."""
     return alerts_of(rack_temperature_warnings_stream(
-        spark, root, delay_ms=delay_ms, max_files_per_trigger=max_files_per_trigger))
+        spark, root, store=store, checkpoint=checkpoint, max_files_per_trigger=max_files_per_trigger))
 
 
-_LOGIN_COLS = ["log_id", "user_id", "status", "ts"]
-_BURST_COLS = ["user_id", "first_log_id", "second_log_id", "third_log_id", "first_ts", "last_ts"]
-
-
-def login_failure_bursts_stream(spark: SparkSession, root: str, delay_s: int = 60,
-                                store: str | None = None, checkpoint: str | None = None,
+def login_failure_bursts_stream(spark: SparkSession, root: str, store: str | None = None,
+                                checkpoint: str | None = None,
                                 max_files_per_trigger: int | None = None,
                                 slice_rows: int = 1_000_000) -> DataFrame:
-    """Three failed logins within ten seconds, matched on a stream in event-time order.
-
-    Each user carries its last two released failures, so a burst spanning
-    micro-batches is found when its third failure is released.
-    """
+    """Three failed logins within ten seconds, on a stream whose events come in any order."""
     use_utc(spark)
     store, checkpoint = _dirs(spark, "login_failure_bursts_stream", store, checkpoint)
     fails = jobs.stream_table(spark, root, "login_log", max_files_per_trigger).where(
         F.col("status") == F.lit("fail"))
     return run_pattern_stream(
-        fails, store=store, checkpoint=checkpoint, key="user_id", time="ts", tiebreak="log_id",
-        cols=_LOGIN_COLS, delay=delay_s, carry=2,
-        match=lambda pool: bursts_of(pool, slice_rows=slice_rows),
-        end_col="third_log_id", match_cols=_BURST_COLS)
+        fails, store=store, checkpoint=checkpoint, time="ts", event_id="log_id", span=10, width=3600,
+        match=lambda events: bursts_of(events, slice_rows=slice_rows), end_time="last_ts")
 
 
 # --- inactivity timers across micro-batches --------------------------------------------------

@@ -1,131 +1,53 @@
-"""Event patterns on a stream, matched in event-time order.
-
-Events reach a stream out of event-time order and in chunks.  Each
-micro-batch therefore releases only the events the watermark (the largest
-time seen minus a delay) has passed; the rest wait in a state table.  The
-released events of a key, together with the last ``carry`` events released
-before, go to the same batch matcher that runs on a whole table, and only
-matches ending in a newly released event are kept.  At end of input the
-waiting events are released too.
-
-The state of micro-batch N (waiting events, carried events and the largest
-time seen) is one Parquet partition ``batch_id=N`` under ``<store>/state``;
-it always holds a 'mark' row, so it exists even when nothing waits.  A
-replayed micro-batch reads the state of the batch before it and overwrites
-its own partitions, so a restart changes nothing.
+"""Event patterns on a stream, whatever order its files come in.
+
+A match involves only events less than the pattern's span apart.  New events can
+therefore change only the matches that end in their own slice of time or, near its
+end, in the next one.  Each micro-batch finds the matches of those slices again,
+among all their events and those of the slice before, with the matcher that also
+runs on whole tables.  Its result replaces the slices' earlier matches: a late event
+adds matches and can also break one, as when it comes between two that had to be
+consecutive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eddy.streaming import jobs
+from eddy.streaming import history, jobs
 
 Matcher = Callable[[DataFrame], DataFrame]
 
 
-def _overwrite_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
-def _state_schema(events_schema, cols: Sequence[str]) -> str:
-    fields = [f"{c} {events_schema[c].dataType.simpleString()}" for c in cols]
-    return ", ".join(["part STRING", *fields, "max_ts LONG", "batch_id LONG"])
-
-
-def state_before(spark: SparkSession, store: str, schema: str,
-                 batch_id: int | None) -> DataFrame | None:
-    """The state written by the newest micro-batch before ``batch_id`` (newest of all if None)."""
-    path = f"{store}/state"
-    if not jobs._is_dir(spark, path):
-        return None
-    df = spark.read.schema(schema).parquet(path)
-    if batch_id is not None:
-        df = df.where(F.col("batch_id") < F.lit(batch_id))
-    top = df.agg(F.max("batch_id")).first()[0]
-    return None if top is None else df.where(F.col("batch_id") == F.lit(top)).drop("batch_id")
-
+def run_pattern_stream(events: DataFrame, *, store: str, checkpoint: str, time: str, event_id: str, span: int,
+                       width: int, match: Matcher, end_time: str) -> DataFrame:
+    """Match over the available input and return all matches so far.
 
-def last_k(events: DataFrame, *, key: str, time: str, tiebreak: str, cols: Sequence[str],
-           k: int) -> DataFrame:
-    """The last ``k`` events of each key, by repeated ``max_by`` (no per-key window)."""
-    rank = F.struct(time, tiebreak)
-    left = events
-    picked = None
-    for _ in range(k):
-        top = left.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("_e")).select("_e.*")
-        picked = top if picked is None else picked.unionByName(top)
-        left = left.join(top.select(tiebreak), tiebreak, "left_anti")
-    return picked
-
-
-def _matches_ending_in(ready: DataFrame, carried: DataFrame | None, match: Matcher,
-                       end_col: str, tiebreak: str) -> DataFrame:
-    pool = ready if carried is None else ready.unionByName(carried)
-    found = match(pool)
-    return found.join(ready.select(F.col(tiebreak).alias(end_col)), end_col, "left_semi")
-
-
-def release_batch(batch: DataFrame, batch_id: int, *, store: str, key: str, time: str,
-                  tiebreak: str, cols: Sequence[str], delay: int, carry: int,
-                  match: Matcher, end_col: str) -> None:
-    """Release one micro-batch's due events, match them, and save what waits."""
-    spark = batch.sparkSession
-    schema = _state_schema(batch.schema, cols)
-    state = state_before(spark, store, schema, batch_id)
-    new = batch.select(*cols)
-    waiting_before = carried = None
-    seen = None
-    if state is not None:
-        waiting_before = state.where(F.col("part") == "waiting").select(*cols)
-        carried = state.where(F.col("part") == "carried").select(*cols)
-        seen = state.where(F.col("part") == "mark").agg(F.max("max_ts")).first()[0]
-    pool = new if waiting_before is None else new.unionByName(waiting_before)
-    top = new.agg(F.max(time)).first()[0]
-    seen = max([x for x in (seen, top) if x is not None], default=None)
-    due = F.col(time) <= F.lit(seen - delay) if seen is not None else F.lit(False)
-    ready = pool.where(due)
-    waiting = pool.where(~due)
-    _overwrite_batch(_matches_ending_in(ready, carried, match, end_col, tiebreak), batch_id,
-                     f"{store}/matches")
-    history = ready if carried is None else ready.unionByName(carried)
-    keep = last_k(history, key=key, time=time, tiebreak=tiebreak, cols=cols, k=carry)
-    out_cols = ["part", *cols, "max_ts"]
-    rows = (waiting.withColumn("part", F.lit("waiting"))
-            .unionByName(keep.withColumn("part", F.lit("carried")))
-            .withColumn("max_ts", F.lit(None).cast("long")).select(*out_cols))
-    marker = spark.createDataFrame([("mark", seen)], "part STRING, max_ts LONG")
-    for c in cols:
-        marker = marker.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
-    _overwrite_batch(rows.unionByName(marker.select(*out_cols)), batch_id, f"{store}/state")
-
-
-def run_pattern_stream(events: DataFrame, *, store: str, checkpoint: str, key: str, time: str,
-                       tiebreak: str, cols: Sequence[str], delay: int, carry: int,
-                       match: Matcher, end_col: str, match_cols: Sequence[str],
-                       timeout_s: float | None = None) -> DataFrame:
-    """Run the pattern over the available input; return all matches, the end flush included."""
+    ``time`` and the matches' ``end_time`` are whole numbers in the unit of ``span`` and of the
+    slices' ``width``, which is no less than ``span``.  Repeated events count once.
+    """
     spark = events.sparkSession
+    of_event, of_match = F.col(time), F.col(end_time)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        release_batch(batch, batch_id, store=store, key=key, time=time, tiebreak=tiebreak,
-                      cols=cols, delay=delay, carry=carry, match=match, end_col=end_col)
-
-    q = (events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
-         .trigger(availableNow=True).start())
-    jobs.run_available(q, timeout_s)
-    matches_path = f"{store}/matches"
-    found = spark.read.parquet(matches_path).select(*match_cols) if jobs._is_dir(
-        spark, matches_path) else None
-    schema = _state_schema(events.schema, cols)
-    state = state_before(spark, store, schema, None)
-    if state is None:
-        return found
-    waiting = state.where(F.col("part") == "waiting").select(*cols)
-    carried = state.where(F.col("part") == "carried").select(*cols)
-    flushed = _matches_ending_in(waiting, carried, match, end_col, tiebreak).select(*match_cols)
-    return flushed if found is None else found.unionByName(flushed)
+        if batch.isEmpty():
+            return
+        history.keep(batch, batch_id, f"{store}/events", of_event, width)
+        changed = history.slices_in(batch, of_event, of_event + span, width=width)
+        around = history.kept(spark, f"{store}/events", batch.schema, changed | {s - 1 for s in changed}, batch_id + 1)
+        found = match(around.dropDuplicates([event_id]))
+        history.keep(found.where(history.slice_of(of_match, width).isin(sorted(changed))), batch_id, f"{store}/matches", of_match, width)
+        newest = spark.createDataFrame([(s, batch_id) for s in changed], "slice long, newest long")
+        jobs.upsert_batch(newest.withColumn("_batch", F.col("newest")), batch_id, store=f"{store}/newest", key="slice",
+                          rank=["_batch"], values=["newest"])
+
+    history.run(events, each, checkpoint)
+    none = match(spark.createDataFrame([], events.schema))
+    if not jobs._is_dir(spark, f"{store}/newest"):
+        return none
+    newest = jobs.read_store(spark, f"{store}/newest", key="slice", rank=[], values=["newest"])
+    found = spark.read.schema(StructType([*none.schema.fields]).add("slice", "long").add("batch_id", "long")).parquet(f"{store}/matches")
+    return found.join(newest.withColumnRenamed("newest", "batch_id"), ["slice", "batch_id"], "left_semi").select(*none.columns)

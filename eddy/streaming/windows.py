@@ -38,7 +38,7 @@ def window_updates(stream: DataFrame, *, keys: Sequence[str], time: str, size_s:
 
 
 def windows_to_store(updates: DataFrame, *, keys: Sequence[str], values: Sequence[str],
-                     store: str, checkpoint: str, timeout_s: float = 900.0) -> StreamingQuery:
+                     store: str, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
     """Upsert updated windows into ``store`` until the available input is read."""
     q = jobs.upsert_stream(updates, store=store, checkpoint=checkpoint,
                            key=[*keys, "window_start"], rank=[],

@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from eddy.plans import ingest, payments, replays, sensors, topics
+from eddy.plans import alerts, ingest, payments, replays, sensors, topics
 from eddy.sources.tables import read_table
 
 PARTS = 4
@@ -210,6 +210,20 @@ def test_login_burst_stream_over_several_batches_equals_batch(spark, sf001):
     assert_same(got, sf001, alerts.LOGIN_FAILURE_BURSTS_SQL)
 
 
+@pytest.mark.parametrize(("stream", "batch", "table", "key"), [
+    (replays.login_failure_bursts_stream, alerts.login_failure_bursts, "login_log", "log_id"),
+    (replays.rack_temperature_warnings_stream, alerts.rack_temperature_warnings, "rack_telemetry", "event_id"),
+    (replays.rack_temperature_alerts_stream, alerts.rack_temperature_alerts, "rack_telemetry", "event_id"),
+])
+def test_patterns_do_not_depend_on_the_order_of_files(spark, sf001, tmp_path, stream, batch, table, key):
+    for rest in (1, 0):  # every second event comes after all others
+        rows = read_table(spark, sf001, table).where(F.col(key) % 2 == rest)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+        got = stream(spark, str(tmp_path), store=f"{tmp_path}/store", checkpoint=f"{tmp_path}/progress")
+    want = batch(spark, sf001)
+    assert want.count() and sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
 def test_inactivity_timer_stream_restart_equals_batch(spark, sf001):
     from eddy.plans import replays, sensors
 
