@@ -171,9 +171,13 @@ def people_rows(spark: SparkSession, root: str) -> DataFrame:
 def people_profile_history(spark: SparkSession, root: str,
                            slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Versions of each user's name and age, each valid until the user's next change."""
+    return profile_versions(decode_people(messages(spark, root)).where(F.col(VALID)), slice_rows)
+
+
+def profile_versions(people: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Versions in decoded people messages; one that repeats the user's last changes nothing."""
     order = ["arrival_ts", "msg_id"]
-    people = decode_people(messages(spark, root)).where(F.col(VALID)).select(
-        *order, "user_id", "user_name", "age")
+    people = people.select(*order, "user_id", "user_name", "age")
     sliced = add_slices(people, micros_of("arrival_ts", "timestamp"), slice_rows)
     before = neighbor(sliced, keys=["user_id"], order=order, fields=["user_name", "age"], out="_before")
     changed = before.where(~F.col("_before").eqNullSafe(F.struct("user_name", "age"))).drop("_before")
@@ -270,6 +274,10 @@ SELECT row_key, {'user_id': arg_max(user_id, (arrival_ts, msg_id)),
 FROM vk GROUP BY row_key
 """
 
+CLICK_EVENTS_SQL = "WITH " + _CLICKS_SQL + """
+SELECT msg_id, user_id, product_id, click_count, ts FROM vc
+"""
+
 CLICK_MESSAGES_SQL = "WITH " + _CLICKS_SQL + """
 SELECT msg_id, user_id, product_id, click_count FROM vc
 """

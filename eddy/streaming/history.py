@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eddy.sources.files import matching
 from eddy.streaming import jobs
 
 
@@ -41,6 +42,12 @@ def slices_in(rows: DataFrame, *times: Column, width: int) -> set[int]:
     return {r[0] for r in rows.select(F.explode(F.array(*(slice_of(t, width) for t in times)))).distinct().collect()} - {None}
 
 
+def later_slices(spark: SparkSession, folder: str, first: int | None = None) -> set[int]:
+    """The slices that have rows, from ``first`` on."""
+    found = {int(name.rsplit("=", 1)[1]) for name in matching(spark, f"{folder}/slice=*") if not name.endswith("__")}
+    return {s for s in found if first is None or s >= first}
+
+
 def unseen(batch: DataFrame, batch_id: int, folder: str, key: str, time: Column, width: int) -> DataFrame:
     """A micro-batch's rows without those whose ``key`` came before; they are kept in ``folder``.
 
