@@ -26,15 +26,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.shared import new_file, open_folder, stored
-from eddy.llm.words import Words, by_size
+from eddy.llm.exchange import FILE_BYTES, gathered, joined, load, packed, save, unpacked
+from eddy.llm.shared import stored
+from eddy.llm.words import Words
 
-#: UTF-8 bytes of text that are scored together.
-FILE_BYTES = 12 << 20
 #: Bytes of text for each part of the counts.
 PART_BYTES = 12 << 20
 #: The pairs of a first word that occurs more often are spread over all parts.
@@ -45,42 +43,11 @@ DISCOUNTED = 5
 END = b""
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Whole numbers, all lowest bytes first, compressed."""
-    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpacked(data: pa.Scalar) -> np.ndarray:
-    raw = data.as_buffer()
-    size = int.from_bytes(raw[:8], "little")
-    planes = np.frombuffer(pa.decompress(raw[8:], size * 8, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
-
-
-def joined(column: pa.ChunkedArray) -> np.ndarray:
-    """The numbers of all packed values."""
-    return np.concatenate([unpacked(v) for v in column])
-
-
 def totals(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sum of ``values`` for each code."""
     return np.rint(np.bincount(codes, values, size)).astype(np.int64)
 
 
-def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows in tables of about ``FILE_BYTES`` of text."""
-    held, size = [], 0
-    for batch in by_size(batches, "text", FILE_BYTES):
-        held.append(batch)
-        size += batch["text"].nbytes
-        if size >= FILE_BYTES:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 # --- words ----------------------------------------------------------------------------
 
 def number_words(docs: DataFrame, folder: str, parts: int) -> DataFrame:
@@ -100,11 +67,8 @@ def number_words(docs: DataFrame, folder: str, parts: int) -> DataFrame:
             ends = np.concatenate(([0], np.cumsum(words.counts + 1)))
             learnt = table["learn"].combine_chunks().fill_null(False)
             times = np.bincount(codes[np.repeat(learnt.to_numpy(zero_copy_only=False), np.diff(ends))], minlength=len(names))
-            file = new_file(f"{folder}/texts", ".parquet")
-            files, path = open_folder(file)
-            with files.open_output_stream(path) as out:
-                tokens = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(codes))
-                pq.write_table(pa.table({"doc_id": table["doc_id"], "learn": learnt, "tokens": tokens}), out, compression="zstd")
+            tokens = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(codes))
+            file = save(pa.table({"doc_id": table["doc_id"], "learn": learnt, "tokens": tokens}), f"{folder}/texts")
             bounds = np.searchsorted(part[order], np.arange(parts + 1))
             held = np.flatnonzero(np.diff(bounds))
             cuts = np.append(bounds[held], len(names)).astype(np.int32)
@@ -152,9 +116,7 @@ class Pairs:
     def __init__(self, answers: pa.Table, parts: int, common: int) -> None:
         answers = answers.sort_by("part")
         self.numbers, self.counts = joined(answers["numbers"]), joined(answers["counts"])
-        files, path = open_folder(answers["file"][0].as_py())
-        with files.open_input_file(path) as source:
-            self.texts = pq.read_table(source)
+        self.texts = load(answers["file"][0].as_py())
         tokens = self.texts["tokens"].combine_chunks()
         self.tokens = tokens.flatten().to_numpy().astype(np.int64)
         self.lengths = pc.list_value_length(tokens).to_numpy()

@@ -3,14 +3,16 @@
 A window is a number of consecutive words.  To find windows that start in more
 than one document, without sending every window of the corpus over the network:
 
-1. Each task counts the windows of some megabytes of text in a count-min
-   sketch and sends only the cells that it touched.  The merged sketch never
-   counts a window too low, so every repeated window shows there as repeated.
-2. Only windows that the sketch holds for repeated are sent on, and grouped
-   exactly.  Each task sends a window once, with its smallest document.
-
-The sketch grows with the text up to a fixed size.  Beyond it, it lets more
-windows through to the exact step; the result stays the same.
+1. Each task counts the windows of some megabytes of text in a count-min sketch and
+   sends the cells that it touched, in slices.  A slice adds them up and tells every
+   file which of its cells hold two windows or more.  The merged sketch never counts a
+   window too low, so every repeated window shows as repeated.
+2. Only such windows are compared exactly, by 128-bit hashes.  Each file sends a window
+   once, with its smallest document, and learns of those that an earlier document has.
+3. Each file's texts are cut.
+
+The sketch grows with the text and no task holds more than a slice of it, so the share of
+windows that pass it stays the same at every size.
 """
 
 from __future__ import annotations
@@ -20,160 +22,189 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eddy.llm.shared import open_folder, stored
-from eddy.llm.words import Words, by_size
+from eddy.llm.exchange import FILE_BYTES, gathered, joined, load, packed, save, unpacked
+from eddy.llm.shared import stored
+from eddy.llm.words import Words
 
-#: Cells of a slice, which one task merges.
+#: Cells of a slice, which one task adds up.
 SLICE = 1 << 22
 #: Rows of the sketch; each has its own hash of a window.
 ROWS = 2
-#: At most so many slices a row: a bit per cell is 256 MB a row.
-MOST_SLICES = 512
-#: Windows that a task gathers before it sends them on.
-GATHERED = 2_000_000
-
-
-def window_keys(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and first word in the text of each window."""
-    codes, distinct = words.coded()
-    hashes = pd.util.hash_array(np.array(distinct.to_pylist(), object), categorize=False) if len(words) else codes
-    each = hashes.astype(np.uint64)[codes] if len(words) else np.zeros(0, np.uint64)
-    text = np.repeat(np.arange(len(words.counts)), np.maximum(words.counts - width + 1, 0))
-    at = np.arange(len(text)) - np.searchsorted(text, text)
-    first = words.first[text] + at
-    keys = np.zeros(len(text), np.uint64)
-    for i in range(width):
-        keys = (keys ^ each[first + i]) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(29)
-    return keys, text, at
-
-
-def cells(keys: np.ndarray, row: int, slices: int) -> np.ndarray:
-    """The cell of each window in a row of the sketch."""
-    mixed = (keys ^ np.uint64(row * 0x5851F42D4C957F2D)) * np.uint64(0xD1342543DE82EF95)
-    return ((mixed >> np.uint64(32)) * np.uint64(slices * SLICE)) >> np.uint64(32)
-
-
-def packed(numbers: np.ndarray) -> bytes:
-    """Ascending numbers as gaps, all low bytes first, which compresses to little over a byte each."""
-    gaps = np.diff(numbers.astype(np.int64), prepend=0).astype("<u4")
-    return gaps.view(np.uint8).reshape(-1, 4).T.tobytes()
-
+#: Bytes of text for each task that compares windows exactly.
+GROUP_BYTES = 32 << 20
+#: The two halves of a hash are made with different keys.
+HASH_KEYS = ("passages of text", "windows of words")
+
+
+class Windows:
+    """The windows of a stored table whose document has an id."""
+
+    def __init__(self, table: pa.Table, width: int) -> None:
+        self.words = words = Words(table["text"].combine_chunks())
+        codes, distinct = words.coded()
+        names = np.array(distinct.to_pylist(), object)
+        row = np.repeat(np.arange(len(words.counts)), np.maximum(words.counts - width + 1, 0))
+        first = words.first[row] + np.arange(len(row)) - np.searchsorted(row, row)
+        docs = table["_doc"].combine_chunks()
+        known = docs.is_valid().to_numpy(zero_copy_only=False)[row]
+        #: First word of each window, and its document.
+        self.first, self.doc = first[known], docs.fill_null(0).to_numpy()[row[known]]
+        self.keys = []
+        for key in HASH_KEYS:
+            each = pd.util.hash_array(names, hash_key=key, categorize=False).astype(np.uint64)[codes] if len(names) else np.zeros(0, np.uint64)
+            mixed = np.zeros(len(self.first), np.uint64)
+            for i in range(width):
+                mixed = (mixed ^ each[self.first + i]) * np.uint64(0x9E3779B97F4A7C15)
+                mixed ^= mixed >> np.uint64(29)
+            self.keys.append(mixed.view(np.int64))
+
+    def cells(self, row: int, slices: int) -> np.ndarray:
+        """The cell of each window in a row of the sketch; the first ``SLICE`` are the first slice."""
+        mixed = (self.keys[0].view(np.uint64) ^ np.uint64(row * 0x5851F42D4C957F2D)) * np.uint64(0xD1342543DE82EF95)
+        mixed ^= mixed >> np.uint64(32)
+        return ((mixed >> np.uint64(24)) % np.uint64(slices) * np.uint64(SLICE) + (mixed & np.uint64(SLICE - 1))).astype(np.int64)
+
+
+def gaps(numbers: np.ndarray) -> bytes:
+    """Ascending numbers below ``SLICE`` as gaps, all low bytes first, which compresses to little over a byte each."""
+    return np.diff(numbers, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_gaps(data: pa.Scalar) -> np.ndarray:
+    parts = np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T)
+    return np.cumsum(parts.view("<u4").ravel(), dtype=np.int64)
+
+
+def count_windows(docs: DataFrame, folder: str, width: int, slices: int) -> DataFrame:
+    """Store the texts in files; return the cells that each file touches once and more often, by slice.
+
+    Every file has a row without a slice too, so that files without windows aren't lost.
+    """
 
-def unpacked(data: bytes) -> np.ndarray:
-    gaps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T)
-    return np.cumsum(gaps.view("<u4").ravel(), dtype=np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches):
+            file, windows = save(table, f"{folder}/texts"), Windows(table, width)
+            out = [(file, None, None, None)]
+            for row in range(ROWS):
+                touched, n = np.unique(windows.cells(row, slices), return_counts=True)
+                held = np.unique(touched // SLICE)
+                for s, a, b in zip(held.tolist(), *(np.searchsorted(touched, (held + end) * SLICE) for end in (0, 1)), strict=True):
+                    part = touched[a:b] - s * SLICE
+                    out.append((file, row * slices + s, gaps(part[n[a:b] == 1]), gaps(part[n[a:b] > 1])))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.string(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                ["file", "slice", "once", "more"])
 
+    return docs.mapInArrow(count, "file string, slice long, once binary, more binary")
 
-def sketch(rows: DataFrame, width: int, slices: int) -> DataFrame:
-    """The merged sketch: for each slice, a bit per cell that counts two windows or more."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[np.ndarray] = []
-
-        def partial() -> pa.RecordBatch:
-            keys, out = np.concatenate(gathered), []
-            gathered.clear()
-            for row in range(ROWS):
-                touched, n = np.unique(cells(keys, row, slices), return_counts=True)
-                bounds = np.searchsorted(touched, np.arange(slices + 1, dtype=np.uint64) * np.uint64(SLICE))
-                for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    if a < b:
-                        part = touched[a:b] - np.uint64(s * SLICE)
-                        out.append((row * slices + s, packed(part[n[a:b] == 1]), packed(part[n[a:b] > 1])))
-            slice_, once, more = zip(*out, strict=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(slice_, pa.int32()), pa.array(once, pa.binary()), pa.array(more, pa.binary())],
-                ["slice", "once", "more"])
-
-        for batch in by_size(batches, "text"):
-            keys, _, _ = window_keys(Words(batch["text"]), width)
-            if len(keys):
-                gathered.append(keys)
-            if sum(map(len, gathered)) >= GATHERED:
-                yield partial()
-        if gathered:
-            yield partial()
+def merge_cells(counted: DataFrame, tasks: int) -> DataFrame:
+    """Tell each file for the cells that it touches once (``once``) whether another one does too."""
 
     def merge(parts: pa.Table) -> pa.Table:
         counts = np.zeros(SLICE, np.uint8)
         for once, more in zip(parts["once"], parts["more"], strict=True):
-            at = unpacked(once.as_buffer())
+            at = from_gaps(once)
             counts[at] = np.minimum(counts[at] + 1, 2)
-            counts[unpacked(more.as_buffer())] = 2
-        return pa.table({"slice": parts["slice"][:1], "bits": [np.packbits(counts == 2).tobytes()]})
-
-    counted = rows.mapInArrow(count, "slice int, once binary, more binary")
-    return counted.groupBy("slice").applyInArrow(merge, "slice int, bits binary")
-
-
-def load_sketch(folder: str, slices: int) -> list[np.ndarray]:
-    """The bits of each row."""
-    files, path = open_folder(folder)
-    bits = [np.zeros(slices * SLICE // 8, np.uint8) for _ in range(ROWS)]
-    for info in files.get_file_info(fs.FileSelector(path)):
-        if info.base_name.endswith(".parquet"):
-            for batch in pq.ParquetFile(files.open_input_file(info.path)).iter_batches(16):
-                for number, held in zip(batch["slice"].to_pylist(), batch["bits"], strict=True):
-                    row, s = divmod(number, slices)
-                    bits[row][s * SLICE // 8 : (s + 1) * SLICE // 8] = np.frombuffer(held.as_buffer(), np.uint8)
-    return bits
-
-
-def repeated_windows(rows: DataFrame, folder: str, width: int) -> DataFrame:
-    """``doc_id`` and first word (``at``) of each window that a smaller ``doc_id`` has too."""
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # About four cells a window, at six bytes a word.
-    slices = min(MOST_SLICES, 1 + size * 2 // 3 // SLICE)
-    stored(sketch(rows, width, slices), f"{folder}/sketch")
-    groups = max(256, size // (64 << 20))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Windows to compare with other tasks' (``key``), and those known to be repeated (no key)."""
-        bits = load_sketch(f"{folder}/sketch", slices)
-        gathered: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-        def sent() -> pa.RecordBatch:
-            keys, docs, at = map(np.concatenate, zip(*gathered, strict=True))
-            gathered.clear()
-            order = np.lexsort((at, docs, keys))
-            keys, docs, at = keys[order], docs[order], at[order]
-            start = np.searchsorted(keys, keys)
-            later = docs != docs[start]  # an earlier document of this very task has it
-            group = np.where(later, docs.view(np.uint64), keys) % np.uint64(groups)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(group.astype(np.int32)), pa.array(keys.view(np.int64), mask=later), pa.array(docs),
-                 pa.array(at.astype(np.int32))], ["group", "key", "doc_id", "at"])
-
-        for batch in by_size(batches, "text"):
-            keys, text, at = window_keys(Words(batch["text"]), width)
-            for row in range(ROWS):
-                cell = cells(keys, row, slices)
-                hit = (bits[row][cell >> np.uint64(3)] >> (np.uint64(7) - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
-                keys, text, at = keys[hit], text[hit], at[hit]
-            if len(keys):
-                gathered.append((keys, batch["doc_id"].to_numpy()[text], at))
-            if sum(len(g[0]) for g in gathered) >= GATHERED:
-                yield sent()
-        if gathered:
-            yield sent()
-
-    def compare(table: pa.Table) -> pa.Table:
-        known = table["key"].is_null().to_numpy()
-        docs, at = table["doc_id"].to_numpy(), table["at"].to_numpy()
-        keys = table["key"].fill_null(0).to_numpy()
-        order = np.lexsort((docs, known, keys))
-        keys, docs, at, known = keys[order], docs[order], at[order], known[order]
-        repeated = known | (docs != docs[np.searchsorted(keys, keys)])
-        return pa.table({"doc_id": docs[repeated], "at": at[repeated]})
-
-    schema = "group int, key long, doc_id long, at int"
-    return rows.mapInArrow(candidates, schema).groupBy("group").applyInArrow(compare, "doc_id long, at int")
+            counts[from_gaps(more)] = 2
+        shared = [(counts[from_gaps(once)] == 2).tobytes() for once in parts["once"]]
+        return pa.table({"file": parts["file"], "slice": parts["slice"], "shared": pa.array(shared, pa.binary())})
+
+    rows = counted.where("slice IS NOT NULL").repartition(tasks, "slice").groupBy("slice")
+    lone = counted.where("slice IS NULL").select("file", "slice", F.lit(None).cast("binary").alias("shared"))
+    return rows.applyInArrow(merge, "file string, slice long, shared binary").union(lone)
+
+
+def ask_windows(cells: DataFrame, width: int, slices: int, tasks: int, groups: int) -> DataFrame:
+    """Each file's windows that the sketch holds for repeated, with their smallest and largest document."""
+
+    def ask(table: pa.Table) -> pa.Table:
+        file, table = table["file"][0].as_py(), table.filter(pc.is_valid(table["slice"])).sort_by("slice")
+        windows = Windows(load(file), width)
+        hit = np.ones(len(windows.first), bool)
+        shared = np.frombuffer(b"".join(table["shared"].to_pylist()), bool)
+        for row in range(ROWS):
+            cell = windows.cells(row, slices)
+            touched, n = np.unique(cell, return_counts=True)
+            repeated = n > 1
+            single = np.flatnonzero(~repeated)
+            repeated[single], shared = shared[: len(single)], shared[len(single) :]
+            hit &= repeated[np.searchsorted(touched, cell)]
+        one, two, docs = (v[hit] for v in (*windows.keys, windows.doc))
+        group = (one.view(np.uint64) >> np.uint64(8)) % np.uint64(groups)
+        order = np.lexsort((docs, two, one, group))
+        one, two, docs, group = one[order], two[order], docs[order], group[order]
+        new = np.ones(len(one), bool)
+        new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(one))[: len(first)] - 1
+        held, starts = np.unique(group[first], return_index=True)
+        rows = [(file, None, None, None, None, None)]
+        for g, a, b in zip(held.tolist(), starts, np.append(starts[1:], len(first)), strict=False):
+            rows.append((file, g, *map(packed, (one[first[a:b]], two[first[a:b]], docs[first[a:b]], docs[last[a:b]]))))
+        types = (pa.string(), pa.int64(), *[pa.binary()] * 4)
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                        ["file", "group", "one", "two", "least", "most"])
+
+    return cells.repartition(tasks, "file").groupBy("file").applyInArrow(
+        ask, "file string, group long, one binary, two binary, least binary, most binary")
+
+
+def merge_windows(asked: DataFrame, groups: int) -> DataFrame:
+    """Tell each file of its windows that start in a smaller document than some of its own."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        one, two, least, most = (joined(table[c]) for c in ("one", "two", "least", "most"))
+        order = np.lexsort((least, two, one))
+        new = np.ones(len(order), bool)
+        new[1:] = (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1])
+        least[order] = least[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+        ends = np.cumsum([len(unpacked(v)) for v in table["one"]])[:-1]
+        rows = []
+        for file, *part in zip(table["file"].to_pylist(), *(np.split(v, ends) for v in (one, two, least, most)), strict=True):
+            told = part[2] < part[3]
+            rows.append((file, *(packed(v[told]) for v in part[:3])))
+        return pa.table([pa.array(c) for c in zip(*rows, strict=True)], ["file", "one", "two", "least"])
+
+    rows = asked.where("group IS NOT NULL").repartition(groups, "group").groupBy("group")
+    lone = asked.where("group IS NULL").select("file", "one", "two", "least")
+    return rows.applyInArrow(merge, "file string, one binary, two binary, least binary").union(lone)
+
+
+def cut_texts(repeated: DataFrame, width: int, tasks: int, schema: StructType) -> DataFrame:
+    """Each file's rows with what stays of their texts."""
+
+    def cut(told: pa.Table) -> pa.Table:
+        table, told = load(told["file"][0].as_py()), told.filter(pc.is_valid(told["one"]))
+        windows = Windows(table, width)
+        words = windows.words
+        covered = np.zeros(len(words) + 1, np.int64)
+        if len(told):
+            one, two, least = (joined(told[c]) for c in ("one", "two", "least"))
+            order = np.lexsort((two, one))
+            one, two, least = one[order], two[order], least[order]
+            # Two hashes that agree in their first half lie side by side.
+            for side in ("left", "right"):
+                at = np.searchsorted(one, windows.keys[0], side) - (side == "right")
+                at = np.clip(at, 0, len(one) - 1)
+                if len(one):
+                    gone = (one[at] == windows.keys[0]) & (two[at] == windows.keys[1]) & (least[at] < windows.doc)
+                    covered[windows.first[gone]] = 1
+        # A word is covered if a window starts at it or at one of the words before it.
+        starts = np.concatenate(([0], np.cumsum(covered)))
+        place = np.arange(len(words))
+        stays = starts[place + 1] == starts[np.maximum(place - width + 1, np.repeat(words.first[:-1], words.counts))]
+        kept = np.concatenate(([0], np.cumsum(stays)))[words.first]
+        lists = pa.ListArray.from_arrays(pa.array(kept.astype(np.int32)), words.take(np.flatnonzero(stays)).cast(pa.string()))
+        new = {"n_words": pa.array(words.counts), "n_removed": pa.array(words.counts - np.diff(kept)), "kept_text": pc.binary_join(lists, " ")}
+        return pa.table({n: new.get(n, table[n] if n in table.column_names else None) for n in schema.names})
+
+    return repeated.repartition(tasks, "file").groupBy("file").applyInArrow(cut, schema)
 
 
 def remove_repeated(docs: DataFrame, folder: str, width: int = 13) -> DataFrame:
@@ -183,30 +214,17 @@ def remove_repeated(docs: DataFrame, folder: str, width: int = 13) -> DataFrame:
     ``n_removed`` and ``kept_text``, the words that stay, joined by single
     spaces; a text that loses none keeps its white space in ``text``.  All columns
     of ``docs`` stay, but for ones with these names.  A null text has no words.  A
-    row without ``doc_id`` stays whole and takes nothing from others.  Rows that
-    share a ``doc_id`` count as one document.  ``folder`` takes the sketch.
+    row without ``doc_id`` stays whole and takes nothing from others.  Rows that share
+    a ``doc_id`` take nothing from each other, and each loses only what earlier documents
+    have.  ``folder`` takes texts and sketch.
     """
     new = ("n_words", "n_removed", "kept_text")
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = repeated_windows(rows.where("doc_id IS NOT NULL"), folder, width)
-    passages = found.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list("at").alias("_at"))
-    columns = [c for c in docs.columns if c not in new]
-
-    def cut(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, starts in zip(texts, passages, strict=True):
-            words = (text or "").encode().split()
-            if starts is None:
-                out.append((len(words), 0, b" ".join(words).decode()))
-                continue
-            # A repeated row may be shorter than the text that the windows are from.
-            covered = np.zeros(max(len(words), int(max(starts)) + 1) + width, np.int64)
-            np.add.at(covered, starts, 1)
-            np.add.at(covered, np.asarray(starts) + width, -1)
-            kept = [w for w, c in zip(words, np.cumsum(covered), strict=False) if not c]
-            out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-        return pd.DataFrame(out, columns=list(new))
-
-    cut_udf = F.pandas_udf(cut, "n_words long, n_removed long, kept_text string")
-    joined = docs.select(*(F.col(f"`{c}`") for c in columns)).join(passages, F.col("doc_id") == F.col("_doc_id"), "left")
-    return joined.withColumn("_cut", cut_udf(F.col("text").cast("string"), "_at")).select(*(F.col(f"`{c}`") for c in columns), "_cut.*")
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in new]
+    rows = docs.select(*columns, F.col("doc_id").cast("long").alias("_doc"))
+    size = rows.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    # About four cells a window, at six bytes a word.
+    slices, groups, tasks = 1 + size * 2 // 3 // SLICE, 16 + size // GROUP_BYTES, 16 + size // FILE_BYTES * 2
+    schema = StructType(docs.select(*columns).schema.fields).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    counted = stored(count_windows(rows, folder, width, slices), f"{folder}/cells")
+    asked = ask_windows(merge_cells(counted, 16 + slices // 2), width, slices, tasks, groups)
+    return cut_texts(merge_windows(asked, groups), width, tasks, schema)

@@ -64,13 +64,17 @@ class Words:
         """Words of each text."""
         return np.diff(self.first)
 
-    def coded(self) -> tuple[np.ndarray, pa.Array]:
-        """A code for each word and the distinct words that the codes stand for."""
+    def take(self, which: np.ndarray) -> pa.Array:
+        """Some of the words."""
         # Cutting at both ends of each word gives words and gaps in turn.
         cuts = np.empty(2 * len(self) + 1, np.int32)
         cuts[:-1:2], cuts[1::2], cuts[-1] = self.starts, self.ends, self.offsets[-1]
         parts = pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), self.buffer])
-        coded = parts.take(pa.array(np.arange(0, len(cuts) - 1, 2))).dictionary_encode()
+        return parts.take(pa.array(2 * which))
+
+    def coded(self) -> tuple[np.ndarray, pa.Array]:
+        """A code for each word and the distinct words that the codes stand for."""
+        coded = self.take(np.arange(len(self))).dictionary_encode()
         return coded.indices.to_numpy(), coded.dictionary
 
 

@@ -103,6 +103,16 @@ def test_repeated_windows_of_odd_tables(spark, tmp_path):
     assert repeated_passages.remove_repeated(docs.limit(0), f"file://{tmp_path}/b").count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_what_is_repeated(spark, tmp_path):
+    first = " ".join(f"a{i}" for i in range(20))
+    other = " ".join(f"b{i}" for i in range(20))
+    rows = [(1, first), (2, f"{first} {other}"), (2, f"{other} {first}"), (2, other), (None, first), (3, f"x {other} y")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_removed int").repartition(4)
+    found = repeated_passages.remove_repeated(docs, f"file://{tmp_path}/shared").select("doc_id", "text", "kept_text").collect()
+    kept = {1: {first}, 2: {other}, None: {first}, 3: {"x y"}}
+    assert len(found) == len(rows) and all(r["kept_text"] in kept[r["doc_id"]] for r in found)
+
+
 def test_anchors_find_all_links_between_fingerprints():
     rng = np.random.default_rng(2)
     centres = rng.integers(0, 2**63, 40).astype(np.uint64)
