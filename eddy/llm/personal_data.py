@@ -11,6 +11,9 @@ keeps very long runs linear: it may start where no such run goes on, or right
 where the last match ended (``\\G``).  Words behind an account number can look like
 a part of it.  So its pattern takes only the first characters and looks ahead for
 the rest; the country's length and the checksum then tell where it ends.
+
+Long texts are searched in blocks, cut only where no pattern can reach across, so the time
+grows with the text and not with the square of its matches.
 """
 
 from __future__ import annotations
@@ -60,6 +63,10 @@ ACCOUNT_LENGTHS = {
     22: "BG BH DE GB GE IE ME RS", 23: "AE GI IL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT",
     26: "IS TR", 27: "FR GR IT MC SM", 28: "AL AZ BY CY DO GT HU LB PL", 29: "BR PS QA UA", 30: "JO KW MU", 31: "MT",
 }
+#: Ends of blocks: behind a character that no pattern has, or a space after a small letter.
+CUT = r"(?:(?<=[^A-Za-z0-9._%+@()\x20-])|(?<=[a-z]\x20)|\z)"
+#: Up to 2000 characters, or as many as it takes to the next place to cut.
+BLOCK = rf"(?s).{{1,2000}}{CUT}|.+?{CUT}"
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 
 
@@ -111,21 +118,25 @@ def confirmed(kind: str, value: Column) -> Column:
 SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
-def spans_of(rank: int, kind: Kind, text: Column, found: Column) -> Column:
-    """Confirmed spans of one kind, from all that its pattern ``found``."""
+def spans_of(rank: int, kind: Kind, block: Column) -> Column:
+    """Confirmed spans of one kind in a block, from the start of the whole text."""
+    text, lead = block["text"], F.length(block["before"])
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.taken > 0)))
     # A match's position follows from the texts between matches.
     between = F.split(text, kind.pattern, -1)
     if kind.name == "iban":
         found = F.transform(found, account)
     pairs = F.arrays_zip(between.alias("before"), found.alias("value"))
     none = F.array().cast(f"array<{SPAN}>")
+    whole = F.concat(block["before"], text)
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
-        context = F.lower(F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT))))
+        ahead = start + lead
+        context = F.lower(F.substring(whole, F.greatest(ahead - CONTEXT, F.lit(0)) + 1, F.least(ahead, F.lit(CONTEXT))))
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(context.rlike(kind.context), RAISE).otherwise(0.0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+        span = F.struct((block["start"] + start).alias("start"), F.lit(rank).alias("rank"), (block["start"] + end).alias("end"),
                         F.lit(kind.name).alias("kind"), score.alias("score"))
         kept = F.coalesce(confirmed(kind.name, pair["value"]), F.lit(False)) & (score >= ACCEPTED) & (start >= done["free"])
         return F.struct(F.coalesce(start + kind.taken if kind.taken else end, done["at"]).alias("at"),
@@ -134,7 +145,23 @@ def spans_of(rank: int, kind: Kind, text: Column, found: Column) -> Column:
                         .otherwise(done["spans"]).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, add, lambda done: done["spans"])).otherwise(none)
+    return F.when(F.contains(text, F.lit(kind.needs)) & text.rlike(kind.pattern), F.aggregate(pairs, start, add, lambda done: done["spans"])).otherwise(none)
+
+
+def in_blocks(text: Column) -> Column:
+    """The text as blocks with their ``start``, the characters ``before`` them that may give context, and their ``spans``."""
+    kind = "array<struct<start:int,before:string,text:string>>"
+
+    def place(done: Column, block: Column) -> Column:
+        return F.struct(
+            (done["at"] + F.length(block)).alias("at"), F.right(F.concat(done["before"], block), F.lit(CONTEXT)).alias("before"),
+            F.concat(done["blocks"], F.array(F.struct(done["at"].alias("start"), done["before"], block.alias("text"))).cast(kind)).alias("blocks"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(kind).alias("blocks"))
+    placed = F.aggregate(F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0)), start, place, lambda done: done["blocks"])
+    return F.transform(placed, lambda b: F.struct(
+        b["start"].alias("start"), b["text"].alias("text"),
+        F.array_sort(F.concat(*(spans_of(rank, k, b) for rank, k in enumerate(KINDS)))).alias("spans")))
 
 
 def find_personal_data(docs: DataFrame, column: str = "text", into: str = "spans") -> DataFrame:
@@ -146,13 +173,8 @@ def find_personal_data(docs: DataFrame, column: str = "text", into: str = "spans
     All columns of ``docs`` stay; one named like ``into`` is replaced.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c != into]
-    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    rows = docs.select(F.struct(*columns).alias("row"), text.alias("text"))
-    found = rows.select("row", "text", *(
-        F.when(F.contains("text", F.lit(k.needs)), F.regexp_extract_all("text", F.lit(k.pattern), F.lit(int(k.taken > 0))))
-        .otherwise(F.array().cast("array<string>")).alias(k.name) for k in KINDS))
-    each = [spans_of(rank, k, F.col("text"), F.col(k.name)) for rank, k in enumerate(KINDS)]
-    return found.select("row.*", F.array_sort(F.concat(*each)).alias(into))
+    blocks = in_blocks(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    return docs.select(*columns, F.flatten(F.transform(blocks, lambda b: b["spans"])).alias(into))
 
 
 def mask_personal_data(docs: DataFrame, column: str = "text") -> DataFrame:
@@ -161,17 +183,21 @@ def mask_personal_data(docs: DataFrame, column: str = "text") -> DataFrame:
     Spans that overlap become one, named for the first.  Texts without any, null
     ones included, stay as they are, as do all other columns.
     """
-    spans = "_personal_data"
 
-    def mask(done: Column, span: Column) -> Column:
-        gap = F.substring(column, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], F.concat(done["text"], gap, F.lit("["), span["kind"], F.lit("]")))
-            .otherwise(done["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(spans, start, mask, lambda done: F.concat(done["text"], F.substring(column, done["at"] + 1, F.length(column))))
-    found = find_personal_data(docs, column, spans)
-    return found.withColumn(column, F.when(F.size(spans) > 0, masked).otherwise(F.col(column))).select(
-        *(F.col(f"`{c}`") for c in docs.columns))
+    def mask(block: Column) -> Column:
+        text = block["text"]
+
+        def replace(done: Column, span: Column) -> Column:
+            start, end = span["start"] - block["start"], span["end"] - block["start"]
+            gap = F.substring(text, done["at"] + 1, start - done["at"])
+            return F.struct(
+                F.greatest(done["at"], end).alias("at"),
+                F.when(start >= done["at"], F.concat(done["text"], gap, F.lit("["), span["kind"], F.lit("]")))
+                .otherwise(done["text"]).alias("text"))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+        masked = F.aggregate(block["spans"], start, replace, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+        return F.when(F.size(block["spans"]) > 0, masked).otherwise(text)
+
+    text = F.array_join(F.transform(in_blocks(F.col(f"`{column}`").cast("string")), mask), "")
+    return docs.select(*(text.alias(c) if c == column else F.col(f"`{c}`") for c in docs.columns))

@@ -68,6 +68,24 @@ def test_account_numbers_end_where_their_checksum_holds(spark):
     assert "[iban]" not in masked[2]
 
 
+def test_long_texts_are_searched_whole(spark):
+    # Made-up addresses and numbers, with and without places to cut between them.
+    parts = [("é ", ""), ("Card 4539 1488 0343 6467 ", "card"), ("x" * 3000, ""), (" mail a.b@cd.ef,", "email"), ("CALL +44 2079 460958\n", "phone"),
+             ("UPPER CASE ONLY " * 300, ""), ("phone: ", ""), ("555-123-4567 ", "national_phone")]
+    text, want = "", []
+    for part, kind in parts * 20:
+        if kind:
+            value = re.search(r"[a-z.]+@[a-z.]+|[+(]?[0-9][0-9 ()-]+[0-9]", part)
+            want.append((len(text) + value.start(), len(text) + value.end(), kind))
+        text += part
+    docs = documents(spark, [(1, text)])
+    row = personal_data.find_personal_data(docs, into="found").first()
+    assert [(s["start"], s["end"], s["kind"]) for s in row["found"]] == want
+    for start, end, kind in reversed(want):
+        text = f"{text[:start]}[{kind}]{text[end:]}"
+    assert personal_data.mask_personal_data(docs).first()["text"] == text
+
+
 def test_masking_replaces_spans_only(spark):
     docs = documents(spark, [(1, "to a@b.cd and 4539 1488 0343 6467."), (2, None), (3, "clean  text")])
     rows = {r["doc_id"]: r for r in personal_data.mask_personal_data(docs).collect()}
