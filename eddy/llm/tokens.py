@@ -24,6 +24,10 @@ from eddy.llm.words import expand
 #: A worker remembers new words until it has this many: about 100 MB.
 REMEMBERED = 500_000
 MARKS = np.frombuffer(b",.;:!?", np.uint8)
+#: Starts a special token, which counts only as it is written.
+SPECIAL = "<|"
+#: Bytes with A-Z in lower case and all white space as spaces.
+PLAIN = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5)), np.uint8)
 #: White space beyond ASCII, which pre-tokenisers group with ASCII white space.
 WIDE_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
 
@@ -37,6 +41,8 @@ class Encoder:
     uncut = WIDE_SPACE
     #: Whether a mark after a letter always begins a new token.
     cut_at_marks = True
+    #: Whether A-Z and the kind of white space make no difference, so that more words are known.
+    small = False
     #: For each two bytes: whether a token may hold them together, though texts would be cut there.
     together: np.ndarray | None = None
 
@@ -45,6 +51,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.small = all(step in repr(self.tokenizer.normalizer) for step in ("Lowercase()", r'Regex("\s+"), content=" "'))
         self.forget()
 
     def forget(self) -> None:
@@ -81,6 +88,11 @@ class Encoder:
         offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, texts.offset * 4)
         data = np.frombuffer(buffer if buffer is not None else b"", np.uint8)[: offsets[-1]]
         space = (data == 32) | ((data >= 9) & (data <= 13))
+        if self.small:
+            plain, data = data, PLAIN[data]
+            for i in np.flatnonzero(pc.match_substring(texts, SPECIAL).to_numpy(zero_copy_only=False)):
+                data[offsets[i] : offsets[i + 1]] = plain[offsets[i] : offsets[i + 1]]
+            buffer = pa.py_buffer(data)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = space[1:] & ~space[:-1]
         if self.cut_at_marks:
