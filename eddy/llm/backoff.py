@@ -34,7 +34,7 @@ from eddy.llm.shared import stored
 from eddy.llm.words import Words
 
 #: Bytes of text for each part of the counts.
-PART_BYTES = 12 << 20
+PART_BYTES = 8 << 20
 #: The pairs of a first word that occurs more often are spread over all parts.
 COMMON = 4_000_000
 #: Larger counts are reliable and not discounted.

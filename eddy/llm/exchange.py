@@ -17,7 +17,7 @@ from eddy.llm.shared import new_file, open_folder
 from eddy.llm.words import by_size
 
 #: UTF-8 bytes of text in a file.
-FILE_BYTES = 12 << 20
+FILE_BYTES = 5 << 20
 
 
 def packed(values: np.ndarray) -> bytes:

@@ -7,7 +7,7 @@ than one document, without sending every window of the corpus over the network:
    sends the cells that it touched, in slices.  A slice adds them up and tells every
    file which of its cells hold two windows or more.  The merged sketch never counts a
    window too low, so every repeated window shows as repeated.
-2. Only such windows are compared exactly, by 128-bit hashes.  Each file sends a window
+2. Only such windows are compared exactly, by 112-bit hashes.  Each file sends a window
    once, with its smallest document, and learns of those that an earlier document has.
 3. Each file's texts are cut.
 
@@ -39,33 +39,41 @@ ROWS = 2
 GROUP_BYTES = 32 << 20
 #: The two halves of a hash are made with different keys.
 HASH_KEYS = ("passages of text", "windows of words")
+#: Bits of the second half that aren't sent, and those of the rest by which a file knows its own windows again.
+UNSENT, TOLD = np.uint64(16), 0xFFFF
 
 
 class Windows:
     """The windows of a stored table whose document has an id."""
 
     def __init__(self, table: pa.Table, width: int) -> None:
+        self.width = width
         self.words = words = Words(table["text"].combine_chunks())
-        codes, distinct = words.coded()
-        names = np.array(distinct.to_pylist(), object)
-        row = np.repeat(np.arange(len(words.counts)), np.maximum(words.counts - width + 1, 0))
-        first = words.first[row] + np.arange(len(row)) - np.searchsorted(row, row)
+        self.codes, distinct = words.coded()
+        self.names = np.array(distinct.to_pylist(), object)
+        each = np.maximum(words.counts - width + 1, 0)
+        row = np.repeat(np.arange(len(each)), each)
+        first = np.arange(len(row)) + np.repeat(words.first[:-1] - np.cumsum(each) + each, each)
         docs = table["_doc"].combine_chunks()
         known = docs.is_valid().to_numpy(zero_copy_only=False)[row]
         #: First word of each window, and its document.
         self.first, self.doc = first[known], docs.fill_null(0).to_numpy()[row[known]]
-        self.keys = []
-        for key in HASH_KEYS:
-            each = pd.util.hash_array(names, hash_key=key, categorize=False).astype(np.uint64)[codes] if len(names) else np.zeros(0, np.uint64)
-            mixed = np.zeros(len(self.first), np.uint64)
-            for i in range(width):
-                mixed = (mixed ^ each[self.first + i]) * np.uint64(0x9E3779B97F4A7C15)
+        self.keys = self.half(0, self.first)
+
+    def half(self, which: int, first: np.ndarray) -> np.ndarray:
+        """One half of the hashes of the windows that start at ``first``."""
+        mixed = np.zeros(len(first), np.uint64)
+        if len(first):
+            each = pd.util.hash_array(self.names, hash_key=HASH_KEYS[which], categorize=False).astype(np.uint64)[self.codes]
+            for i in range(self.width):
+                mixed ^= each[first + i]
+                mixed *= np.uint64(0x9E3779B97F4A7C15)
                 mixed ^= mixed >> np.uint64(29)
-            self.keys.append(mixed.view(np.int64))
+        return mixed
 
     def cells(self, row: int, slices: int) -> np.ndarray:
         """The cell of each window in a row of the sketch; the first ``SLICE`` are the first slice."""
-        mixed = (self.keys[0].view(np.uint64) ^ np.uint64(row * 0x5851F42D4C957F2D)) * np.uint64(0xD1342543DE82EF95)
+        mixed = (self.keys ^ np.uint64(row * 0x5851F42D4C957F2D)) * np.uint64(0xD1342543DE82EF95)
         mixed ^= mixed >> np.uint64(32)
         return ((mixed >> np.uint64(24)) % np.uint64(slices) * np.uint64(SLICE) + (mixed & np.uint64(SLICE - 1))).astype(np.int64)
 
@@ -121,7 +129,7 @@ def merge_cells(counted: DataFrame, tasks: int) -> DataFrame:
 
 
 def ask_windows(cells: DataFrame, width: int, slices: int, tasks: int, groups: int) -> DataFrame:
-    """Each file's windows that the sketch holds for repeated, with their smallest and largest document."""
+    """Each file's windows that the sketch holds for repeated, with their smallest document and how much further the largest is."""
 
     def ask(table: pa.Table) -> pa.Table:
         file, table = table["file"][0].as_py(), table.filter(pc.is_valid(table["slice"])).sort_by("slice")
@@ -130,15 +138,17 @@ def ask_windows(cells: DataFrame, width: int, slices: int, tasks: int, groups: i
         shared = np.frombuffer(b"".join(table["shared"].to_pylist()), bool)
         for row in range(ROWS):
             cell = windows.cells(row, slices)
-            touched, n = np.unique(cell, return_counts=True)
+            order = np.argsort(cell)
+            touched = np.flatnonzero(np.diff(cell[order], prepend=-1))
+            n = np.diff(touched, append=len(cell))
             repeated = n > 1
             single = np.flatnonzero(~repeated)
             repeated[single], shared = shared[: len(single)], shared[len(single) :]
-            hit &= repeated[np.searchsorted(touched, cell)]
-        one, two, docs = (v[hit] for v in (*windows.keys, windows.doc))
-        group = (one.view(np.uint64) >> np.uint64(8)) % np.uint64(groups)
-        order = np.lexsort((docs, two, one, group))
-        one, two, docs, group = one[order], two[order], docs[order], group[order]
+            hit[order] &= np.repeat(repeated, n)
+        one, two, docs = windows.keys[hit], windows.half(1, windows.first[hit]) >> UNSENT, windows.doc[hit]
+        order = np.lexsort((docs, one))
+        one, two, docs = one[order], two[order], docs[order]
+        group = ((one >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
         new = np.ones(len(one), bool)
         new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
         first = np.flatnonzero(new)
@@ -146,20 +156,21 @@ def ask_windows(cells: DataFrame, width: int, slices: int, tasks: int, groups: i
         held, starts = np.unique(group[first], return_index=True)
         rows = [(file, None, None, None, None, None)]
         for g, a, b in zip(held.tolist(), starts, np.append(starts[1:], len(first)), strict=False):
-            rows.append((file, g, *map(packed, (one[first[a:b]], two[first[a:b]], docs[first[a:b]], docs[last[a:b]]))))
+            rows.append((file, g, *map(packed, (one[first[a:b]], two[first[a:b]], docs[first[a:b]], docs[last[a:b]] - docs[first[a:b]]))))
         types = (pa.string(), pa.int64(), *[pa.binary()] * 4)
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                        ["file", "group", "one", "two", "least", "most"])
+                        ["file", "group", "one", "two", "least", "further"])
 
     return cells.repartition(tasks, "file").groupBy("file").applyInArrow(
-        ask, "file string, group long, one binary, two binary, least binary, most binary")
+        ask, "file string, group long, one binary, two binary, least binary, further binary")
 
 
 def merge_windows(asked: DataFrame, groups: int) -> DataFrame:
     """Tell each file of its windows that start in a smaller document than some of its own."""
 
     def merge(table: pa.Table) -> pa.Table:
-        one, two, least, most = (joined(table[c]) for c in ("one", "two", "least", "most"))
+        one, two, least, further = (joined(table[c]) for c in ("one", "two", "least", "further"))
+        most = least + further
         order = np.lexsort((least, two, one))
         new = np.ones(len(order), bool)
         new[1:] = (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1])
@@ -168,7 +179,7 @@ def merge_windows(asked: DataFrame, groups: int) -> DataFrame:
         rows = []
         for file, *part in zip(table["file"].to_pylist(), *(np.split(v, ends) for v in (one, two, least, most)), strict=True):
             told = part[2] < part[3]
-            rows.append((file, *(packed(v[told]) for v in part[:3])))
+            rows.append((file, packed(part[0][told]), packed(part[1][told] & TOLD), packed(part[2][told])))
         return pa.table([pa.array(c) for c in zip(*rows, strict=True)], ["file", "one", "two", "least"])
 
     rows = asked.where("group IS NOT NULL").repartition(groups, "group").groupBy("group")
@@ -186,15 +197,15 @@ def cut_texts(repeated: DataFrame, width: int, tasks: int, schema: StructType) -
         covered = np.zeros(len(words) + 1, np.int64)
         if len(told):
             one, two, least = (joined(told[c]) for c in ("one", "two", "least"))
+            one, two = one.view(np.uint64), two.view(np.uint64)
             order = np.lexsort((two, one))
             one, two, least = one[order], two[order], least[order]
             # Two hashes that agree in their first half lie side by side.
-            for side in ("left", "right"):
-                at = np.searchsorted(one, windows.keys[0], side) - (side == "right")
-                at = np.clip(at, 0, len(one) - 1)
-                if len(one):
-                    gone = (one[at] == windows.keys[0]) & (two[at] == windows.keys[1]) & (least[at] < windows.doc)
-                    covered[windows.first[gone]] = 1
+            for side in ("left", "right")[: len(one) and 1 + (one[1:] == one[:-1]).any()]:
+                at = np.clip(np.searchsorted(one, windows.keys, side) - (side == "right"), 0, len(one) - 1)
+                same = np.flatnonzero((one[at] == windows.keys) & (least[at] < windows.doc))
+                first = windows.first[same]
+                covered[first[two[at[same]] == (windows.half(1, first) >> UNSENT) & np.uint64(TOLD)]] = 1
         # A word is covered if a window starts at it or at one of the words before it.
         starts = np.concatenate(([0], np.cumsum(covered)))
         place = np.arange(len(words))
