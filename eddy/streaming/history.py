@@ -28,13 +28,24 @@ def keep(rows: DataFrame, batch_id: int, folder: str, time: Column, width: int)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice", "batch_id").parquet(folder))
 
 
-def kept(spark: SparkSession, folder: str, schema: StructType, slices: Iterable[int], before: int,
+def _stored(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """All rows in ``folder`` with their ``slice`` and ``batch_id``."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType([*schema.fields])
+    fields = fields.add("slice", "long").add("batch_id", "long")
+    return spark.read.schema(fields).parquet(folder) if jobs._is_dir(spark, folder) else spark.createDataFrame([], fields)
+
+
+def kept(spark: SparkSession, folder: str, schema: StructType | str, slices: Iterable[int], before: int | None = None,
          since: int = 0) -> DataFrame:
-    """The rows of some slices that micro-batches from ``since`` to one ``before`` another brought."""
-    if not jobs._is_dir(spark, folder):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(StructType([*schema.fields]).add("slice", "long").add("batch_id", "long")).parquet(folder)
-    return rows.where(F.col("slice").isin(sorted(slices)) & F.col("batch_id").between(since, before - 1)).select(*schema.names)
+    """The rows of some slices that micro-batches from ``since`` on, or to one ``before`` another, brought."""
+    rows = _stored(spark, folder, schema).where(F.col("slice").isin(sorted(slices)) & (F.col("batch_id") >= since))
+    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("slice", "batch_id")
+
+
+def newest(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of every slice, as the last micro-batch that wrote to the slice left it."""
+    rows = _stored(spark, folder, schema)
+    return rows.join(rows.groupBy("slice").agg(F.max("batch_id").alias("batch_id")), ["slice", "batch_id"]).drop("slice", "batch_id")
 
 
 def slices_in(rows: DataFrame, *times: Column, width: int) -> set[int]:

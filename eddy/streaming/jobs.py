@@ -296,11 +296,14 @@ def upsert_stream(updates: DataFrame, *, store: str, checkpoint: str, key,
 
 
 def read_store(spark: SparkSession, store: str, *, key, rank: Sequence[str],
-               values: Sequence[str], before: int | None = None) -> DataFrame:
-    """The store's content: per key, the values of its latest row over all batches (``before`` a given one)."""
+               values: Sequence[str], before: int | None = None, schema: str | None = None) -> DataFrame:
+    """The store's content: per key, the values of its latest row over all batches (``before`` a given one).
+
+    With a ``schema``, a store that has no rows yet can be read too.
+    """
     keys = _keys(key)
     rank = list(rank) or ["_batch"]
-    rows = spark.read.parquet(store)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(store)
     if before is not None:
         rows = rows.where(F.col("batch_id") < before)
     newest = rows.agg(F.max("batch_id")).first()[0]
