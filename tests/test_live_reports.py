@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from eddy.plans import restated_traffic, visits
+from eddy.plans import incidents, restated_traffic, visits
 from test_user_streams import in_turns
 
 JOBS = {
@@ -12,6 +12,7 @@ JOBS = {
     "conversion": (visits.daily_visit_conversion, visits.DAILY_VISIT_CONVERSION_SQL,
                    {"behavior_log": "seq", "login_log": "log_id", "order_log": "log_id"}),
     "traffic": (restated_traffic.hourly_traffic_restatement, restated_traffic.HOURLY_TRAFFIC_RESTATEMENT_SQL, {"behavior_log": "seq"}),
+    "incidents": (incidents.rack_overheat_incidents, incidents.RACK_OVERHEAT_INCIDENTS_SQL, {"rack_telemetry": "event_id", "alert_rules": "rule_id"}),
 }
 
 
@@ -30,3 +31,7 @@ def test_files_in_any_order(spark, sf001, tmp_path, job):
     for _ in zip(*parts, strict=True):
         got = run(spark, str(tmp_path), store=f"{tmp_path}/store", checkpoint=f"{tmp_path}/progress")
     assert_same(got, sf001, sql)
+
+
+def test_incidents_across_slices(spark, sf001):
+    assert_same(incidents.rack_overheat_incidents(spark, sf001, slice_ms=60_000), sf001, incidents.RACK_OVERHEAT_INCIDENTS_SQL)
