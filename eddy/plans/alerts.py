@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.operators.ordered import add_slices, running
 from eddy.operators.patterns import followed_by, preceded_by
 from eddy.sources.tables import read_table
 
@@ -134,3 +135,44 @@ SELECT rack_id, pid AS first_warning_id, second_event_id AS second_warning_id,
        warning_ts_ms AS alert_ts_ms, pavg AS first_avg, avg_temperature AS second_avg
 FROM p WHERE pid IS NOT NULL AND warning_ts_ms - pts < 20000 AND avg_temperature > pavg
 """
+
+
+def orders_after_login_attack(spark: SparkSession, root: str, within_s: int = 10,
+                              slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Orders under a login that succeeded after a burst of failures: likely account takeovers.
+
+    The failures of a login are those since the user's previous one.  An order belongs to
+    its user's last login, however old.
+    """
+    success = F.col("status") == "success"
+    tries = read_table(spark, root, "login_log").where(F.col("status").isin("success", "fail"))
+    numbered = running(add_slices(tries, F.col("ts"), slice_rows), keys=["user_id"], order=["ts", "log_id"],
+                       value=success.cast("long"), out="_earlier", inclusive=False).select(
+        "user_id", "ts", "log_id", "status", F.coalesce("_earlier", F.lit(0)).alias("login"))
+    fails = followed_by(numbered.where(~success), keys=["user_id"], time="ts", tiebreak="log_id",
+                        bound=within_s, steps=2, fields=["ts", "login"], slice_rows=slice_rows)
+    burst = (F.col("next2.login") == F.col("login")) & (F.col("next2.ts") - F.col("ts") < within_s)
+    failed = fails.groupBy("user_id", "login").agg(
+        F.count(F.lit(1)).alias("failures"), F.bool_or(F.coalesce(burst, F.lit(False))).alias("attacked"))
+    logins = numbered.where(success).join(failed, ["user_id", "login"], "left").select(
+        "user_id", "ts", F.struct("ts", "log_id", "failures", "attacked").alias("_login"))
+    orders = read_table(spark, root, "order_log").where("event = 'create'").select(
+        "user_id", "ts", F.struct("log_id", "order_id", "amount").alias("_order"))
+    both = logins.unionByName(orders, allowMissingColumns=True).withColumn("_orders", F.col("_order").isNotNull())
+    placed = running(add_slices(both, F.col("ts"), slice_rows), keys=["user_id"], order=["ts", "_orders"],
+                     value=F.col("_login"), out="_last", how="max")
+    return placed.where("_orders AND _last.attacked").select(
+        "_order.log_id", "_order.order_id", "user_id", "_order.amount", F.col("_last.log_id").alias("login_log_id"), "_last.failures")
+
+
+ORDERS_AFTER_LOGIN_ATTACK_SQL = """
+WITH t AS (SELECT *, count(*) FILTER (WHERE status = 'success') OVER (
+             PARTITION BY user_id ORDER BY ts, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS login
+           FROM login_log WHERE status IN ('success', 'fail')),
+f AS (SELECT *, lead(ts, 2) OVER (PARTITION BY user_id, login ORDER BY ts, log_id) - ts < 10 AS burst FROM t WHERE status = 'fail'),
+a AS (SELECT user_id, login, count(*) AS failures, bool_or(burst) AS attacked FROM f GROUP BY ALL),
+l AS (SELECT t.user_id, t.ts, t.log_id, failures, attacked FROM t LEFT JOIN a USING (user_id, login) WHERE status = 'success'),
+o AS (SELECT o.log_id, o.order_id, o.user_id, o.amount, arg_max(l, (l.ts, l.log_id)) AS l
+      FROM order_log o JOIN l ON l.user_id = o.user_id AND l.ts <= o.ts WHERE o.event = 'create' GROUP BY ALL)
+SELECT log_id, order_id, user_id, amount, l.log_id AS login_log_id, l.failures AS failures FROM o WHERE l.attacked
+"""

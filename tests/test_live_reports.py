@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from eddy.plans import incidents, restated_traffic, visits
+from eddy.plans import incidents, order_backlog, restated_traffic, visits
+from eddy.sources.tables import read_table
 from test_user_streams import in_turns
 
 JOBS = {
@@ -13,6 +14,7 @@ JOBS = {
                    {"behavior_log": "seq", "login_log": "log_id", "order_log": "log_id"}),
     "traffic": (restated_traffic.hourly_traffic_restatement, restated_traffic.HOURLY_TRAFFIC_RESTATEMENT_SQL, {"behavior_log": "seq"}),
     "incidents": (incidents.rack_overheat_incidents, incidents.RACK_OVERHEAT_INCIDENTS_SQL, {"rack_telemetry": "event_id", "alert_rules": "rule_id"}),
+    "backlog": (order_backlog.unpaid_order_backlog_changelog, order_backlog.UNPAID_ORDER_BACKLOG_CHANGELOG_SQL, {"order_log": "log_id"}),
 }
 
 
@@ -35,3 +37,10 @@ def test_files_in_any_order(spark, sf001, tmp_path, job):
 
 def test_incidents_across_slices(spark, sf001):
     assert_same(incidents.rack_overheat_incidents(spark, sf001, slice_ms=60_000), sf001, incidents.RACK_OVERHEAT_INCIDENTS_SQL)
+
+
+def test_empty_tables(spark, sf001, tmp_path):
+    for name in ("behavior_log", "login_log", "order_log", "rack_telemetry", "alert_rules"):
+        read_table(spark, sf001, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for run, _, _ in JOBS.values():
+        assert run(spark, str(tmp_path)).count() == 0
