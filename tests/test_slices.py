@@ -1,11 +1,16 @@
 """Time slices: even sizes on uneven times, and jobs that need several of them."""
 
+import subprocess
+import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from eddy.operators import ordered
 from eddy.operators.ordered import add_slices, slice_bounds, slice_number
-from eddy.plans import payments, sensors, staff, topics
+from eddy.plans import payments, sensors, staff, topics, traffic
+from tables import at, rows_of, ts, write_tables
 
 
 def test_a_stray_early_row_does_not_widen_slices(spark):
@@ -56,3 +61,26 @@ def test_routing_jobs_write_each_output(spark, odd, tmp_path):
     rows = payments.order_receipt_reconciliation(spark, odd, target=f"{tmp_path}/receipts")
     unpaid = spark.read.parquet(f"{tmp_path}/receipts/status=no_payment")
     assert unpaid.count() == rows.where("status = 'no_payment'").count()
+
+
+SESSIONS_FIRST = """
+import sys
+from eddy.session import build_session
+from eddy.plans import traffic
+spark = build_session("local[2]", spark__sql__shuffle__partitions="4", spark__sql__autoBroadcastJoinThreshold="-1",
+                      spark__sql__adaptive__autoBroadcastJoinThreshold="-1")
+traffic.session_pageview_funnel(spark, sys.argv[1], slice_rows=30).write.parquet(sys.argv[1] + "/got")
+"""
+
+
+def test_sessions_over_slices_are_the_first_job_of_a_program(spark):
+    # Made up: user 1 views, takes and buys an item every 4 s without a pause, user 2 buys one every 10 s.
+    steps = ["pv", "cart", "buy"]
+    rows = [(i, 1, i // 3, 1, steps[i % 3], "web", 1000 + 4 * i, ts(1000 + 4 * i)) for i in range(90)]
+    rows += [(100 + i, 2, 7, 1, "buy", "web", 1000 + 10 * i, ts(1000 + 10 * i)) for i in range(30)]
+    root = write_tables(spark, {"behavior_log": rows})
+    package = str(Path(ordered.__file__).parents[2])
+    subprocess.run([sys.executable, "-c", SESSIONS_FIRST, root], check=True, cwd=package)
+    got = spark.read.parquet(f"{root}/got")
+    assert rows_of(got, *got.columns) == [(1, at(1000), 30, 30, 30, True)] + [
+        (2, at(1000 + 10 * i), 0, 0, 0, False) for i in range(30)]
