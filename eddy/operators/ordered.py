@@ -29,6 +29,9 @@ SLICE = "_slice"
 # Bounds the table of slice bounds in a plan and the broadcast summary of the global order.
 MAX_SLICES = 20_000
 
+# About how many rows of a table with several slices a task sorts at once.
+TASK_ROWS = 250_000
+
 
 def slice_bounds(
     df: DataFrame, position: Column, target_rows: int = 1_000_000, min_width: int = 1
@@ -87,15 +90,25 @@ def micros_of(column: str, unit: str) -> Column:
     return c.cast("long") * F.lit(scale)
 
 
-def dedupe_by(df: DataFrame, keys: Sequence[str], copy_key: str, slice_col: str = SLICE) -> DataFrame:
-    """Drop exact copies (equal ``copy_key``) inside the ``(keys, slice)`` layout.
+def sliced_once(df: DataFrame, position: Column, keys: Sequence[str], copy_key: str,
+                target_rows: int = 1_000_000) -> DataFrame:
+    """Add each row's slice and drop exact copies (equal ``copy_key``).
 
     Copies share every column, so they land in the same ``(keys, slice)``
     partition; hash-partitioning once on ``(keys, slice)`` lets the
     de-duplication and every later slice-local window reuse one shuffle.
+    Its partitions grow in number with the table, not in size.
     """
-    part = [*keys, slice_col]
-    return df.repartition(*part).dropDuplicates([*part, copy_key])
+    bounds = slice_bounds(df, position, target_rows)
+    part = [*keys, SLICE]
+    sliced = df.withColumn(SLICE, slice_number(position, bounds))
+    if bounds:
+        # Given a number, Spark doesn't merge partitions that are small only when compressed.
+        least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = sliced.repartition(max(least, (len(bounds) + 1) * target_rows // TASK_ROWS), *part)
+    else:
+        spread = sliced.repartition(*part)
+    return spread.dropDuplicates([*part, copy_key])
 
 
 def _combine(how: str, local: Column, before: Column) -> Column:

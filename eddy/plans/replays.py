@@ -14,11 +14,11 @@ from eddy.functions.text import trimmed_comma_tokens
 from eddy.operators.changelog import as_retractions
 from eddy.operators.ordered import (
     add_slices,
-    dedupe_by,
     micros_of,
     neighbor,
     row_number_in,
     running,
+    sliced_once,
 )
 from eddy.plans.alerts import alerts_of, bursts_of, warnings_of
 from eddy.plans.sensors import ARRIVAL, late_emissions, late_status
@@ -183,7 +183,7 @@ def classify_late_batch(batch: DataFrame, batch_id: int, *, store: str, size_s:
             F.max("max_ts")).first()[0]
     rows = batch.dropDuplicates(["reading_id"])
     pos = micros_of("arrival_ts", "timestamp")
-    sliced = dedupe_by(add_slices(rows, pos), [], "reading_id")
+    sliced = sliced_once(rows, pos, [], "reading_id")
     m = running(sliced, keys=[], order=ARRIVAL, value=F.col("ts"), out="_m_in", how="max",
                 inclusive=False)
     m = m.withColumn("max_earlier_ts", F.greatest("_m_in", F.lit(prev).cast("long")))
@@ -350,7 +350,7 @@ def timeout_batch(batch: DataFrame, batch_id: int, *, store: str, gap_ms: int,
     rows = batch.dropDuplicates(["reading_id"]).select("reading_id", "sensor_id", "ts",
                                                         "arrival_ts")
     pos = micros_of("arrival_ts", "timestamp")
-    sliced = dedupe_by(add_slices(rows, pos), [], "reading_id")
+    sliced = sliced_once(rows, pos, [], "reading_id")
     m = running(sliced, keys=[], order=ARRIVAL, value=F.col("ts"), out="_m_in", how="max",
                 inclusive=False)
     m = m.withColumn("_me", F.greatest("_m_in", F.lit(prev).cast("long"))).withColumn(

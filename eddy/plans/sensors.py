@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from eddy.functions.time import clock_label, millis_label
 from eddy.operators.joins import as_of
 from eddy.operators.ordered import (
-    add_slices,
-    dedupe_by,
     micros_of,
     neighbor,
     row_number_in,
     running,
     sessions,
+    sliced_once,
 )
 from eddy.operators.windows import count_sliding, count_tumbling, time_windows
 from eddy.session import fresh_dir, use_utc
@@ -45,7 +44,7 @@ def distinct_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def _in_arrival_slices(df: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
     pos = micros_of("arrival_ts", "timestamp")
-    return dedupe_by(add_slices(df, pos, slice_rows), keys, "reading_id")
+    return sliced_once(df, pos, keys, "reading_id", slice_rows)
 
 
 def _vc_sum():
@@ -195,7 +194,7 @@ FROM b GROUP BY sensor_id, ws
 # --- sessions ---------------------------------------------------------------
 
 def _session_rows(df: DataFrame, time_col: str, gap: int, slice_rows: int) -> DataFrame:
-    sliced = dedupe_by(add_slices(df, F.col(time_col), slice_rows), ["sensor_id"], "reading_id")
+    sliced = sliced_once(df, F.col(time_col), ["sensor_id"], "reading_id", slice_rows)
     return sessions(sliced, keys=["sensor_id"], time=time_col, tiebreak="reading_id", gap=gap)
 
 

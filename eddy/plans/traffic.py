@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 from eddy.functions.text import dash_label
 from eddy.operators.ordered import (
     add_slices,
-    dedupe_by,
     micros_of,
     row_number_in,
     sessions,
+    sliced_once,
 )
 from eddy.session import use_utc
 from eddy.sources.tables import read_table
@@ -35,7 +35,7 @@ def behavior_log(spark: SparkSession, root: str) -> DataFrame:
 
 def _arrival_sliced(df: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
     pos = micros_of("ingest_ts", "timestamp")
-    return dedupe_by(add_slices(df, pos, slice_rows), keys, "seq")
+    return sliced_once(df, pos, keys, "seq", slice_rows)
 
 
 def _hour(ts_col: str = "ts"):
@@ -255,7 +255,7 @@ FROM basics LEFT JOIN recent USING (user_id) LEFT JOIN bm USING (user_id)
 
 def _session_events(spark: SparkSession, root: str, gap_s: int, slice_rows: int) -> DataFrame:
     b = behavior_log(spark, root).where(F.col("user_id").isNotNull())
-    sliced = dedupe_by(add_slices(b, F.col("ts"), slice_rows), ["user_id"], "seq")
+    sliced = sliced_once(b, F.col("ts"), ["user_id"], "seq", slice_rows)
     return sessions(sliced, keys=["user_id"], time="ts", tiebreak="seq", gap=gap_s)
 
 

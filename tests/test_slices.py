@@ -5,6 +5,7 @@ import sys
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import ordered
@@ -84,3 +85,20 @@ def test_sessions_over_slices_are_the_first_job_of_a_program(spark):
     got = spark.read.parquet(f"{root}/got")
     assert rows_of(got, *got.columns) == [(1, at(1000), 30, 30, 30, True)] + [
         (2, at(1000 + 10 * i), 0, 0, 0, False) for i in range(30)]
+
+
+@pytest.mark.parametrize("job", [traffic.channel_behavior_running_counts])
+def test_tasks_do_not_grow_with_the_table(spark, sf001, monkeypatch, job):
+    most = []
+
+    def noted(df, *args):
+        found = once(df, *args)
+        most.append(max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()))
+        return found
+
+    once = ordered.sliced_once
+    monkeypatch.setattr(ordered, "TASK_ROWS", 500)
+    monkeypatch.setattr(traffic, "sliced_once", noted)
+    job(spark, sf001, slice_rows=2000)
+    # A slice's rows of one key stay together.
+    assert most and most[0] <= 2500
