@@ -62,16 +62,13 @@ def slice_number(position: Column, bounds: list[int]) -> Column:
         return position.cast("long") % F.lit(1)
     table = F.lit(bounds).cast("array<bigint>")
     steps = F.lit([1 << i for i in reversed(range(len(bounds).bit_length()))])
-    # The position goes along with the search.  Where a lambda takes a column from outside, Spark may
-    # filter the other side of a join on slices by that column, which isn't there.
-    start = F.struct(F.lit(0).alias("at"), position.cast("long").alias("position"))
-
-    def step_on(found: Column, step: Column) -> Column:
-        further = found["at"] + step
-        return F.struct(F.when(F.get(table, further - 1) <= found["position"], further).otherwise(found["at"]).alias("at"),
-                        found["position"].alias("position"))
-
-    return F.aggregate(steps, start, step_on, lambda found: found["at"]).cast("long")
+    # The search gets the position as an element.  Where a lambda takes a column from outside, Spark
+    # may filter the other side of a join on slices by that column, which isn't there.
+    return F.get(F.transform(F.array(position), lambda sought: F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(table, at + step - 1) <= sought, at + step).otherwise(at),
+    )), F.lit(0)).cast("long")
 
 
 def add_slices(
