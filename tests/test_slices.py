@@ -87,7 +87,8 @@ def test_sessions_over_slices_are_the_first_job_of_a_program(spark):
         (2, at(1000 + 10 * i), 0, 0, 0, False) for i in range(30)]
 
 
-@pytest.mark.parametrize("job", [traffic.channel_behavior_running_counts])
+@pytest.mark.parametrize("job", [traffic.channel_behavior_running_counts,
+                                 traffic.user_activity_profile])
 def test_tasks_do_not_grow_with_the_table(spark, sf001, monkeypatch, job):
     most = []
 
