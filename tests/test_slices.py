@@ -89,7 +89,8 @@ def test_sessions_over_slices_are_the_first_job_of_a_program(spark):
 
 @pytest.mark.parametrize("job", [traffic.channel_behavior_running_counts,
                                  traffic.user_activity_profile,
-                                 traffic.keyed_running_count])
+                                 traffic.keyed_running_count,
+                                 traffic.user_activity_sessions])
 def test_tasks_do_not_grow_with_the_table(spark, sf001, monkeypatch, job):
     most = []
 
