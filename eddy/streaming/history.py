@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eddy.operators import ordered
 from eddy.sources.files import matching
 from eddy.streaming import jobs
 
@@ -23,8 +24,12 @@ def slice_of(time: Column, width: int) -> Column:
 
 
 def keep(rows: DataFrame, batch_id: int, folder: str, time: Column, width: int) -> None:
-    """Write a micro-batch's rows to their slices."""
-    (rows.withColumns({"slice": slice_of(time, width), "batch_id": F.lit(batch_id).cast("long")})
+    """Write a micro-batch's rows to their slices.
+
+    Rows of a slice are brought together first; otherwise each task would write a file to every slice.
+    Spark splits slices that are too large for one task.
+    """
+    (rows.withColumns({"slice": slice_of(time, width), "batch_id": F.lit(batch_id).cast("long")}).hint("rebalance", F.col("slice"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice", "batch_id").parquet(folder))
 
 
@@ -59,16 +64,24 @@ def later_slices(spark: SparkSession, folder: str, first: int | None = None) ->
     return {s for s in found if first is None or s >= first}
 
 
+def once_per(rows: DataFrame, key: str, number: int) -> DataFrame:
+    """One row of each ``key``.  Tasks grow in number with the ``number`` of rows, not in size."""
+    tasks = -(-number // ordered.TASK_ROWS)
+    return (rows.repartition(tasks, key) if tasks > 1 else rows).dropDuplicates([key])
+
+
 def unseen(batch: DataFrame, batch_id: int, folder: str, key: str, time: Column, width: int) -> DataFrame:
     """A micro-batch's rows without those whose ``key`` came before; they are kept in ``folder``.
 
     Copies of a row must share its ``time``, so only keys of the same slices are compared.
     """
-    spark, once = batch.sparkSession, batch.dropDuplicates([key])
-    slices = slices_in(once, time, width=width)
-    earlier = kept(spark, folder, batch.schema, slices, batch_id).select(key)
-    keep(once.join(earlier, key, "left_anti").select(*batch.columns), batch_id, folder, time, width)
-    return kept(spark, folder, batch.schema, slices, batch_id + 1, since=batch_id)
+    spark = batch.sparkSession
+    rows_of = dict(batch.groupBy(slice_of(time, width)).count().collect())  # as many as the rows' time spans at most
+    new = once_per(batch, key, sum(rows_of.values()))
+    if batch_id:
+        new = new.join(kept(spark, folder, batch.schema, set(rows_of) - {None}, batch_id).select(key), key, "left_anti")
+    keep(new.select(*batch.columns), batch_id, folder, time, width)
+    return kept(spark, folder, batch.schema, set(rows_of) - {None}, batch_id + 1, since=batch_id)
 
 
 def run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str) -> None:

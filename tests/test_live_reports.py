@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from eddy.plans import incidents, order_backlog, restated_traffic, visits
 from eddy.sources.tables import read_table
+from eddy.streaming import history
 from test_user_streams import in_turns
 
 JOBS = {
@@ -44,3 +45,12 @@ def test_empty_tables(spark, sf001, tmp_path):
         read_table(spark, sf001, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     for run, _, _ in JOBS.values():
         assert run(spark, str(tmp_path)).count() == 0
+
+
+def test_kept_rows_take_few_files_and_even_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eddy.operators.ordered.TASK_ROWS", 100)
+    rows = spark.range(2000).selectExpr("id % 1000 AS seq", "id % 10 AS at")
+    sizes = history.once_per(rows, "seq", 2000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in sizes) == 1000 and max(r[1] for r in sizes) <= 150
+    history.keep(rows.repartition(8), 0, f"{tmp_path}/kept", F.col("at"), 5)
+    assert len(list(tmp_path.glob("kept/slice=*/batch_id=0/*.parquet"))) == 2
