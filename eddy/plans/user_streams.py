@@ -117,6 +117,9 @@ def click_user_profiles(spark: SparkSession, root: str, store: str | None = None
         people = decode_people(batch).where(F.col(VALID)).select("arrival_ts", "msg_id", "user_id", "user_name", "age")
         history.keep(clicks, batch_id, f"{store}/clicks", F.col("ts"), DAY)
         history.keep(people, batch_id, f"{store}/people", second, DAY)
+        # From here on, the rows just kept are read, so that no message is decoded again.
+        clicks, people = (history.kept(spark, f"{store}/{name}", rows.schema, history.later_slices(spark, f"{store}/{name}"), batch_id + 1,
+                                       since=batch_id) for name, rows in (("clicks", clicks), ("people", people)))
         changed = people.groupBy("user_id").agg(F.min(second).alias("since"))
         first = changed.agg(F.min("since")).first()[0]
         if first is not None:

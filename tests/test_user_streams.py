@@ -45,3 +45,10 @@ def test_clicks_get_the_profile_of_their_time(spark, sf001, tmp_path, turn):
     want = {c + ([v[1:] for v in versions[c[1]] if v[0] <= c[4] * 1_000_000] or [(None,) * 3])[-1] for c in clicks}
     assert {tuple(r) for r in got.collect()} == want and len(want) == len(clicks) == got.count()
     assert any(w[5] for w in want)
+
+
+def test_clicks_are_joined_from_the_store_without_decoding_again(spark, sf001, tmp_path, monkeypatch):
+    read, join = [], user_streams.with_profiles
+    monkeypatch.setattr(user_streams, "with_profiles", lambda *sides: read.extend(f for s in sides for f in s.inputFiles()) or join(*sides))
+    user_streams.click_user_profiles(spark, sf001, store=f"{tmp_path}/store", checkpoint=f"{tmp_path}/progress")
+    assert read and all(f"{tmp_path}/store" in f for f in read)
