@@ -1,36 +1,53 @@
 """A running per-user profile kept in keyed stream state, and a reader of that state.
 
-:class:`ProfileProcessor` keeps, per user, one value state with the event
-count, the last behaviour in arrival order, the first and last event time,
-the last three item ids with their arrival position (oldest first) and the
-events per behaviour.  Each micro-batch folds the user's new rows into the state and
-emits the updated profile.  The state is committed with the stream's
+The events of a micro-batch are first reduced to one mergeable profile per user (see
+:func:`part_rows`).  :class:`ProfileProcessor` then keeps, per user, one value state with
+the event count, the last behaviour in arrival order, the first and last event time,
+the last three item ids with their arrival position (newest first) and the
+events per behaviour.  So Python works once per user, not once per event, and a user with
+very many events costs no more than others.  The state is committed with the stream's
 checkpoint; :func:`read_profile_state` reads it back as a table with the
 state-store data source, so a profile can be looked up without the job.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-STATE_SCHEMA = ("events LONG, last_behavior STRING, last_ingest TIMESTAMP, last_seq LONG, "
-                "first_ts LONG, last_ts LONG, "
-                "recent ARRAY<STRUCT<item_id: LONG, ingest_ts: TIMESTAMP, seq: LONG>>, "
-                "counts MAP<STRING, LONG>")
+# Arrival times are microseconds; a recent item is [arrival time, seq, item id].
+STATE_SCHEMA = ("events LONG, last_at LONG, last_seq LONG, last_behavior STRING, first_ts LONG, last_ts LONG, "
+                "recent ARRAY<ARRAY<LONG>>, counts MAP<STRING, LONG>")
+PART_SCHEMA = f"user_id LONG, {STATE_SCHEMA}"
 PROFILE_SCHEMA = ("user_id LONG, events LONG, last_behavior STRING, recent_items ARRAY<LONG>, "
                   "behavior_counts MAP<STRING, LONG>, first_ts LONG, last_ts LONG")
 RECENT_KEEP = 3
 
+# The folder in a profile job's checkpoint that holds the progress and state of its users.
+USERS = "users"
+
+
+def merged(parts: Sequence[tuple]) -> tuple:
+    """One profile of all events that ``parts``, profiles of the same user, count."""
+    if len(parts) == 1:
+        return parts[0]
+    events, at, seq, behavior, first, last, recent, counts = zip(*parts, strict=True)
+    newest = max(range(len(parts)), key=lambda i: (at[i], seq[i]))
+    total: Counter = Counter()
+    for c in counts:
+        total.update(dict(c))
+    return (sum(events), at[newest], seq[newest], behavior[newest], min(first), max(last),
+            sorted((r for some in recent for r in some), reverse=True)[:RECENT_KEEP], dict(total))
+
 
 class ProfileProcessor(StatefulProcessor):
-    """Folds a user's behaviour events into one value state per user.
+    """Merges a user's new profiles into one value state per user.
 
     Every state call is a round trip to the state store, so the whole
     profile -- counters, last behaviour, time range, the recent items and
@@ -41,40 +58,14 @@ class ProfileProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.profile = handle.getValueState("profile", STATE_SCHEMA)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["ingest_ts", "seq"], kind="stable")
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        parts = [(*r[1:-1], dict(r[-1])) for r in rows]
         saved = self.profile.get()
-        if saved is not None:
-            events, last_b, last_i, last_s, first_ts, last_ts, recent, counts = saved
-            recent = [tuple(r) for r in (recent or [])]
-            counts = dict(counts or {})
-        else:
-            events, last_b, last_i, last_s, first_ts, last_ts = 0, None, None, None, None, None
-            recent, counts = [], {}
-        events += len(batch)
-        tail = batch.iloc[-1]
-        tail_pos = (pd.Timestamp(tail["ingest_ts"]), int(tail["seq"]))
-        if last_i is None or tail_pos > (pd.Timestamp(last_i), int(last_s)):
-            last_b = None if pd.isna(tail["behavior"]) else tail["behavior"]
-            last_i, last_s = tail_pos[0].to_pydatetime(), tail_pos[1]
-        lo, hi = int(batch["ts"].min()), int(batch["ts"].max())
-        first_ts = lo if first_ts is None else min(first_ts, lo)
-        last_ts = hi if last_ts is None else max(last_ts, hi)
-
-        items = batch[batch["item_id"].notna()].tail(RECENT_KEEP)
-        recent += [(int(r.item_id), pd.Timestamp(r.ingest_ts).to_pydatetime(), int(r.seq))
-                   for r in items.itertuples()]
-        recent = sorted(recent, key=lambda x: (pd.Timestamp(x[1]), x[2]))[-RECENT_KEEP:]
-        for behavior, n in batch["behavior"].dropna().value_counts().items():
-            counts[behavior] = int(counts.get(behavior, 0)) + int(n)
-
-        self.profile.update((events, last_b, last_i, last_s, first_ts, last_ts, recent, counts))
-        yield pd.DataFrame([{
-            "user_id": key[0], "events": events, "last_behavior": last_b,
-            "recent_items": [x[0] for x in recent], "behavior_counts": counts,
-            "first_ts": first_ts, "last_ts": last_ts,
-        }])
+        profile = merged(parts if saved is None else [*parts, tuple(saved)])
+        self.profile.update(profile)
+        events, _, _, behavior, first, last, recent, counts = profile
+        yield Row(user_id=key[0], events=events, last_behavior=behavior, recent_items=[r[2] for r in reversed(recent)],
+                  behavior_counts=counts, first_ts=first, last_ts=last)
 
     def close(self) -> None:
         pass
@@ -87,27 +78,32 @@ def use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def profile_updates(events: DataFrame) -> DataFrame:
-    """The running profile of each user, one updated row per user and micro-batch."""
-    kept = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", "seq", "item_id", "behavior", "ts", "ingest_ts")
-    return kept.groupBy("user_id").transformWithStateInPandas(
+def part_rows(profiles: DataFrame) -> DataFrame:
+    """Mergeable profiles (of :func:`eddy.plans.user_streams.profiles_of`) as rows that the state takes."""
+    recent = F.transform("recent", lambda r: F.array(F.unix_micros(r["ingest_ts"]), r["seq"], r["item_id"]))
+    return profiles.select(
+        "user_id", "events", F.unix_micros("last.ingest_ts").alias("last_at"), F.col("last.seq").alias("last_seq"),
+        F.col("last.behavior").alias("last_behavior"), "first_ts", "last_ts",
+        F.coalesce(recent, F.array()).alias("recent"), F.col("behavior_counts").alias("counts"))
+
+
+def profile_updates(parts: DataFrame) -> DataFrame:
+    """The running profile of each user, one updated row per user and micro-batch of ``parts``."""
+    return parts.groupBy("user_id").transformWithState(
         ProfileProcessor(), outputStructType=PROFILE_SCHEMA, outputMode="Update", timeMode="None")
 
 
 def read_profile_state(spark: SparkSession, checkpoint: str,
                        user_ids: Sequence[int] | None = None) -> DataFrame:
     """The committed profiles in a profile job's checkpoint, optionally for some users."""
-    state = spark.read.format("statestore").option("path", checkpoint).option(
+    state = spark.read.format("statestore").option("path", f"{checkpoint}/{USERS}").option(
         "stateVarName", "profile").load()
     profile = state.select(
         F.col("key.user_id").alias("user_id"),
         F.col("value.events").alias("events"),
         F.col("value.last_behavior").alias("last_behavior"),
-        F.transform(F.coalesce("value.recent", F.array()),
-                    lambda x: x["item_id"]).alias("recent_items"),
-        F.coalesce("value.counts", F.create_map().cast("map<string,bigint>")).alias(
-            "behavior_counts"),
+        F.reverse(F.transform("value.recent", lambda r: r[2])).alias("recent_items"),
+        F.col("value.counts").alias("behavior_counts"),
         F.col("value.first_ts").alias("first_ts"),
         F.col("value.last_ts").alias("last_ts"),
     )

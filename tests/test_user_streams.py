@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from eddy.plans import topics, traffic, user_streams
+from eddy.plans import ingest, topics, traffic, user_streams
 from eddy.sources.tables import read_table
+from tables import rows_of, ts, write_tables
 
 
 def in_turns(spark, root, name, folder, turn, turns):
@@ -52,3 +53,12 @@ def test_clicks_are_joined_from_the_store_without_decoding_again(spark, sf001, t
     monkeypatch.setattr(user_streams, "with_profiles", lambda *sides: read.extend(f for s in sides for f in s.inputFiles()) or join(*sides))
     user_streams.click_user_profiles(spark, sf001, store=f"{tmp_path}/store", checkpoint=f"{tmp_path}/progress")
     assert read and all(f"{tmp_path}/store" in f for f in read)
+
+
+def test_profile_state_takes_one_row_per_user(spark, tmp_path):
+    # Made up: user 1 has ten times the events of user 2.
+    rows = [(i, 1 + (i % 11 == 0), i, 1, "pv", "web", 1000 + i, ts(1000 + i)) for i in range(110)]
+    root = write_tables(spark, {"behavior_log": rows + rows[:5]})
+    got = ingest.profile_state_snapshot(spark, root, checkpoint=f"{tmp_path}/ck")
+    assert rows_of(got, "user_id", "events", "recent_items") == [(1, 100, [107, 108, 109]), (2, 10, [77, 88, 99])]
+    assert spark.read.parquet(f"{tmp_path}/ck/parts").count() == 2
