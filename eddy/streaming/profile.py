@@ -61,7 +61,8 @@ class ProfileProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         parts = [(*r[1:-1], dict(r[-1])) for r in rows]
         saved = self.profile.get()
-        profile = merged(parts if saved is None else [*parts, tuple(saved)])
+        *profile, counts = merged(parts if saved is None else [*parts, tuple(saved)])
+        profile = (*profile, dict(sorted(counts.items(), key=lambda c: -c[1])))  # the most frequent first
         self.profile.update(profile)
         events, _, _, behavior, first, last, recent, counts = profile
         yield Row(user_id=key[0], events=events, last_behavior=behavior, recent_items=[r[2] for r in reversed(recent)],
