@@ -16,6 +16,7 @@ from eddy.llm.packing_plan import plan
 from eddy.llm.shared import stored
 from eddy.llm.tokens import encoder, with_end
 from eddy.llm.words import by_size
+from eddy.operators.joins import BROADCAST_ROWS
 
 PIECES = ("doc_id long, piece int, start long, length long, ids binary, ids_crc32 long, "
           "task int, number long")
@@ -71,9 +72,11 @@ def pack(docs: DataFrame, folder: str, tokenizer: str, capacity: int = 2048, end
     """
     pieces = stored(cut_pieces(docs, tokenizer, capacity, end_id), f"{folder}/pieces")
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    counts = np.zeros(capacity + 1, np.int64)
-    for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``capacity`` rows
+    counts, rows = np.zeros(capacity + 1, np.int64), 0
+    per_length = per_task.groupBy("length").agg(F.sum("n").alias("n"), F.count("*").alias("tasks"))
+    for row in per_length.collect():  # at most ``capacity`` rows
         counts[row["length"]] = row["n"]
+        rows += row["tasks"]
     runs = plan(counts).table()
     keys = (runs[:, 0] << 48) + runs[:, 1]
 
@@ -87,6 +90,8 @@ def pack(docs: DataFrame, folder: str, tokenizer: str, capacity: int = 2048, end
     # Pieces of one length are ranked by task and, within it, by their number.
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = per_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    if rows <= BROADCAST_ROWS:  # then the token ids stay where they are
+        before = F.broadcast(before)
     placed = (pieces.join(before, ["length", "task"])
               .withColumn("at", place("length", F.col("before") + F.col("number"))))
     return placed.select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "at.sequence_id", "at.offset")

@@ -75,6 +75,22 @@ def test_packed_pieces_are_the_documents_and_fill_sequences_without_gaps(spark,
     assert packing.pack(spark.createDataFrame([], DOCS), f"file://{tmp_path}/none", WORDS).count() == 0
 
 
+def test_packing_does_not_shuffle_token_ids(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame(ROWS, DOCS).repartition(3)
+    placed = packing.pack(docs, f"file://{tmp_path}/few", WORDS, capacity=64)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as for a table that Spark finds too large
+    try:
+        assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    # Where there are too many tasks to tell each of them about all others, the places are the same.
+    monkeypatch.setattr(packing, "BROADCAST_ROWS", 0)
+    shuffled = packing.pack(docs, f"file://{tmp_path}/many", WORDS, capacity=64)
+    assert sorted(map(str, placed.collect())) == sorted(map(str, shuffled.collect()))
+
+
 @pytest.mark.parametrize(("number", "capacity"), [(0, 8), (1, 8), (400, 50), (3000, 512)])
 def test_plans_place_all_pieces_in_few_sequences(number, capacity):
     lengths = np.random.default_rng(number).integers(1, capacity + 1, number)
