@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+# Names the number of tasks of a sliced table in the metadata of its slice column.
+TASKS = "tasks"
 
 # Bounds the table of slice bounds in a plan and the broadcast summary of the global order.
 MAX_SLICES = 20_000
@@ -102,12 +104,22 @@ def sliced_once(df: DataFrame, position: Column, keys: Sequence[str], copy_key:
     if bounds:
         # Given a number, Spark doesn't merge partitions that are small only when compressed.
         least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = sliced.repartition(max(least, (len(bounds) + 1) * target_rows // TASK_ROWS), *part)
+        tasks = max(least, (len(bounds) + 1) * target_rows // TASK_ROWS)
+        spread = sliced.withMetadata(SLICE, {TASKS: tasks}).repartition(tasks, *part)
     else:
         spread = sliced.repartition(*part)
     return spread.dropDuplicates([*part, copy_key])
 
 
+def gathered(summary: DataFrame, keys: Sequence[str], slice_col: str = SLICE) -> DataFrame:
+    """Bring a key's rows of all slices together, in as many tasks as the sliced table has.
+
+    A summary of slices grows with the number of keys, so a fixed number of tasks wouldn't do.
+    """
+    tasks = summary.schema[slice_col].metadata.get(TASKS)
+    return summary.repartition(tasks, *keys) if tasks and keys else summary
+
+
 def _combine(how: str, local: Column, before: Column) -> Column:
     if how == "sum":
         return F.when(local.isNull() & before.isNull(), F.lit(None)).otherwise(
@@ -150,7 +162,7 @@ def running(
     )
     base = df.withColumn("_v", value)
     local = base.withColumn("_local", agg("_v").over(frame))
-    summary = base.groupBy(*part).agg(agg("_v").alias("_slice_agg"))
+    summary = gathered(base.groupBy(*part).agg(agg("_v").alias("_slice_agg")), keys, slice_col)
     before_frame = (
         Window.partitionBy(*keys).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -240,8 +252,8 @@ def sessions(
     rows = df.withColumn("_start", F.when(at - F.lag(time).over(w) > F.lit(gap), at))
     local = rows.withColumn(
         "_local", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    summary = rows.groupBy(*part).agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_start").alias("_inner"))
+    summary = gathered(rows.groupBy(*part).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_start").alias("_inner")), keys, slice_col)
     across = Window.partitionBy(*keys).orderBy(slice_col)
     pause = F.col("_first") - F.lag("_last").over(across)
     opened = summary.withColumn("_edge", F.when(pause.isNull() | (pause > F.lit(gap)), F.col("_first")))

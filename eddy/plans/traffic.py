@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from eddy.functions.text import dash_label
 from eddy.operators.ordered import (
+    SLICE,
     add_slices,
+    gathered,
     micros_of,
     row_number_in,
     sessions,
@@ -196,7 +198,7 @@ def last_k_per_key(df: DataFrame, *, keys: list[str], order: list[str], value: s
     rank = F.struct(*order, value)
     ordered = F.array_sort(F.collect_list(rank))
     start = F.greatest(F.size(ordered) - F.lit(k - 1), F.lit(1))
-    return local.groupBy(*keys).agg(
+    return gathered(local, keys, slice_col).groupBy(*keys).agg(
         F.slice(ordered, start, F.lit(k)).alias("_last")
     ).select(*keys, F.transform("_last", lambda x: x[value]).alias(f"recent_{value}s"))
 
@@ -206,20 +208,27 @@ def user_activity_profile(spark: SparkSession, root: str,
     """Final per-user profile: counts, last behaviour, recent items, time range."""
     b = behavior_log(spark, root).where(F.col("user_id").isNotNull())
     sliced = _arrival_sliced(b, ["user_id"], slice_rows)
-    rank = F.struct(*ARRIVAL)
-    basics = sliced.groupBy("user_id").agg(
+    per_slice = sliced.groupBy("user_id", SLICE).agg(
         F.count(F.lit(1)).alias("events"),
-        F.max_by("behavior", rank).alias("last_behavior"),
+        F.max(F.struct(*ARRIVAL, "behavior")).alias("last"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+    basics = gathered(per_slice, ["user_id"]).groupBy("user_id").agg(
+        F.sum("events").alias("events"),
+        F.max("last")["behavior"].alias("last_behavior"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
     recent = last_k_per_key(
         sliced.where(F.col("item_id").isNotNull()),
         keys=["user_id"], order=ARRIVAL, value="item_id", k=3,
     ).withColumnRenamed("recent_item_ids", "recent_items")
+    counts = sliced.where(F.col("behavior").isNotNull()).groupBy("user_id", SLICE, "behavior").agg(
+        F.count(F.lit(1)).alias("_n"))
     by_behavior = (
-        sliced.where(F.col("behavior").isNotNull())
-        .groupBy("user_id", "behavior").agg(F.count(F.lit(1)).alias("_n"))
+        gathered(counts, ["user_id"])
+        .groupBy("user_id", "behavior").agg(F.sum("_n").alias("_n"))
         .groupBy("user_id").agg(
             F.map_from_entries(F.collect_list(F.struct("behavior", "_n"))).alias("behavior_counts"))
     )

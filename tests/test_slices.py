@@ -1,5 +1,6 @@
 """Time slices: even sizes on uneven times, and jobs that need several of them."""
 
+import re
 import subprocess
 import sys
 from collections import Counter, defaultdict
@@ -105,3 +106,13 @@ def test_tasks_do_not_grow_with_the_table(spark, sf001, monkeypatch, job):
     job(spark, sf001, slice_rows=2000)
     # A slice's rows of one key stay together.
     assert most and most[0] <= 2500
+
+
+@pytest.mark.parametrize("job", [traffic.user_activity_profile,
+                                 traffic.keyed_running_count,
+                                 traffic.user_activity_sessions])
+def test_tasks_that_gather_users_grow_in_number(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 500)
+    plan = job(spark, sf001, slice_rows=2000)._jdf.queryExecution().executedPlan().toString()
+    by_user = [int(n) for n in re.findall(r"hashpartitioning\(user_id#\d+L?, (\d+)\)", plan)]
+    assert by_user and min(by_user) > int(spark.conf.get("spark.sql.shuffle.partitions"))
