@@ -272,10 +272,14 @@ def user_activity_sessions(spark: SparkSession, root: str, gap_s: int = 5,
                            slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per-user event-time gap sessions, with event and page-view counts."""
     labelled = _session_events(spark, root, gap_s, slice_rows)
-    return labelled.groupBy("user_id", "session_start").agg(
+    session = ["user_id", "session_start"]
+    per_slice = labelled.groupBy(*session, SLICE).agg(
         F.max("ts").alias("_last"),
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("behavior") == F.lit("pv"), F.lit(1))).alias("page_views"),
+    )
+    return gathered(per_slice, session).groupBy(*session).agg(
+        F.max("_last").alias("_last"), F.sum("events").alias("events"), F.sum("page_views").alias("page_views"),
     ).select(
         "user_id",
         F.timestamp_seconds("session_start").alias("session_start"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eddy.operators import ordered
 from eddy.operators.ordered import add_slices, slice_bounds, slice_number
 from eddy.plans import payments, sensors, staff, topics, traffic
+from compare import assert_same
 from tables import at, rows_of, ts, write_tables
 
 
@@ -113,6 +114,8 @@ def test_tasks_do_not_grow_with_the_table(spark, sf001, monkeypatch, job):
                                  traffic.user_activity_sessions])
 def test_tasks_that_gather_users_grow_in_number(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(ordered, "TASK_ROWS", 500)
-    plan = job(spark, sf001, slice_rows=2000)._jdf.queryExecution().executedPlan().toString()
+    found = job(spark, sf001, slice_rows=2000)
+    plan = found._jdf.queryExecution().executedPlan().toString()
     by_user = [int(n) for n in re.findall(r"hashpartitioning\(user_id#\d+L?, (\d+)\)", plan)]
     assert by_user and min(by_user) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same(found, sf001, getattr(traffic, f"{job.__name__.upper()}_SQL"))
