@@ -18,6 +18,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.tokens import REMEMBERED, Encoder
+from eddy.llm.tokens import Encoder
 from eddy.llm.words import by_size
 
 #: How SentencePiece writes a space.
@@ -38,7 +39,6 @@ class PieceEncoder(Encoder):
     """Encodes with a byte-pair model that has byte pieces and changes no characters."""
 
     uncut = SPACE
-    cut_at_marks = False
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -49,43 +49,72 @@ class PieceEncoder(Encoder):
         self.scores = {model.id_to_piece(i): (model.get_score(i), i) for i in numbers if i not in special}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.scores))
-        #: Pairs of characters that some piece holds; elsewhere all paths meet.
-        self.joined = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
+        self.beginnings = {piece[:i] for piece in self.scores for i in range(1, len(piece) + 1)}
+        #: For each two bytes: whether a character or a piece may hold them together.  Elsewhere all paths meet.
         self.together = np.zeros((256, 256), bool)
-        for left, right in self.joined:
+        self.together[:, 0x80:0xC0] = True
+        for left, right in {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}:
             self.together[left.replace(SPACE, " ").encode()[-1], right.replace(SPACE, " ").encode()[0]] = True
         self.data = [model.id_to_piece(i).replace(SPACE, " ").encode() if i not in special else b"" for i in numbers]
         for byte, i in enumerate(self.byte_ids):
             self.data[i] = bytes([byte])
         self.forget()
-        self.parts: dict[str, bytes] = {}
+        self.joins = lru_cache(1 << 16)(self.find_joins)
         self.neighbours = lru_cache(1 << 17)(self.are_neighbours)
+        self.endings = lru_cache(1 << 17)(self.find_endings)
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text, by joining the best pair (the first of equals) again and again."""
-        pieces = list(text)
-        while True:
-            pairs = [(-self.scores[a + b][0], i) for i, (a, b) in enumerate(zip(pieces, pieces[1:], strict=False))
+    def find_joins(self, piece: str) -> list[tuple[float, str, str]]:
+        """How a piece comes about, by joining the best pair (the first of equals) again and again.
+
+        For each join its score, and the first and the last part before it.  The end has the
+        lowest score; a piece that doesn't come about has no joins.
+        """
+        parts, joins = list(piece), []
+        while len(parts) > 1:
+            pairs = [(-self.scores[a + b][0], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))
                      if a + b in self.scores]
             if not pairs:
-                return pieces
-            at = min(pairs)[1]
-            pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+                return []
+            score, at = min(pairs)
+            joins.append((-score, parts[0], parts[-1]))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [*joins, (-inf, piece, piece)]
 
     def are_neighbours(self, left: str, right: str) -> bool:
-        """Whether ``right`` may follow ``left`` in an encoding."""
-        return self.merged(left + right) == [left, right]
+        """Whether ``right`` may follow ``left`` in an encoding: no join across their border comes first."""
+        lefts, rights = self.joins(left), self.joins(right)
+        if not lefts or not rights:
+            return False
+        i = j = 0
+        while True:
+            (before, _, last), (after, first, _) = lefts[i], rights[j]
+            across = self.scores.get(last + first)
+            if across and across[0] > before and across[0] >= after:
+                return False
+            if before == after == -inf:
+                return True
+            if before >= after:
+                i += 1
+            else:
+                j += 1
+
+    def find_endings(self, seen: str) -> tuple[str, list[tuple[str, int]]]:
+        """The longest end of ``seen`` that a piece begins with, and all pieces at its end with their lengths."""
+        ends = [seen[i:] for i in range(len(seen))]
+        return (next((end for end in ends if end in self.beginnings), ""),
+                [(end, len(end)) for end in ends if end in self.scores or len(end) == 1])
 
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of a text; holds no more than the paths that haven't met yet."""
         # For each position: the piece that ends there.
         back: dict[int, str] = {0: ""}
-        done = 0
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
-                piece = text[start:end]
-                if (piece in self.scores or len(piece) == 1) and start in back and (
-                        not back[start] or self.neighbours(back[start], piece)):
+        done, begun = 0, ""
+        endings, neighbours = self.endings, self.neighbours
+        for end, character in enumerate(text, 1):
+            begun, pieces = endings(begun + character)
+            for piece, length in pieces:
+                before = back.get(end - length)
+                if before == "" or before and neighbours(before, piece):
                     back[end] = piece
                     break
             if end - done >= 4 * self.longest:
@@ -110,27 +139,20 @@ class PieceEncoder(Encoder):
             end -= len(back[end])
         return pieces[::-1]
 
-    def part_ids(self, part: str) -> bytes:
-        held_ids = self.parts.get(part)
-        if held_ids is None:
-            ids = array("I")
-            for piece in self.stream(part):
-                held = self.scores.get(piece)
-                ids.extend([held[1]] if held else [self.byte_ids[b] for b in piece.encode()])
-            held_ids = ids.tobytes()
-            if len(self.parts) < REMEMBERED and len(part) < 64:
-                self.parts[part] = held_ids
-        return held_ids
+    def breaks(self, data: np.ndarray) -> np.ndarray:
+        """Between each two bytes: whether no piece holds both."""
+        return ~self.together[data[:-1], data[1:]]
 
     def compute(self, pieces: list[str]) -> Iterator[array]:
         for text in pieces:
-            text = text.replace(" ", SPACE)
-            ids, start = b"", 0
-            for i in range(1, len(text)):
-                if text[i - 1 : i + 1] not in self.joined:
-                    ids += self.part_ids(text[start:i])
-                    start = i
-            yield array("I", ids + self.part_ids(text[start:]))
+            ids = array("I")
+            for piece in self.stream(text.replace(" ", SPACE)):
+                held = self.scores.get(piece)
+                if held:
+                    ids.append(held[1])
+                else:
+                    ids.extend([self.byte_ids[b] for b in piece.encode()])
+            yield ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As for any encoder; a text that isn't empty starts with a space."""

@@ -4,8 +4,8 @@ Natural text repeats its words, so each worker remembers the ids of words it
 has met and hands only new ones to the tokenizer.  That is exact because
 pre-tokenisers never look across the places where texts are cut: before a
 white-space character that follows another character, and between a letter and
-a punctuation mark.  An encoder whose tokens may reach across such a place names
-the pairs of bytes where they do, and texts stay whole there.
+a punctuation mark.  An encoder whose tokens may reach across such a place cuts
+texts elsewhere.
 """
 
 from __future__ import annotations
@@ -39,12 +39,8 @@ class Encoder:
 
     #: Texts that this pattern matches are encoded in one piece.
     uncut = WIDE_SPACE
-    #: Whether a mark after a letter always begins a new token.
-    cut_at_marks = True
     #: Whether A-Z and the kind of white space make no difference, so that more words are known.
     small = False
-    #: For each two bytes: whether a token may hold them together, though texts would be cut there.
-    together: np.ndarray | None = None
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
@@ -81,26 +77,25 @@ class Encoder:
                 self.flat, self.sizes = flat, sizes
         return flat, (np.cumsum(sizes) - sizes)[at], sizes[at]
 
+    def breaks(self, data: np.ndarray) -> np.ndarray:
+        """Between each two bytes: whether texts are cut there."""
+        space = (data == 32) | ((data >= 9) & (data <= 13))
+        letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+        return (space[1:] & ~space[:-1]) | (letter[:-1] & np.isin(data[1:], MARKS))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, joined, and how many each has; a null text is empty."""
         texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
         _, offsets, buffer = texts.buffers()
         offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, texts.offset * 4)
         data = np.frombuffer(buffer if buffer is not None else b"", np.uint8)[: offsets[-1]]
-        space = (data == 32) | ((data >= 9) & (data <= 13))
         if self.small:
             plain, data = data, PLAIN[data]
             for i in np.flatnonzero(pc.match_substring(texts, SPECIAL).to_numpy(zero_copy_only=False)):
                 data[offsets[i] : offsets[i + 1]] = plain[offsets[i] : offsets[i + 1]]
             buffer = pa.py_buffer(data)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = space[1:] & ~space[:-1]
-        if self.cut_at_marks:
-            letter = ((data | 32) >= 97) & ((data | 32) <= 122)
-            cut[1:-1] |= letter[:-1] & np.isin(data[1:], MARKS)
-        if self.together is not None:
-            at = np.flatnonzero(cut)
-            cut[at] = ~self.together[data[at - 1], data[at]]
+        cut[1:-1] = self.breaks(data)
         for i in np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)):
             cut[offsets[i] : offsets[i + 1]] = False
         cut[offsets] = True

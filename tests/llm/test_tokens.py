@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,15 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
         assert row["decoded"] == (row["text"] or "").replace("▁", " ")
 
 
+def test_new_words_of_known_parts_are_not_searched_again():
+    encoder = sentence_pieces.PieceEncoder(PIECES)
+    # No piece holds "zq", "qh" or "qo".
+    encoder.encode(pa.array(["thezqhe", "manzqon"]))
+    parts = set(encoder.known)
+    encoder.encode(pa.array(["thezqon", "manzqhe"]))
+    assert parts == set(encoder.known) == {" thez", " manz", "q", "he", "on"}
+
+
 def test_pieces_of_a_null_column_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, None, "", "")], DOCS)
     assert sentence_pieces.encode_pieces(docs, PIECES).select(F.size("ids")).first()[0] == 0
