@@ -9,7 +9,9 @@ from eddy.functions.text import int32_or_null, strip_one_cr
 from eddy.operators.udf import Aggregate, fold_groups
 from eddy.plans import ingest
 from eddy.session import use_utc
-
+from eddy.sources.messages import VALID, decode_clicks
+from eddy.sources.tables import SCHEMAS
+from tables import rows_of, ts
 
 
 def test_only_one_complete_object_is_json(spark):
@@ -23,6 +25,21 @@ def test_only_one_complete_object_is_json(spark):
     assert got == {**dict.fromkeys(good, "a"), **dict.fromkeys(bad)}
 
 
+def test_filters_on_decoded_clicks_do_not_parse_the_payload_again(spark):
+    use_utc(spark)
+    # Made-up payloads; the last three are deliberately invalid.
+    good = '{"user_id":"u","product_id":null,"click_count":"3","ts":7200}'
+    payloads = [good, good, '{"user_id":"u","ts":7200,"click_count":1.5}', '{"user_id":1,"ts":7200}', '{"user_id":"u"', None]
+    rows = [(i, "user_clicks", 0, i, ts(i), None, p) for i, p in enumerate(payloads)] + [(9, None, 0, 9, ts(9), None, good)]
+    decoded = decode_clicks(spark.createDataFrame(rows, SCHEMAS["topic_messages"]))
+    valid, rejected = decoded.where(F.col(VALID)), decoded.where(~F.col(VALID))
+    assert rows_of(valid, "msg_id", "user_id", "click_count", "hr") == [(0, "u", 3, "02"), (1, "u", 3, "02"), (2, "u", None, "02")]
+    assert rows_of(rejected, "msg_id") == [(3,), (4,), (5,)]
+    once = decoded._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    for part in (valid, rejected):
+        assert 0 < part._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= once
+
+
 def test_integers_end_where_the_text_ends(spark):
     texts = ["5", "-7", "+2147483647", "5\n", "5\r", " 5", "5 ", "2147483648", ""]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", int32_or_null(F.col("t")).alias("n"))
