@@ -35,9 +35,9 @@ def test_filters_on_decoded_clicks_do_not_parse_the_payload_again(spark):
     valid, rejected = decoded.where(F.col(VALID)), decoded.where(~F.col(VALID))
     assert rows_of(valid, "msg_id", "user_id", "click_count", "hr") == [(0, "u", 3, "02"), (1, "u", 3, "02"), (2, "u", None, "02")]
     assert rows_of(rejected, "msg_id") == [(3,), (4,), (5,)]
-    once = decoded._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
-    for part in (valid, rejected):
-        assert 0 < part._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= once
+    for part in (decoded, valid, rejected):
+        # Once inside an object and once inside an array.
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
 
 
 def test_integers_end_where_the_text_ends(spark):
