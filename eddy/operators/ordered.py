union_streams_running_counts: cut time slices without decoding clicks

Symptom: Clicks were decoded three times: to cut time slices, to total each slice and to count.
Evidence: The stage that only counts rows for the slices took 5 s of task time over 520,000 messages, as long as the one that counts words.
Fix: A click brings one word at most, so the slices are cut by the arrival times of all clicks, whose payload isn't read for it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1337 -> 282 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.68 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 6717 -> 966 s, shuffle 0.74 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.05 GB, longest task 84 -> 14 s, peak JVM execution memory of a task 405 -> 407 MB; with hot keys, at 1 GB of input CPU 1279 -> 308 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.68 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -74,10 +74,16 @@ def slice_number(position: Column, bounds: list[int]) -> Column:
 
 
 def add_slices(
-    df: DataFrame, position: Column, target_rows: int = 1_000_000, name: str = SLICE
+    df: DataFrame, position: Column, target_rows: int = 1_000_000, name: str = SLICE,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the number of each row's slice along ``position`` as column ``name``."""
-    return df.withColumn(name, slice_number(position, slice_bounds(df, position, target_rows)))
+    """Add the number of each row's slice along ``position`` as column ``name``.
+
+    Where ``df`` takes long to work out, ``like`` gives the positions to cut at instead: a table
+    with at least the positions of ``df``, and few others.
+    """
+    bounds = slice_bounds(df if like is None else like, position, target_rows)
+    return df.withColumn(name, slice_number(position, bounds))
 
 
 def micros_of(column: str, unit: str) -> Column:

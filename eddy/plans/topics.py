@@ -196,9 +196,9 @@ def _raw_tokens(msgs: DataFrame) -> DataFrame:
     ).withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 
-def _running_word_counts(tokens: DataFrame, slice_rows: int) -> DataFrame:
+def _running_word_counts(tokens: DataFrame, slice_rows: int, like: DataFrame | None = None) -> DataFrame:
     pos = micros_of("arrival_ts", "timestamp")
-    sliced = add_slices(tokens, pos, slice_rows)
+    sliced = add_slices(tokens, pos, slice_rows, like=like)
     return row_number_in(sliced, keys=["word"], order=TOKEN_ORDER, out="cnt")
 
 
@@ -210,7 +210,9 @@ def union_streams_running_counts(spark: SparkSession, root: str, dropped: str =
     b = decode_clicks(msgs).where(F.col(VALID) & F.col("product_id").isNotNull()).select(
         "msg_id", "arrival_ts", F.lit(1).alias("pos"), F.col("product_id").alias("word"))
     merged = a.unionByName(b).where(F.col("word") != F.lit(dropped))
-    return _running_word_counts(merged, slice_rows).select("msg_id", "pos", "word", "cnt")
+    # A click has one word at most, so slices can be cut without decoding any.
+    arrivals = a.select("arrival_ts").unionByName(topic(msgs, "user_clicks").select("arrival_ts"))
+    return _running_word_counts(merged, slice_rows, arrivals).select("msg_id", "pos", "word", "cnt")
 
 
 _RAW_TOKENS_SQL = """

@@ -34,6 +34,32 @@ def test_empty_and_small_tables_have_one_slice(spark):
     assert slice_bounds(spark.range(10), F.col("id"), 10) == []
 
 
+def test_merged_words_are_sliced_without_decoding_clicks(spark, monkeypatch):
+    # Made-up messages; the second click is deliberately cut short, the third has no product.
+    clicks = ['{"user_id":"u","ts":1,"product_id":"b"}', '{"user_id":"u","ts":', '{"user_id":"u","ts":1}', None]
+    lines = ["b, c,,p_00001", "", None, "c,b"]
+    rows = [(i, "user_clicks", 0, i, ts(10 * i), None, clicks[i % 4]) for i in range(12)]
+    rows += [(100 + i, "raw_lines", 0, i, ts(7 * i), None, lines[i % 4]) for i in range(12)]
+    root, cut = write_tables(spark, {"topic_messages": rows}), []
+
+    def noted(df, *args):
+        bounds = bounds_of(df, *args)
+        cut.append((df._jdf.queryExecution().optimizedPlan().toString(), bounds))
+        return bounds
+
+    bounds_of = ordered.slice_bounds
+    monkeypatch.setattr(ordered, "slice_bounds", noted)
+    got = rows_of(topics.union_streams_running_counts(spark, root, slice_rows=4), "msg_id", "pos", "word", "cnt")
+    assert len(cut) == 1 and len(cut[0][1]) > 2 and "parseJson" not in cut[0][0]
+    words = {"b, c,,p_00001": [(1, "b"), (2, "c")], "c,b": [(1, "c"), (2, "b")], clicks[0]: [(1, "b")]}
+    seen, expected = Counter(), []
+    for msg_id, *_, payload in sorted(rows, key=lambda r: (r[4], r[0])):
+        for pos, word in words.get(payload, []):
+            seen[word] += 1
+            expected.append((msg_id, pos, word, seen[word]))
+    assert got == sorted(expected)
+
+
 def test_profile_versions_match_a_walk_over_the_messages(spark, sf001):
     people = topics.decode_people(topics.messages(spark, sf001)).where(F.col(topics.VALID))
     expected, last = {}, defaultdict(lambda: (None, None))
