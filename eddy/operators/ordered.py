@@ -96,13 +96,14 @@ def micros_of(column: str, unit: str) -> Column:
 
 
 def sliced_once(df: DataFrame, position: Column, keys: Sequence[str], copy_key: str,
-                target_rows: int = 1_000_000) -> DataFrame:
+                target_rows: int = 1_000_000, task_rows: int | None = None) -> DataFrame:
     """Add each row's slice and drop exact copies (equal ``copy_key``).
 
     Copies share every column, so they land in the same ``(keys, slice)``
     partition; hash-partitioning once on ``(keys, slice)`` lets the
     de-duplication and every later slice-local window reuse one shuffle.
-    Its partitions grow in number with the table, not in size.
+    Its partitions grow in number with the table, not in size; ``task_rows`` is for jobs
+    that need smaller ones than ``TASK_ROWS``.
     """
     bounds = slice_bounds(df, position, target_rows)
     part = [*keys, SLICE]
@@ -110,7 +111,7 @@ def sliced_once(df: DataFrame, position: Column, keys: Sequence[str], copy_key:
     if bounds:
         # Given a number, Spark doesn't merge partitions that are small only when compressed.
         least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(least, (len(bounds) + 1) * target_rows // TASK_ROWS)
+        tasks = max(least, (len(bounds) + 1) * target_rows // (task_rows or TASK_ROWS))
         spread = sliced.withMetadata(SLICE, {TASKS: tasks}).repartition(tasks, *part)
     else:
         spread = sliced.repartition(*part)
@@ -242,6 +243,7 @@ def sessions(
     tiebreak: str,
     gap: int,
     out: str = "session_start",
+    cut: str | None = None,
     slice_col: str = SLICE,
 ) -> DataFrame:
     """Label each row with the start time of its gap session.
@@ -249,7 +251,8 @@ def sessions(
     Per key, rows sorted by ``time`` form a session while each row is at
     most ``gap`` after the previous one; a longer pause starts a new
     session.  The label is the session's first ``time``.  Rows exactly
-    ``gap`` apart stay in one session.
+    ``gap`` apart stay in one session.  Column ``cut``, if named, tells whether the
+    session has rows in other slices too.
     """
     part = [*keys, slice_col]
     w = Window.partitionBy(*part).orderBy(time, tiebreak)
@@ -265,9 +268,14 @@ def sessions(
     opened = summary.withColumn("_edge", F.when(pause.isNull() | (pause > F.lit(gap)), F.col("_first")))
     earlier = F.max(F.greatest("_inner", "_edge")).over(
         across.rowsBetween(Window.unboundedPreceding, -1))
-    carried = opened.select(*part, F.coalesce("_edge", earlier).alias("_carried"))
-    return local.join(carried, part).withColumn(out, F.coalesce("_local", "_carried")).drop(
-        "_start", "_local", "_carried")
+    carried = opened.select(
+        *part, F.coalesce("_edge", earlier).alias("_carried"), "_inner", F.col("_edge").isNull().alias("_begun"),
+        F.coalesce(F.lead("_first").over(across) - F.col("_last") <= F.lit(gap), F.lit(False)).alias("_goes_on"))
+    found = local.join(carried, part).withColumn(out, F.coalesce("_local", "_carried"))
+    if cut:
+        last = F.col(out) == F.coalesce("_inner", "_carried")
+        found = found.withColumn(cut, (F.col("_local").isNull() & F.col("_begun")) | (last & F.col("_goes_on")))
+    return found.drop("_start", "_local", "_carried", "_inner", "_begun", "_goes_on")
 
 
 def with_following(

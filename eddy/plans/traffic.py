@@ -28,6 +28,8 @@ from eddy.sources.tables import read_table
 
 ARRIVAL = ["ingest_ts", "seq"]
 SLICE_ROWS = 1_000_000
+# The funnel sorts the events of a task once more than other jobs, so it gives a task fewer.
+FUNNEL_TASK_ROWS = 150_000
 
 
 def behavior_log(spark: SparkSession, root: str) -> DataFrame:
@@ -262,10 +264,11 @@ FROM basics LEFT JOIN recent USING (user_id) LEFT JOIN bm USING (user_id)
 """
 
 
-def _session_events(spark: SparkSession, root: str, gap_s: int, slice_rows: int) -> DataFrame:
+def _session_events(spark: SparkSession, root: str, gap_s: int, slice_rows: int,
+                    cut: str | None = None, task_rows: int | None = None) -> DataFrame:
     b = behavior_log(spark, root).where(F.col("user_id").isNotNull())
-    sliced = sliced_once(b, F.col("ts"), ["user_id"], "seq", slice_rows)
-    return sessions(sliced, keys=["user_id"], time="ts", tiebreak="seq", gap=gap_s)
+    sliced = sliced_once(b, F.col("ts"), ["user_id"], "seq", slice_rows, task_rows)
+    return sessions(sliced, keys=["user_id"], time="ts", tiebreak="seq", gap=gap_s, cut=cut)
 
 
 def user_activity_sessions(spark: SparkSession, root: str, gap_s: int = 5,
@@ -299,22 +302,32 @@ FROM s GROUP BY user_id, sid
 """
 
 
+def _item_steps(events: DataFrame, session: list[str]) -> DataFrame:
+    """Mark the one event at which an item of a session counts as viewed, in the cart or bought."""
+    of_item = Window.partitionBy(*session, "item_id")
+    at, behavior, known = F.struct("ts", "seq"), F.col("behavior"), F.col("item_id").isNotNull()
+    return events.withColumn("_pv", F.min(F.when(behavior == "pv", at)).over(of_item)).withColumns({
+        "_cart": F.min(F.when((behavior == "cart") & (at > F.col("_pv")), at)).over(of_item),
+        "_buy": F.max(F.when(behavior == "buy", at)).over(of_item),
+    }).select(
+        "user_id", "session_start", (known & (at == F.col("_pv"))).alias("viewed"),
+        (known & (at == F.col("_cart"))).alias("carted"),
+        (known & (at == F.col("_buy")) & (at > F.col("_cart"))).alias("bought"))
+
+
 def session_pageview_funnel(spark: SparkSession, root: str, gap_s: int = 5,
                             slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """How many items each session viewed, then put in the cart, then bought."""
-    item, at, behavior = ["user_id", "session_start", "item_id"], F.struct("ts", "seq"), F.col("behavior")
-    events = _session_events(spark, root, gap_s, slice_rows).withColumn(
-        "_viewed", F.min(F.when(behavior == "pv", at)).over(Window.partitionBy(*item)))
-    items = events.groupBy(*item).agg(
-        F.min("_viewed").alias("_viewed"),
-        F.min(F.when((behavior == "cart") & (at > F.col("_viewed")), at)).alias("_carted"),
-        F.max(F.when(behavior == "buy", at)).alias("_bought"),
-    )
-    known = F.col("item_id").isNotNull()
-    return items.groupBy("user_id", "session_start").agg(
-        F.count(F.when(known, F.col("_viewed"))).alias("viewed_items"),
-        F.count(F.when(known, F.col("_carted"))).alias("carted_items"),
-        F.count(F.when(known & (F.col("_bought") > F.col("_carted")), 1)).alias("bought_items"),
+    """How many items each session viewed, then put in the cart, then bought.
+
+    Nearly every session lies in one slice, where its events are already together.  Only
+    the events of sessions cut by a slice's edge are gathered by item.
+    """
+    events = _session_events(spark, root, gap_s, slice_rows, "_cut", FUNNEL_TASK_ROWS)
+    whole = _item_steps(events.where(~F.col("_cut")), ["user_id", SLICE, "session_start"])
+    steps = whole.unionByName(_item_steps(events.where(F.col("_cut")), ["user_id", "session_start"]))
+    return steps.groupBy("user_id", "session_start").agg(
+        F.count_if("viewed").alias("viewed_items"), F.count_if("carted").alias("carted_items"),
+        F.count_if("bought").alias("bought_items"),
     ).select("user_id", F.timestamp_seconds("session_start").alias("session_start"), "viewed_items",
              "carted_items", "bought_items", (F.col("bought_items") > 0).alias("completed"))
 

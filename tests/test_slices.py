@@ -115,6 +115,28 @@ def test_sessions_over_slices_are_the_first_job_of_a_program(spark):
         (2, at(1000 + 10 * i), 0, 0, 0, False) for i in range(30)]
 
 
+def test_only_sessions_cut_by_a_slice_are_gathered_by_item(spark):
+    # Made up: user 1 never pauses for long, users 2 to 6 do; some items are null, some events come twice.
+    steps = ["pv", "cart", "buy", "fav", None]
+    rows = [(i, 1, i // 7 % 5 or None, 1, steps[i * i % 5], "web", 1000 + 4 * i, ts(0)) for i in range(100)]
+    rows += [(200 + i, 2 + i % 5, i // 9 % 4, 1, steps[i * 3 // 2 % 5], "web", 1000 + i + i // 20 * 9, ts(0)) for i in range(300)]
+    root = write_tables(spark, {"behavior_log": rows + rows[::6] + [(900, None, 1, 1, "pv", "web", 1000, ts(0))]})
+    got = traffic.session_pageview_funnel(spark, root, slice_rows=30)
+    sessions, last = {}, {}
+    for seq, user, item, _, behavior, _, at_s, _ in sorted(rows, key=lambda r: (r[6], r[0])):
+        start = last[user][0] if user in last and at_s - last[user][1] <= 5 else at_s
+        last[user] = start, at_s
+        found = sessions.setdefault((user, start), (set(), set(), set()))
+        if item is not None and behavior in steps[:3]:
+            reached = steps.index(behavior)
+            if reached == 0 or item in found[reached - 1]:
+                found[reached].add(item)
+    assert rows_of(got, *got.columns) == sorted(
+        (user, at(start), len(v), len(c), len(b), bool(b)) for (user, start), (v, c, b) in sessions.items())
+    by_item = re.findall(r"hashpartitioning\(user_id#\d+L?, session_start#\d+L?, item_id.*\n.*\n?.*", got._jdf.queryExecution().executedPlan().toString())
+    assert len(by_item) == 1 and "_goes_on" in by_item[0]
+
+
 @pytest.mark.parametrize("job", [traffic.channel_behavior_running_counts,
                                  traffic.user_activity_profile,
                                  traffic.keyed_running_count,
